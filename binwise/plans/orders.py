@@ -200,7 +200,7 @@ FROM p LEFT JOIN n ON n.order_id = p.order_id GROUP BY customer_id
 def open_order_priority_rank(sugg: DataFrame) -> DataFrame:
     """Open orders ranked for picking: prioritised ('S') first, then oldest."""
     keys = open_suggestions(sugg).select("order_id", "priority", "created_on").distinct()
-    order = [(F.col("priority") == "S").desc_nulls_last(), F.col("created_on").asc(),
+    order = [F.coalesce(F.col("priority") == "S", F.lit(False)).desc(), F.col("created_on").asc(),
              F.col("order_id").asc(), F.col("priority").asc_nulls_last()]
     return global_row_number(keys, order, "priority_rank")
 
