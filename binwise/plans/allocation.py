@@ -90,34 +90,35 @@ def _allocation_scan(max_rank: int):
     import pandas as pd
 
     def scan(batches):
-        cur, names, bal, carry, pos_carry = None, [], np.zeros(0, np.int64), None, 0
+        cur, names, bal, carry, pos_carry = None, [], np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         for pdf in batches:
             if pdf.empty:
                 continue
             skus = pdf["sku"].to_numpy(dtype=object)
             kinds = pdf["kind"].to_numpy()
-            cuts = np.flatnonzero(skus[1:] != skus[:-1]) + 1
-            parts = []
-            for seg in np.split(np.arange(len(pdf)), cuts):
-                sku = skus[seg[0]]
+            needs = pdf["need"].fillna(0).to_numpy(dtype=np.int64)
+            orders = pdf["order_id"].to_numpy(dtype=object)
+            heads_names, heads_bal = pdf["bin_names"].to_numpy(), pdf["balances"].to_numpy()
+            starts = np.concatenate(([0], np.flatnonzero(skus[1:] != skus[:-1]) + 1, [len(pdf)]))
+            out_o, out_s, out_b, out_a, out_p = [], [], [], [], []
+            for lo, hi in zip(starts[:-1], starts[1:]):
+                sku = skus[lo]
                 if sku != cur:
                     cur, names, bal, pos_carry = sku, [], np.zeros(0, np.int64), 0
-                    carry = None
-                head = seg[kinds[seg] == 0]
-                if len(head):
-                    names = list(pdf["bin_names"].iat[head[0]])
-                    bal = np.asarray(pdf["balances"].iat[head[0]], dtype=np.int64)
-                lines = seg[kinds[seg] == 1]
-                if not len(lines):
+                    carry = np.zeros(0, np.int64)
+                if kinds[lo] == 0:
+                    names = list(heads_names[lo])
+                    bal = np.asarray(heads_bal[lo], dtype=np.int64)
+                    lo += 1
+                if lo >= hi:
                     continue
-                m = len(names)
-                if carry is None or len(carry) < m:
-                    carry = np.zeros(m, np.int64)
-                pos = pos_carry + np.arange(1, len(lines) + 1, dtype=np.int64)
-                pos_carry += len(lines)
-                n = pdf["need"].to_numpy()[lines].astype(np.int64)
-                c, a = pos.copy(), np.zeros(len(lines), np.int64)
-                binv = np.full(len(lines), None, dtype=object)
+                m, count = len(names), hi - lo
+                if len(carry) < m:
+                    carry = np.concatenate((carry, np.zeros(m - len(carry), np.int64)))
+                pos = np.arange(pos_carry + 1, pos_carry + count + 1, dtype=np.int64)
+                pos_carry += count
+                n, c, a = needs[lo:hi].copy(), pos.copy(), np.zeros(count, np.int64)
+                binv = np.full(count, None, dtype=object)
                 for i in range(m):
                     free = a == 0
                     binv[free] = names[i]
@@ -125,14 +126,18 @@ def _allocation_scan(max_rank: int):
                     n = np.where(n > 0, n - a, 0)
                     c = np.cumsum(n) + carry[i]
                     carry[i] = c[-1]
-                keep = ((a != 0) | (m == max_rank)) & np.array([b not in _NOT_A_BIN for b in binv])
+                keep = (a != 0) | (m == max_rank)
+                keep &= np.fromiter((b not in _NOT_A_BIN for b in binv), bool, count)
                 if keep.any():
-                    parts.append(pd.DataFrame({
-                        "order_id": pdf["order_id"].to_numpy(dtype=object)[lines][keep],
-                        "sku": sku, "bin": binv[keep], "bin_need": a[keep],
-                        "pos": pos[keep].astype(np.int32)}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    out_o.append(orders[lo:hi][keep])
+                    out_s.append(np.full(int(keep.sum()), sku, dtype=object))
+                    out_b.append(binv[keep])
+                    out_a.append(a[keep])
+                    out_p.append(pos[keep])
+            if out_o:
+                yield pd.DataFrame({"order_id": np.concatenate(out_o), "sku": np.concatenate(out_s),
+                                    "bin": np.concatenate(out_b), "bin_need": np.concatenate(out_a),
+                                    "pos": np.concatenate(out_p).astype(np.int32)})
     return scan
 
 

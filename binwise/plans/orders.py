@@ -321,3 +321,37 @@ def overdue_invoices(sugg: DataFrame, as_of) -> DataFrame:
             .where(F.col("invoice_on").isNotNull() & (F.col("invoice_on") < day))
             .select("order_id", "invoice_on").distinct()
             .withColumn("days_late", F.datediff(day, F.col("invoice_on")).cast("int")))
+
+
+# DuckDB forms of the stamped jobs, used as independent checks;
+# ``{loaded_at}`` is the stamp text of the run.
+OPEN_LINE_SNAPSHOT_SQL = """
+SELECT l.order_id, l.sku, l.qty_suggested, l.qty_checked, l.qty_suggested - l.qty_checked AS need,
+       '{loaded_at}' AS loaded_at, 'a calcular' AS bin
+FROM erp_suggestion_lines l JOIN erp_suggestions s ON s.company = l.company AND s.order_id = l.order_id
+WHERE l.company = 1 AND s.status = 2
+"""
+
+ORDER_LINE_INCREMENT_SQL = """
+SELECT * FROM (""" + OPEN_LINE_SNAPSHOT_SQL + """) n
+WHERE NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.order_id = n.order_id)
+"""
+
+PICK_QUEUE_REFRESH_SQL = """
+WITH r AS (SELECT * FROM erp_suggestions s WHERE company = 1 AND status = 2
+           AND NOT EXISTS (SELECT 1 FROM pick_queue q WHERE q.order_id = s.order_id)),
+h AS (SELECT * FROM erp_orders WHERE company = 1 ORDER BY order_id DESC LIMIT {header_cap}),
+il AS (SELECT DISTINCT invoice_label FROM erp_orders WHERE company = 1 AND invoice_label IS NOT NULL),
+tl AS (SELECT DISTINCT terms_label FROM erp_orders WHERE company = 1 AND terms_label IS NOT NULL),
+x AS (SELECT r.order_id, r.created_on, r.priority, r.amount, r.status, r.invoice_on, h.customer_id,
+             h.customer_name, h.rep_name, h.city, h.state, h.rep_id, h.invoice_type, h.terms_code,
+             il.invoice_label, tl.terms_label
+      FROM r LEFT JOIN h ON h.order_id = r.order_id
+             LEFT JOIN il ON split_part(il.invoice_label, ' -', 1) = h.invoice_type
+             LEFT JOIN tl ON '1||' || split_part(tl.terms_label, ' -', 1) = h.terms_code),
+g AS (SELECT customer_id, count(*) AS order_count,
+             array_to_string(list_sort(list(DISTINCT order_id)), '/') AS order_group
+      FROM x WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT x.*, '{loaded_at}' AS loaded_at, g.order_count, g.order_group
+FROM x LEFT JOIN g ON g.customer_id = x.customer_id
+"""

@@ -347,3 +347,46 @@ def approx_distinct_tags_per_lot(reads: DataFrame, company: int = OWN_COMPANY,
     return (reads.where(F.col("company") == company)
             .groupBy("lot")
             .agg(F.approx_count_distinct("barcode", rsd).cast("double").alias("est_tags")))
+
+
+# DuckDB form of the put-away refresh, used as an independent check: it
+# builds every combination of lookups and keeps the first per barcode.
+# ``{loaded_at}`` is the stamp text of the run.
+TAG_QUEUE_REFRESH_SQL = """
+WITH c AS (
+  SELECT * FROM erp_tags t WHERE company = 1 AND nature = 5 AND status = 3
+    AND NOT EXISTS (SELECT 1 FROM bin_tags b WHERE b.source = 'shelf' AND b.barcode = t.barcode
+                    AND b.user_name IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM tag_queue q WHERE q.barcode = t.barcode AND q.tag_status IS NOT NULL)),
+p236 AS (SELECT * FROM erp_phase_moves WHERE company = 1 AND phase = 236),
+ph AS (
+  SELECT prod_order,
+         CASE WHEN regexp_full_match(total_pieces, '[0-9]+') THEN coalesce(TRY_CAST(total_pieces AS BIGINT), 0)
+              ELSE 0 END AS pieces
+  FROM p236
+  WHERE prod_order >= (SELECT min(prod_order) FROM
+                       (SELECT prod_order FROM p236 ORDER BY prod_order DESC LIMIT 200000))),
+ep AS (
+  SELECT e.epc_id, r.barcode FROM erp_tag_reads r JOIN erp_epc e ON e.barcode = r.barcode
+  WHERE r.company = 1 AND r.txn IN (3500, 501)
+    AND (starts_with(r.lot, '22') OR starts_with(r.lot, '23') OR starts_with(r.lot, '24') OR starts_with(r.lot, '25'))),
+combos AS (
+  SELECT c.barcode, c.nature, c.style_code, c.sku, s.item_name, c.prod_order,
+         CASE WHEN s.company = 1 THEN s.color END AS color,
+         CASE WHEN s.company = 1 THEN s.size_label END AS size_label,
+         coalesce(ph.pieces, 0) AS total_pieces, q.user_name, ep.epc_id
+  FROM c LEFT JOIN erp_skus s ON s.sku = c.sku
+         LEFT JOIN ph ON ph.prod_order = c.prod_order
+         LEFT JOIN tag_queue q ON q.barcode = c.barcode
+         LEFT JOIN ep ON ep.barcode = c.barcode),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY barcode
+                               ORDER BY epc_id NULLS LAST, total_pieces NULLS LAST, user_name NULLS LAST) AS rn
+  FROM combos)
+SELECT barcode, CAST(nature AS VARCHAR) AS nature, style_code, sku, item_name, prod_order, color, size_label,
+       CAST(total_pieces AS BIGINT) AS total_pieces, user_name,
+       CASE WHEN user_name IS NOT NULL THEN 'Reposto' ELSE 'Reposição não Iniciada' END AS tag_status,
+       CASE WHEN strpos(epc_id, '||') > 0 THEN substr(epc_id, strpos(epc_id, '||') + 2) END AS epc,
+       '{loaded_at}' AS loaded_at
+FROM firsts WHERE rn = 1
+"""
