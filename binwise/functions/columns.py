@@ -91,9 +91,13 @@ def queue_status(user: Column | str) -> Column:
 
 
 def starts_with_any(c: Column | str, prefixes) -> Column:
-    """True when the text starts with one of ``prefixes`` (exact case); NULL fails."""
+    """True when the text starts with one of ``prefixes`` (exact case).
+
+    A NULL text gives NULL, which a filter treats as false; kept as a plain
+    OR of prefix tests so Parquet scans can push it down.
+    """
     c = _col(c)
-    cond = F.lit(False)
+    cond = None
     for p in prefixes:
-        cond = cond | c.startswith(p)
-    return F.coalesce(cond, F.lit(False))
+        cond = c.startswith(p) if cond is None else cond | c.startswith(p)
+    return cond if cond is not None else F.lit(False)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from binwise.functions.columns import BIN_TO_COMPUTE
 from binwise.operators.relational import update_by_key
+from binwise.operators.scan import WINDOW_KEY_LIMIT, keyed_scan
 from binwise.plans.stock import bins_per_sku, rank_bins, shelf_rows, stock_by_bin
 
 DEMAND_ORDER = ("created_on", "order_id", "need")
@@ -35,24 +36,27 @@ def demand_lines(order_lines: DataFrame, pick_queue: DataFrame) -> DataFrame:
     return lines.join(queued, "order_id", "inner")
 
 
-def _by_sku(*order: str) -> Window:
-    return Window.partitionBy("sku").orderBy(*order)
-
-
 def _running(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_positions(demand: DataFrame) -> DataFrame:
-    """Add each line's 1-based position within its SKU and the running need."""
-    w = _by_sku(*DEMAND_ORDER)
-    return (demand
-            .withColumn("line_position", F.row_number().over(w).cast("int"))
-            .withColumn("running_need", F.sum("need").over(_running(w))))
+def _demand_order() -> list[Column]:
+    return [F.col(c).asc() for c in DEMAND_ORDER]
+
+
+def with_positions(demand: DataFrame, limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+    """Add each line's 1-based position within its SKU and the running need.
+
+    A SKU with more than ``limit`` open lines is spread over several tasks
+    (see :func:`binwise.operators.scan.keyed_scan`).
+    """
+    return keyed_scan(demand, "sku", _demand_order(), sums={"running_need": "need"},
+                      position="line_position", limit=limit)
 
 
-def demand_positions(order_lines: DataFrame, pick_queue: DataFrame) -> DataFrame:
-    return with_positions(demand_lines(order_lines, pick_queue)).select(
+def demand_positions(order_lines: DataFrame, pick_queue: DataFrame,
+                     limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+    return with_positions(demand_lines(order_lines, pick_queue), limit).select(
         "order_id", "sku", "created_on", "need", "line_position", "running_need")
 
 
@@ -192,45 +196,38 @@ def bin_allocation(order_lines: DataFrame, pick_queue: DataFrame, bin_tags: Data
 # Quantity-based rule
 # ---------------------------------------------------------------------------
 
-def _intervals(df: DataFrame, order: list[Column], size: str, prefix: str) -> DataFrame:
-    w = Window.partitionBy("sku").orderBy(*order)
-    end = F.sum(size).over(_running(w))
-    return df.withColumn(f"{prefix}_end", end).withColumn(f"{prefix}_start", F.col(f"{prefix}_end") - F.col(size))
-
-
-def allocate_by_quantity(demand: DataFrame, stock: DataFrame) -> DataFrame:
+def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
     """Split lines over bins: line and bin intervals per SKU, one row per overlap.
 
     Lines in demand order cover consecutive intervals of length ``need``; bins
     (NULL and '' excluded), fullest first, cover intervals of length
     ``balance``.  Instead of pairing every line with every bin of its SKU, the
-    interval starts of both sides are merged into one ordered list per SKU:
-    each start opens a segment that lies in exactly one line and one bin (the
-    latest started of each), so forward-filling both and cutting at the next
-    start gives exactly the overlaps.  The work is linear in lines + bins.
+    interval starts of both sides are merged into one ordered list per SKU and
+    the latest started line and bin are forward-filled onto every start.  The
+    segment opened at a start runs to the nearer of the two ends, because the
+    next start of either side is exactly where its current interval ends.  A
+    segment of length 0 (two starts at one point) is dropped.  The work is
+    linear in lines + bins, and the scans stay parallel for a SKU with more
+    than ``limit`` lines.
     """
     supply = stock.where(F.col("bin").isNotNull() & (F.col("bin") != "")
                          & F.col("sku").isNotNull() & (F.col("balance") > 0))
-    bins = _intervals(supply, [F.col("balance").desc(), F.col("bin").asc()], "balance", "b")
-    lines = _intervals(demand.withColumn("pos", F.row_number().over(_by_sku(*DEMAND_ORDER))),
-                       [F.col("pos")], "need", "l")
+    wb = Window.partitionBy("sku").orderBy(F.col("balance").desc(), F.col("bin").asc())
+    bins = (supply.withColumn("b_end", F.sum("balance").over(_running(wb)))
+            .withColumn("b_start", F.col("b_end") - F.col("balance")))
+    lines = keyed_scan(demand, "sku", _demand_order(), sums={"l_end": "need"}, position="pos", limit=limit)
     line_ev = lines.select(
-        "sku", F.col("l_start").alias("point"), F.lit(0).alias("kind"),
-        F.struct("pos", "order_id", "l_end").alias("line"),
-        F.lit(None).cast("struct<bin:string,b_end:bigint>").alias("slot"))
+        "sku", (F.col("l_end") - F.col("need")).alias("point"), F.lit(0).alias("kind"),
+        F.struct("pos", "order_id", "l_end").alias("line_start"),
+        F.lit(None).cast("struct<bin:string,b_end:bigint>").alias("slot_start"))
     bin_ev = bins.select(
         "sku", F.col("b_start").alias("point"), F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<pos:int,order_id:string,l_end:bigint>").alias("line"),
-        F.struct("bin", "b_end").alias("slot"))
-    events = line_ev.unionByName(bin_ev)
-    w = Window.partitionBy("sku").orderBy("point", "kind")
-    filled = events.select(
-        "sku", "point",
-        F.last("line", ignorenulls=True).over(_running(w)).alias("line"),
-        F.last("slot", ignorenulls=True).over(_running(w)).alias("slot"),
-        F.lead("point").over(w).alias("next_point"))
-    seg_end = F.least(F.col("next_point"), F.col("line.l_end"), F.col("slot.b_end"))
-    return (filled
+        F.lit(None).cast("struct<pos:int,order_id:string,l_end:bigint>").alias("line_start"),
+        F.struct("bin", "b_end").alias("slot_start"))
+    events = keyed_scan(line_ev.unionByName(bin_ev), "sku", [F.col("point").asc(), F.col("kind").asc()],
+                        fills={"line": "line_start", "slot": "slot_start"}, limit=limit)
+    seg_end = F.least(F.col("line.l_end"), F.col("slot.b_end"))
+    return (events
             .where(F.col("line").isNotNull() & F.col("slot").isNotNull())
             .withColumn("quantity", seg_end - F.col("point"))
             .where(F.col("quantity") > 0)

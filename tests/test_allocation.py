@@ -148,3 +148,19 @@ def test_apply_assignments_changes_only_bins(spark, sf001):
         want[new] += n
     got = collections.Counter(tuple(r) for r in al.apply_bin_assignments(lines, alloc).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_segmented_scans_equal_windows(spark, request, which):
+    """Forcing the range-partitioned scans (limit 0) gives the window results."""
+    base = request.getfixturevalue(which)
+    lines, queue, tags = (jobs._t(spark, base, n) for n in ("order_lines", "pick_queue", "bin_tags"))
+    demand = al.demand_lines(lines, queue)
+    stock = stock_by_bin(tags)
+    for limit in (0, 1):
+        a = collections.Counter(tuple(r) for r in al.allocate_by_quantity(demand, stock, limit=limit).collect())
+        b = collections.Counter(tuple(r) for r in al.allocate_by_quantity(demand, stock).collect())
+        assert a == b
+        p = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue, limit=limit).collect())
+        q = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue).collect())
+        assert p == q

@@ -130,3 +130,16 @@ def test_global_row_number_matches_window(spark):
     rows = sorted((r["rn"], r["g"], r["k"]) for r in ranked.collect())
     assert [r[0] for r in rows] == list(range(1, 5001))
     assert [(g, k) for _, g, k in rows] == sorted((g, k) for _, g, k in rows)
+
+
+def test_segmented_scan_with_one_hot_key(spark):
+    from binwise.operators.scan import segmented_scan, window_scan
+    # One key holds most rows, so it spans several range partitions.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("k"),
+        F.col("id").alias("o"), (F.col("id") % 5).alias("v"),
+        F.when(F.col("id") % 97 == 0, F.col("id")).alias("f"))
+    args = ("k", [F.col("o").asc()], {"run": "v"}, {"fill": "f"}, "pos")
+    seg = {tuple(r) for r in segmented_scan(df, *args, partitions=9).collect()}
+    win = {tuple(r) for r in window_scan(df, *args).collect()}
+    assert seg == win
