@@ -10,6 +10,7 @@ state tables, so the input folder itself is only ever read.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ from binwise.sources.store import TableStore
 from binwise.sources.tables import read_table, table_path
 
 
+log = logging.getLogger("binwise")
+
+
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
@@ -181,6 +185,8 @@ def tag_queue_refresh(spark, base_dir, run_ts=None, store_root: str | None = Non
     export = f"{store.root}/exports/tag_queue-v{store.version + 1}"
     step = cy.refresh_tag_queue(store, erp_tables(spark, base_dir), run_ts or _now(), export)
     store.commit({"tag_queue": ("append", [step.folder], step.added)}, writer="tag_queue_refresh")
+    log.info("put-away queue: %d tags added, exported to %s, version %d", step.added, step.export,
+             store.version)
     return spark.read.schema(store.read("tag_queue").schema).parquet(step.folder)
 
 
@@ -193,8 +199,10 @@ def tag_queue_request(spark, base_dir, run_ts=None, store_root: str | None = Non
 def inventory_purge(spark, base_dir, store_root: str | None = None):
     """Remove counted tags from the queue, publish the kept rows, return them."""
     store = open_store(spark, base_dir, store_root)
+    before = store.row_count("tag_queue")
     kept = tg.inventory_purge(store.read("tag_queue"), _t(spark, base_dir, "bin_tags"))
-    replace_sink(store, "tag_queue", kept, writer="inventory_purge")
+    _, _, n = replace_sink(store, "tag_queue", kept, writer="inventory_purge")
+    log.info("inventory purge: %d queue rows removed, version %d", before - n, store.version)
     return store.read("tag_queue")
 
 
@@ -284,8 +292,9 @@ def order_line_increment(spark, base_dir, run_ts=None, store_root: str | None =
     store = open_store(spark, base_dir, store_root)
     snap = od.open_line_snapshot(_t(spark, base_dir, "erp_suggestion_lines"),
                                  _t(spark, base_dir, "erp_suggestions"), run_ts or _now())
-    _, folder, _ = append_sink(store, "order_lines", od.order_line_increment(snap, store.read("order_lines")),
+    _, folder, n = append_sink(store, "order_lines", od.order_line_increment(snap, store.read("order_lines")),
                                writer="order_line_increment")
+    log.info("order lines: %d lines appended, version %d", n, store.version)
     return spark.read.schema(store.read("order_lines").schema).parquet(folder)
 
 
@@ -296,8 +305,10 @@ def unqueued_active_orders(spark, base_dir):
 def prune_finished_orders(spark, base_dir, store_root: str | None = None):
     """Drop finished orders from the picking queue, publish and return the kept rows."""
     store = open_store(spark, base_dir, store_root)
+    before = store.row_count("pick_queue")
     kept = od.prune_finished_orders(store.read("pick_queue"), _t(spark, base_dir, "erp_suggestions"))
-    replace_sink(store, "pick_queue", kept, writer="prune_finished_orders")
+    _, _, n = replace_sink(store, "pick_queue", kept, writer="prune_finished_orders")
+    log.info("picking queue: %d finished rows removed, version %d", before - n, store.version)
     return store.read("pick_queue")
 
 
@@ -305,9 +316,12 @@ def pick_queue_refresh(spark, base_dir, run_ts=None, header_cap: int | None = od
                        store_root: str | None = None):
     """Append newly open orders to the picking queue; return the appended rows."""
     store = open_store(spark, base_dir, store_root)
+    run_ts = run_ts or _now()
     new = od.pick_queue_refresh(_t(spark, base_dir, "erp_suggestions"), _t(spark, base_dir, "erp_orders"),
-                                store.read("pick_queue"), run_ts or _now(), header_cap)
-    _, folder, _ = append_sink(store, "pick_queue", new, writer="pick_queue_refresh")
+                                store.read("pick_queue"), run_ts, header_cap)
+    _, folder, n = append_sink(store, "pick_queue", new, writer="pick_queue_refresh")
+    log.info("picking queue: %d rows appended at %s, version %d", n, cy.stamp_text(spark, run_ts),
+             store.version)
     return spark.read.schema(store.read("pick_queue").schema).parquet(folder)
 
 

@@ -342,3 +342,19 @@ def top_demand_skus(demand: DataFrame, k: int = 20) -> DataFrame:
     return (demand.groupBy("sku").agg(F.sum("need").cast("double").alias("est_need"))
             .orderBy(F.col("est_need").desc(), F.col("sku").asc())
             .limit(k))
+
+
+ORDER_FILL_RATE_SQL = """
+WITH q AS (""" + BIN_ALLOCATION_BY_QUANTITY_SQL + """),
+d AS (SELECT l.order_id, sum(l.need) AS need FROM order_lines l JOIN pick_queue p ON l.order_id = p.order_id
+      WHERE l.need > 0 GROUP BY l.order_id),
+a AS (SELECT order_id, sum(quantity) AS allocated FROM q GROUP BY order_id)
+SELECT d.order_id, CAST(d.need AS BIGINT) AS need, CAST(coalesce(a.allocated, 0) AS BIGINT) AS allocated,
+       coalesce(a.allocated, 0) / d.need AS fill_rate
+FROM d LEFT JOIN a ON a.order_id = d.order_id
+"""
+
+ORDER_PICK_LIST_SQL = """
+SELECT order_id, bin, CAST(sum(quantity) AS BIGINT) AS pieces, count(DISTINCT sku) AS skus
+FROM (""" + BIN_ALLOCATION_BY_QUANTITY_SQL + """) GROUP BY order_id, bin
+"""

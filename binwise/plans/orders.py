@@ -355,3 +355,10 @@ g AS (SELECT customer_id, count(*) AS order_count,
 SELECT x.*, '{loaded_at}' AS loaded_at, g.order_count, g.order_group
 FROM x LEFT JOIN g ON g.customer_id = x.customer_id
 """
+
+# ``{as_of}`` is the reference date, as 'YYYY-MM-DD'.
+OVERDUE_INVOICES_SQL = """
+SELECT DISTINCT order_id, invoice_on, CAST(DATE '{as_of}' - invoice_on AS INTEGER) AS days_late
+FROM erp_suggestions WHERE company = 1 AND status IN (2, 3, 5)
+  AND invoice_on IS NOT NULL AND invoice_on < DATE '{as_of}'
+"""

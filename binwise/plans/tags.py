@@ -390,3 +390,16 @@ SELECT barcode, CAST(nature AS VARCHAR) AS nature, style_code, sku, item_name, p
        '{loaded_at}' AS loaded_at
 FROM firsts WHERE rn = 1
 """
+
+# ``{as_of}`` is the reference time, as 'YYYY-MM-DD HH:MM:SS'.
+QUEUE_BACKLOG_AGE_SQL = """
+WITH q AS (SELECT CASE WHEN regexp_full_match(loaded_at, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}')
+                       THEN try_strptime(loaded_at, '%d/%m/%Y %H:%M') END AS t
+           FROM tag_queue WHERE tag_status = 'Reposição não Iniciada'),
+a AS (SELECT CASE WHEN t IS NULL THEN 'unknown'
+                  WHEN epoch(TIMESTAMP '{as_of}') - epoch(t) < 86400 THEN '0-1d'
+                  WHEN epoch(TIMESTAMP '{as_of}') - epoch(t) < 3 * 86400 THEN '1-3d'
+                  WHEN epoch(TIMESTAMP '{as_of}') - epoch(t) < 7 * 86400 THEN '3-7d'
+                  ELSE '7d+' END AS age_bucket FROM q)
+SELECT age_bucket, count(*) AS tags FROM a GROUP BY age_bucket
+"""

@@ -22,6 +22,8 @@ CASES = {
     "demand_positions": (jobs.demand_positions, allocation.DEMAND_POSITIONS_SQL),
     "bin_allocation_by_quantity": (jobs.bin_allocation_by_quantity, allocation.BIN_ALLOCATION_BY_QUANTITY_SQL),
     "unstocked_demand": (jobs.unstocked_demand, allocation.UNSTOCKED_DEMAND_SQL),
+    "order_fill_rate": (jobs.order_fill_rate, allocation.ORDER_FILL_RATE_SQL),
+    "order_pick_list": (jobs.order_pick_list, allocation.ORDER_PICK_LIST_SQL),
     "sku_supply_gap": (jobs.sku_supply_gap, allocation.SKU_SUPPLY_GAP_SQL),
     "eligible_tags": (jobs.eligible_tags, tags.ELIGIBLE_TAGS_SQL),
     "put_away_reads": (jobs.put_away_reads, tags.PUT_AWAY_READS_SQL),
