@@ -112,16 +112,53 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).count()
 
 
-def nth_largest(df: DataFrame, col: str, n: int):
+# Most rows one task may merge for a top-n (partitions x n).
+TOP_N_MERGE_LIMIT = 20_000_000
+
+
+def nth_largest(df: DataFrame, col: str, n: int, merge_limit: int = TOP_N_MERGE_LIMIT):
     """The value of the n-th row in descending order of ``col`` (None if empty).
 
-    The top-n is computed with a bounded per-partition heap
-    (TakeOrderedAndProject), and only one scalar reaches the driver.  With
-    fewer than n rows the smallest value is returned, so a ``>=`` filter on
-    the result keeps every row.
+    With few partitions the top-n keeps a bounded heap per partition and
+    merges them in one task (TakeOrderedAndProject).  When partitions x n
+    exceeds ``merge_limit``, :func:`nth_largest_by_ranges` finds the value
+    without any single task holding the top n.  With fewer than n rows the
+    smallest value is returned, so a ``>=`` filter on it keeps every row.
+    """
+    vals = df.select(col).where(F.col(col).isNotNull())
+    if vals.rdd.getNumPartitions() * n <= merge_limit:
+        return vals.orderBy(F.col(col).desc()).limit(n).agg(F.min(col).alias("v")).first()["v"]
+    return nth_largest_by_ranges(vals, col, n)
+
+
+def nth_largest_by_ranges(vals: DataFrame, col: str, n: int, partitions: int | None = None):
+    """Distributed selection of the n-th largest value, counting repeats.
+
+    Distinct values with their counts are range-partitioned in descending
+    order; one row per partition (rows, highest and lowest value) reaches
+    the driver, which finds the range holding the n-th row.  Only the values
+    of that one range are then ordered, with a running count.
     """
-    top = df.select(col).where(F.col(col).isNotNull()).orderBy(F.col(col).desc()).limit(n)
-    return top.agg(F.min(col).alias("v")).first()["v"]
+    spark = vals.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = vals.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = (counts.repartitionByRange(p, F.col(col).desc())
+              .withColumn("_part", F.spark_partition_id())
+              .groupBy("_part")
+              .agg(F.sum("_n").alias("rows"), F.max(col).alias("hi"), F.min(col).alias("lo"))
+              .collect())
+    ranges = sorted(ranges, key=lambda r: r["hi"], reverse=True)
+    seen = 0
+    for r in ranges:
+        if seen + r["rows"] >= n:
+            need = n - seen
+            within = counts.where(F.col(col).between(r["lo"], r["hi"]))
+            w = Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            hit = (within.withColumn("_run", F.sum("_n").over(w))
+                   .where(F.col("_run") >= need).agg(F.max(col)).first()[0])
+            return hit
+        seen += r["rows"]
+    return ranges[-1]["lo"] if ranges else None
 
 
 def keep_latest(df: DataFrame, col: str, n: int | None) -> DataFrame:

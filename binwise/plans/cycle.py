@@ -20,6 +20,7 @@ four state tables, and the summary, as one version.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,42 +90,53 @@ def tag_queue_request(store: TableStore, erp: dict[str, DataFrame], run_ts=None,
 def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, prune: bool = True,
                   export_dir: str | None = None, writer: str = "cycle",
                   batch_id: int | None = None) -> DataFrame:
-    """Run one full cycle and publish it; returns the cycle's summary rows."""
+    """Run one full cycle and publish it; returns the cycle's summary rows.
+
+    The put-away queue (steps 1-2), the order lines (3-6) and the picking
+    queue (7-8) touch different tables and read the state as it was at the
+    start of the cycle (the allocation sees the picking queue before the
+    prune, as the step order requires), so the three chains are submitted
+    from separate threads and run as concurrent Spark jobs.  Nothing is
+    visible until the single commit at the end.
+    """
     spark = store.spark
     run_ts = run_ts or current_run_ts()
     before = {t: store.row_count(t) for t in ("tag_queue", "order_lines", "pick_queue")}
     sugg, bins = erp["erp_suggestions"], erp["bin_tags"]
-
-    # 1-2: put-away queue, then the purge of counted tags.
-    step = refresh_tag_queue(store, erp, run_ts, export_dir)
-    queue = store.read("tag_queue").unionByName(_read_folders(store, "tag_queue", [step.folder]))
-    kept_tags = store.write_folder("tag_queue", inventory_purge(queue, bins))
-    n_tags = store.folder_rows(kept_tags)
-
-    # 3: snapshot of the open lines.
-    snap = store.write_folder("line_snapshot",
-                              open_line_snapshot(erp["erp_suggestion_lines"], sugg, run_ts))
-    n_snap = store.folder_rows(snap)
-
-    # 4-6: allocation on the stored lines, then the increment of new orders.
-    lines, queued = store.read("order_lines"), store.read("pick_queue")
-    alloc = allocate_bins(demand_lines(lines, queued), stock_by_bin(bins))
-    updated = store.write_folder("order_lines", apply_bin_assignments(lines, alloc))
-    inc = store.write_folder("order_lines", order_line_increment(
-        _read_folders(store, "line_snapshot", [snap]), _read_folders(store, "order_lines", [updated])))
-    n_inc = store.folder_rows(inc)
-
-    # 7-8: prune finished orders, then append newly open ones.
-    if prune:
-        kept_orders = store.write_folder("pick_queue", prune_finished_orders(queued, sugg))
-        orders_folders = [kept_orders]
-        n_kept_orders = store.folder_rows(kept_orders)
-    else:
-        orders_folders = store.folders("pick_queue")
-        n_kept_orders = before["pick_queue"]
-    new_orders = store.write_folder("pick_queue", pick_queue_refresh(
-        sugg, erp["erp_orders"], _read_folders(store, "pick_queue", orders_folders), run_ts))
-    n_new_orders = store.folder_rows(new_orders)
+    queued = store.read("pick_queue")
+
+    def tag_chain():
+        step = refresh_tag_queue(store, erp, run_ts, export_dir)
+        queue = store.read("tag_queue").unionByName(_read_folders(store, "tag_queue", [step.folder]))
+        kept = store.write_folder("tag_queue", inventory_purge(queue, bins))
+        return step, kept, store.folder_rows(kept)
+
+    def line_chain():
+        snap = store.write_folder("line_snapshot",
+                                  open_line_snapshot(erp["erp_suggestion_lines"], sugg, run_ts))
+        lines = store.read("order_lines")
+        alloc = allocate_bins(demand_lines(lines, queued), stock_by_bin(bins))
+        updated = store.write_folder("order_lines", apply_bin_assignments(lines, alloc))
+        inc = store.write_folder("order_lines", order_line_increment(
+            _read_folders(store, "line_snapshot", [snap]), _read_folders(store, "order_lines", [updated])))
+        return snap, store.folder_rows(snap), updated, inc, store.folder_rows(inc)
+
+    def order_chain():
+        if prune:
+            kept = store.write_folder("pick_queue", prune_finished_orders(queued, sugg))
+            folders, n_kept = [kept], store.folder_rows(kept)
+        else:
+            folders, n_kept = store.folders("pick_queue"), before["pick_queue"]
+        new = store.write_folder("pick_queue", pick_queue_refresh(
+            sugg, erp["erp_orders"], _read_folders(store, "pick_queue", folders), run_ts))
+        return folders, n_kept, new, store.folder_rows(new)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tags_f, lines_f, orders_f = (pool.submit(tag_chain), pool.submit(line_chain),
+                                     pool.submit(order_chain))
+        step, kept_tags, n_tags = tags_f.result()
+        snap, n_snap, updated, inc, n_inc = lines_f.result()
+        orders_folders, n_kept_orders, new_orders, n_new_orders = orders_f.result()
 
     stamp = stamp_text(spark, run_ts)
     rows = [

@@ -47,9 +47,13 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
 
 def _once_per_batch(store: TableStore, writer: str,
                     body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a foreachBatch body so each batch id changes the store at most once."""
+    """Wrap a foreachBatch body so each batch id changes the store at most once.
+
+    The store object is the table's single writer, so its manifest in memory
+    is current; a restarted job opens the store again and reads the last
+    committed batch id from the log.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        store.refresh()
         if batch_id <= store.last_batch(writer):
             return
         body(batch, batch_id)
@@ -164,18 +168,22 @@ def stream_order_lines(lines_stream: DataFrame, sugg: DataFrame, store: TableSto
 # -- scheduled refresh -----------------------------------------------------
 
 def scheduled_refresh(spark: SparkSession, load_erp: Callable[[], dict[str, DataFrame]],
-                      store: TableStore, checkpoint: str, interval: str = "270 seconds"):
+                      store: TableStore, checkpoint: str, interval: str = "270 seconds",
+                      max_cycles: int | None = None):
     """Run a full refresh cycle on every tick of a micro-batch timer.
 
     The ticks come from the ``rate-micro-batch`` source, one row per batch;
     the trigger interval sets the period.  Each tick re-reads the ERP and
     commits one cycle tagged with the batch id, so after a restart from the
-    checkpoint a tick that was already published is not run again.
+    checkpoint a tick that was already published is not run again.  With
+    ``max_cycles``, ticks after that many cycles do nothing.
     """
     writer = "scheduled_refresh"
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def body(batch: DataFrame, batch_id: int) -> None:
+        if max_cycles is not None and batch_id >= max_cycles:
+            return
         refresh_cycle(store, load_erp(), current_run_ts(), writer=writer, batch_id=batch_id)
 
     return _run(ticks, _once_per_batch(store, writer, body), checkpoint,
@@ -200,7 +208,6 @@ def stream_tag_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = stream_tag_queue(read_stream(spark, table_path(base_dir, "erp_tags"), "erp_tags"), static, store,
                          new_run_folder(spark, "ckpt-stream-tag-queue"))
     q.awaitTermination()
-    store.refresh()
     return store.read("tag_queue")
 
 
@@ -219,7 +226,6 @@ def stream_inventory_purge_job(spark: SparkSession, base_dir: str) -> DataFrame:
     q = stream_inventory_purge(read_stream(spark, table_path(base_dir, "bin_tags"), "bin_tags"), store,
                                new_run_folder(spark, "ckpt-stream-inventory-purge"))
     q.awaitTermination()
-    store.refresh()
     return store.read("tag_queue")
 
 
@@ -230,7 +236,6 @@ def stream_pick_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
                           read_table(spark, base_dir, "erp_orders"), store,
                           new_run_folder(spark, "ckpt-stream-pick-queue"))
     q.awaitTermination()
-    store.refresh()
     return store.read("pick_queue").select("order_id", "created_on").distinct()
 
 
@@ -242,7 +247,6 @@ def stream_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "erp_suggestions"), store,
         new_run_folder(spark, "ckpt-stream-order-lines"))
     q.awaitTermination()
-    store.refresh()
     return store.read("order_lines")
 
 
@@ -251,17 +255,15 @@ def scheduled_refresh_job(spark: SparkSession, base_dir: str, cycles: int = 2,
     """Run the scheduled refresh for ``cycles`` ticks; return every cycle's summary."""
     store = _store(spark, base_dir)
     q = scheduled_refresh(spark, lambda: {n: read_table(spark, base_dir, n) for n in ERP_TABLES},
-                          store, new_run_folder(spark, "ckpt-scheduled-refresh"), interval)
+                          store, new_run_folder(spark, "ckpt-scheduled-refresh"), interval, max_cycles=cycles)
     deadline = time.monotonic() + timeout_s
     try:
         while time.monotonic() < deadline:
             if q.exception() is not None:
                 raise q.exception()
-            store.refresh()
-            if store.last_batch("scheduled_refresh") >= cycles - 1:
+            if store.last_batch("scheduled_refresh") >= cycles - 1 and not q.status["isTriggerActive"]:
                 break
-            q.awaitTermination(1)
+            q.awaitTermination(0.5)
     finally:
         q.stop()
-    store.refresh()
     return store.read("refresh_summary").withColumn("cycle_version", F.lit(store.version))

@@ -143,3 +143,17 @@ def test_segmented_scan_with_one_hot_key(spark):
     seg = {tuple(r) for r in segmented_scan(df, *args, partitions=9).collect()}
     win = {tuple(r) for r in window_scan(df, *args).collect()}
     assert seg == win
+
+
+def test_nth_largest_by_ranges_matches_top_n(spark, sf001):
+    from binwise.operators.relational import nth_largest, nth_largest_by_ranges
+    from binwise.sources.tables import read_table
+    moves = read_table(spark, sf001, "erp_phase_moves").select("prod_order")
+    total = moves.where(F.col("prod_order").isNotNull()).count()
+    for n in (1, 2, 17, 300, total - 1, total, total + 5):
+        assert nth_largest_by_ranges(moves, "prod_order", n, partitions=5) == \
+            nth_largest(moves, "prod_order", n)
+    # Many repeats of one value, so the n-th row sits inside a run of ties.
+    tied = spark.createDataFrame([("b",)] * 50 + [("a",)] * 3 + [("c",)] * 2, "v string")
+    assert [nth_largest_by_ranges(tied, "v", n, partitions=3) for n in (1, 2, 3, 52, 53, 60)] == \
+        ["c", "c", "b", "b", "a", "a"]
