@@ -142,16 +142,11 @@ def customer_groups(rows: DataFrame) -> DataFrame:
                  F.array_join(F.array_sort(F.collect_set("order_id")), "/").alias("order_group")))
 
 
-def pick_queue_refresh(sugg: DataFrame, orders: DataFrame, pick_queue: DataFrame, run_ts,
-                       header_cap: int | None = HEADER_CAP) -> DataFrame:
-    """New picking queue rows: open suggestions whose order is not queued yet.
+def order_lookups(orders: DataFrame, header_cap: int | None = HEADER_CAP) -> dict[str, DataFrame]:
+    """Headers (the ``header_cap`` latest) and label tables of the picking refresh.
 
-    Each row takes its order header (only among the ``header_cap`` latest
-    headers), then the invoice-type and payment-terms labels whose code
-    matches; several matching labels multiply the row.  Customer counts and
-    groups cover the new rows only.
+    They depend only on the order headers, so a stream can build them once.
     """
-    rows = anti_join(open_suggestions(sugg), pick_queue, "order_id").drop("company", "changed_at")
     headers = latest_order_headers(orders, header_cap).select(
         "order_id", "customer_id", "customer_name", "rep_name", "city", "state", "rep_id",
         "invoice_type", "terms_code")
@@ -160,13 +155,31 @@ def pick_queue_refresh(sugg: DataFrame, orders: DataFrame, pick_queue: DataFrame
         F.col("join_key").alias("invoice_type"), F.col("label").alias("invoice_label"))
     terms = labels.where(F.col("label_kind") == "terms").select(
         F.col("join_key").alias("terms_code"), F.col("label").alias("terms_label"))
-    rows = (rows.join(headers, "order_id", "left")
-            .join(inv, "invoice_type", "left")
-            .join(terms, "terms_code", "left")
+    return {"headers": headers, "invoice_labels": inv, "terms_labels": terms}
+
+
+def pick_queue_rows(sugg: DataFrame, lookups: dict[str, DataFrame], pick_queue: DataFrame, run_ts) -> DataFrame:
+    """New picking queue rows from suggestions and prepared lookups."""
+    rows = anti_join(open_suggestions(sugg), pick_queue, "order_id").drop("company", "changed_at")
+    rows = (rows.join(lookups["headers"], "order_id", "left")
+            .join(lookups["invoice_labels"], "invoice_type", "left")
+            .join(lookups["terms_labels"], "terms_code", "left")
             .withColumn("loaded_at", load_stamp(run_ts)))
     return rows.join(customer_groups(rows), "customer_id", "left").select(*PICK_QUEUE_COLUMNS)
 
 
+def pick_queue_refresh(sugg: DataFrame, orders: DataFrame, pick_queue: DataFrame, run_ts,
+                       header_cap: int | None = HEADER_CAP) -> DataFrame:
+    """New picking queue rows: open suggestions whose order is not queued yet.
+
+    Each row takes its order header (only among the ``header_cap`` latest
+    headers), then the invoice-type and payment-terms labels whose code
+    matches; several matching labels multiply the row.  Customer counts and
+    groups cover the new rows only.
+    """
+    return pick_queue_rows(sugg, order_lookups(orders, header_cap), pick_queue, run_ts)
+
+
 def customer_order_counts(pick_queue: DataFrame) -> DataFrame:
     return customer_groups(pick_queue).withColumnRenamed("order_count", "order_rows")
 

@@ -126,39 +126,36 @@ def latest_phase_totals(moves: DataFrame, n: int | None = PHASE_ROW_CAP) -> Data
     return rows.select("prod_order", pieces_or_zero("total_pieces").alias("total_pieces"))
 
 
-def tag_queue_refresh(erp_tags: DataFrame, erp_skus: DataFrame, moves: DataFrame,
-                      reads: DataFrame, epc: DataFrame, bin_tags: DataFrame,
-                      tag_queue: DataFrame, run_ts, phase_cap: int | None = PHASE_ROW_CAP) -> DataFrame:
-    """New put-away queue rows: eligible tags neither shelved nor queued.
+def tag_lookups(erp_skus: DataFrame, moves: DataFrame, reads: DataFrame, epc: DataFrame,
+                phase_cap: int | None = PHASE_ROW_CAP) -> dict[str, DataFrame]:
+    """The lookups of the put-away refresh, each with one row per key.
 
-    A tag is blocked by a shelf scan that names a user, or by a queue row
-    with a status; scans without a user and queue rows without a status do
-    not block it (so such a tag is queued again on every refresh).
-
-    A tag can match several production-order totals, queue rows and RFID
-    codes.  Its row takes the first combination by (epc_id, total_pieces,
-    user_name), NULLs last; because the three lookups are independent, that
-    is the minimum of each, so the combinations are never materialised:
-    every lookup is aggregated to one row per key before it is joined.
+    ``catalog`` by sku, ``pieces`` (smallest posted total) by prod_order and
+    ``codes`` (first RFID code of a qualifying read) by barcode.  They depend
+    only on ERP tables, so a stream can build them once and reuse them.
     """
-    cands = eligible_tags(erp_tags).select("barcode", "nature", "style_code", "sku", "prod_order")
-    shelved = shelf_rows(bin_tags).select("barcode", "user_name")
-    cands = anti_join_on_payload(cands, shelved, "barcode", "user_name")
-    cands = anti_join_on_payload(cands, tag_queue.select("barcode", "tag_status"), "barcode", "tag_status")
-
     pieces = (latest_phase_totals(moves, phase_cap)
               .groupBy("prod_order").agg(F.min("total_pieces").alias("total_pieces")))
-    users = (tag_queue.where(F.col("tag_status").isNull())
-             .groupBy("barcode").agg(F.min("user_name").alias("user_name")))
     read_tags = put_away_reads(reads).select("barcode").distinct()
     codes = (read_tags.join(epc.where(F.col("barcode").isNotNull()), "barcode", "inner")
              .groupBy("barcode").agg(F.min("epc_id").alias("epc_id")))
+    return {"catalog": catalog_lookup(erp_skus), "pieces": pieces, "codes": codes}
 
+
+def tag_queue_rows(erp_tags: DataFrame, lookups: dict[str, DataFrame], bin_tags: DataFrame,
+                   tag_queue: DataFrame, run_ts) -> DataFrame:
+    """New put-away queue rows from candidate tags and prepared lookups."""
+    cands = eligible_tags(erp_tags).select("barcode", "nature", "style_code", "sku", "prod_order")
+    shelved = shelf_rows(bin_tags).select("barcode", "user_name")
+    cands = anti_join_on_payload(cands, shelved, "barcode", "user_name")
+    cands = anti_join_on_payload(cands, tag_queue.select("barcode", "tag_status"), "barcode", "tag_status")
+    users = (tag_queue.where(F.col("tag_status").isNull())
+             .groupBy("barcode").agg(F.min("user_name").alias("user_name")))
     out = (cands
-           .join(catalog_lookup(erp_skus), "sku", "left")
-           .join(pieces, "prod_order", "left")
+           .join(lookups["catalog"], "sku", "left")
+           .join(lookups["pieces"], "prod_order", "left")
            .join(users, "barcode", "left")
-           .join(codes, "barcode", "left"))
+           .join(lookups["codes"], "barcode", "left"))
     return out.select(
         "barcode", F.col("nature").cast("string").alias("nature"), "style_code", "sku",
         "item_name", "prod_order", "color", "size_label",
@@ -167,6 +164,25 @@ def tag_queue_refresh(erp_tags: DataFrame, erp_skus: DataFrame, moves: DataFrame
         extract_epc("epc_id").alias("epc"), load_stamp(run_ts).alias("loaded_at"))
 
 
+def tag_queue_refresh(erp_tags: DataFrame, erp_skus: DataFrame, moves: DataFrame,
+                      reads: DataFrame, epc: DataFrame, bin_tags: DataFrame,
+                      tag_queue: DataFrame, run_ts, phase_cap: int | None = PHASE_ROW_CAP) -> DataFrame:
+    """New put-away queue rows: eligible tags neither shelved nor queued.
+
+    A tag is blocked by a shelf scan that names a user, or by a queue row
+    with a status; scans without a user and queue rows without a status do
+    not block it (so such a tag is queued again on every refresh).
+
+    A tag can match several production-order totals, queue rows and RFID
+    codes.  Its row takes the first combination by (epc_id, total_pieces,
+    user_name), NULLs last; because the three lookups are independent, that
+    is the minimum of each, so the combinations are never materialised:
+    every lookup is aggregated to one row per key before it is joined.
+    """
+    lookups = tag_lookups(erp_skus, moves, reads, epc, phase_cap)
+    return tag_queue_rows(erp_tags, lookups, bin_tags, tag_queue, run_ts)
+
+
 def inventory_purge(tag_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
     """Queue rows whose tag turned up in no stock count (the rows that stay)."""
     counted = count_rows(bin_tags).select("barcode")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,20 @@ def _once_per_batch(store: TableStore, writer: str,
     return run
 
 
+def _materialise(store: TableStore, name: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write lookups over static tables once, below the store, and read them back.
+
+    Every micro-batch then joins the written lookups instead of recomputing
+    them from the static tables.
+    """
+    out = {}
+    for key, df in frames.items():
+        path = f"{store.root}/lookups/{name}-{uuid.uuid4().hex[:12]}/{key}"
+        df.write.mode("errorifexists").parquet(path)
+        out[key] = store.spark.read.parquet(path)
+    return out
+
+
 def _run(stream_df: DataFrame, body, checkpoint: str, available_now: bool = True,
          processing_time: str | None = None):
     writer = stream_df.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
@@ -78,11 +93,11 @@ def stream_tag_queue(tags_stream: DataFrame, static: dict[str, DataFrame], store
     by an earlier batch is not added again.
     """
     writer = "stream_tag_queue"
+    lookups = _materialise(store, "tag_lookups", tg.tag_lookups(
+        static["erp_skus"], static["erp_phase_moves"], static["erp_tag_reads"], static["erp_epc"]))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        new = tg.tag_queue_refresh(batch, static["erp_skus"], static["erp_phase_moves"],
-                                   static["erp_tag_reads"], static["erp_epc"], static["bin_tags"],
-                                   store.read("tag_queue"), stamp())
+        new = tg.tag_queue_rows(batch, lookups, static["bin_tags"], store.read("tag_queue"), stamp())
         append_sink(store, "tag_queue", new, writer=writer, batch_id=batch_id)
 
     return _run(tags_stream, _once_per_batch(store, writer, body), checkpoint,
@@ -126,9 +141,10 @@ def stream_pick_queue(sugg_stream: DataFrame, orders: DataFrame, store: TableSto
                       available_now: bool = True, processing_time: str = "270 seconds"):
     """Append each batch's newly open orders to the picking queue as it then stands."""
     writer = "stream_pick_queue"
+    lookups = _materialise(store, "order_lookups", od.order_lookups(orders, header_cap))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        new = od.pick_queue_refresh(batch, orders, store.read("pick_queue"), stamp(), header_cap)
+        new = od.pick_queue_rows(batch, lookups, store.read("pick_queue"), stamp())
         append_sink(store, "pick_queue", new, writer=writer, batch_id=batch_id)
 
     return _run(sugg_stream, _once_per_batch(store, writer, body), checkpoint,

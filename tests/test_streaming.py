@@ -89,3 +89,23 @@ def test_inventory_purge_stream_equals_batch(spark, sf001, tmp_path):
     want = Counter(tuple(r) for r in tg.inventory_purge(read_table(spark, sf001, "tag_queue"),
                                                         read_table(spark, sf001, "bin_tags")).collect())
     assert got == want
+
+
+def test_pick_queue_stream_enters_each_order_once(spark, sf001, tmp_path):
+    src = tmp_path / "sugg"
+    _split(f"{sf001}/erp_suggestions.parquet", src, 3)
+    store = jobs.open_store(spark, sf001, str(tmp_path / "store"))
+    q = sj.stream_pick_queue(sj.read_stream(spark, str(src), "erp_suggestions", max_files=1),
+                             read_table(spark, sf001, "erp_orders"), store, str(tmp_path / "ckpt"),
+                             stamp=lambda: RUN)
+    q.awaitTermination()
+    got = Counter(tuple(r) for r in store.read("pick_queue").select("order_id", "created_on").distinct().collect())
+    start = read_table(spark, sf001, "pick_queue").select("order_id", "created_on")
+    new = (read_table(spark, sf001, "erp_suggestions").where("company = 1 AND status = 2")
+           .join(start.select("order_id"), "order_id", "left_anti").select("order_id", "created_on"))
+    want = Counter(tuple(r) for r in start.unionByName(new).distinct().collect())
+    assert got == want
+    # No order enters twice across batches.
+    per_order = Counter(r["order_id"] for r in store.read("pick_queue").subtract(
+        read_table(spark, sf001, "pick_queue")).select("order_id", "loaded_at").distinct().collect())
+    assert max(per_order.values()) == 1
