@@ -162,12 +162,15 @@ def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, pru
 
 
 def seed_store(spark: SparkSession, root: str, sources: dict[str, str]) -> TableStore:
-    """Open a store and, when it is new, start it from existing state tables."""
+    """Open a store and, when it is new, start it from existing state tables.
+
+    A new store's starting tables are referenced in place; they are written
+    to the log with the store's first commit.
+    """
     store = TableStore(spark, root)
     if store.version < 0:
-        seeded = {t: ("replace", [sources[t]] if t in sources else [], None)
-                  for t in (*STATE_TABLES, "refresh_summary")}
-        store.commit(seeded, writer="seed")
+        store.start_from({t: [sources[t]] if t in sources else []
+                          for t in (*STATE_TABLES, "refresh_summary")})
     return store
 
 

@@ -155,12 +155,14 @@ class TableStore:
         self._manifest = Manifest(version=version, paths=paths, rows=rows, batches=batches)
         return version
 
-    def seed(self, sources: dict[str, str]) -> int:
-        """Start the store from existing Parquet tables, referenced in place.
+    def start_from(self, sources: dict[str, list[str]]) -> None:
+        """Start a new store from existing Parquet tables, referenced in place.
 
         The source folders are only ever read; later versions add or swap
-        folders inside the store.
+        folders inside the store.  Nothing is written until the first commit,
+        which records these tables together with its own changes.
         """
         if self.version >= 0:
-            return self.version
-        return self.commit({t: ("replace", [p], None) for t, p in sources.items()}, writer="seed")
+            raise ValueError("the store already has versions")
+        self._manifest = Manifest(version=-1, paths={t: list(p) for t, p in sources.items()},
+                                  rows={t: None for t in sources})
