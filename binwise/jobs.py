@@ -90,6 +90,10 @@ def inventory_vs_shelf(spark, base_dir):
     return st.inventory_vs_shelf(_t(spark, base_dir, "bin_tags"))
 
 
+def put_away_bin_suggestion(spark, base_dir):
+    return st.put_away_bin_suggestion(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"))
+
+
 def approx_bin_balance_quantiles(spark, base_dir):
     return st.approx_bin_balance_quantiles(_t(spark, base_dir, "bin_tags"))
 
@@ -149,6 +153,10 @@ def sku_supply_gap(spark, base_dir):
     return al.sku_supply_gap(_demand(spark, base_dir), _t(spark, base_dir, "bin_tags"))
 
 
+def pick_load_by_aisle(spark, base_dir):
+    return al.pick_load_by_aisle(bin_allocation_by_quantity(spark, base_dir))
+
+
 def approx_top_demand_skus(spark, base_dir):
     return al.top_demand_skus(_demand(spark, base_dir), 20)
 

@@ -358,3 +358,18 @@ ORDER_PICK_LIST_SQL = """
 SELECT order_id, bin, CAST(sum(quantity) AS BIGINT) AS pieces, count(DISTINCT sku) AS skus
 FROM (""" + BIN_ALLOCATION_BY_QUANTITY_SQL + """) GROUP BY order_id, bin
 """
+
+
+def pick_load_by_aisle(by_quantity: DataFrame) -> DataFrame:
+    """Picking work per aisle (bin text before its first '-'): pieces, lines, orders."""
+    return (by_quantity.withColumn("aisle", F.substring_index("bin", "-", 1))
+            .groupBy("aisle")
+            .agg(F.sum("quantity").alias("pieces"), F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("order_id").alias("orders")))
+
+
+PICK_LOAD_BY_AISLE_SQL = """
+SELECT split_part(bin, '-', 1) AS aisle, CAST(sum(quantity) AS BIGINT) AS pieces, count(*) AS lines,
+       count(DISTINCT order_id) AS orders
+FROM (""" + BIN_ALLOCATION_BY_QUANTITY_SQL + """) GROUP BY 1
+"""

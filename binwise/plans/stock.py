@@ -216,3 +216,37 @@ def approx_bin_balance_quantiles(bin_tags: DataFrame, accuracy: int = 10000) ->
             .agg(q.alias("q"))
             .select(*[F.col("q")[i].cast("bigint").alias(n)
                       for i, n in enumerate(["q50", "q90", "q99"])]))
+
+
+def main_bins(bin_tags: DataFrame) -> DataFrame:
+    """Each SKU's fullest real bin (neither NULL nor ''), ties broken by bin text.
+
+    The window runs over distinct (bin, sku) pairs, so one SKU's partition
+    holds at most its bins.
+    """
+    real = stock_by_bin(bin_tags).where(F.col("bin").isNotNull() & (F.col("bin") != "")
+                                        & F.col("sku").isNotNull())
+    w = Window.partitionBy("sku").orderBy(F.col("balance").desc(), F.col("bin").asc())
+    return (real.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+            .select("sku", F.col("bin").alias("suggested_bin"), F.col("balance").alias("bin_balance")))
+
+
+def put_away_bin_suggestion(tag_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
+    """Where each not-yet-started queued piece should go: its SKU's fullest bin.
+
+    Shelving a piece where its SKU already has the most pieces keeps SKUs
+    together.  Pieces of SKUs with no shelf stock get NULL.
+    """
+    waiting = tag_queue.where(F.col("tag_status") == "Reposição não Iniciada").select("barcode", "sku")
+    return waiting.join(main_bins(bin_tags), "sku", "left").select(
+        "barcode", "sku", "suggested_bin", "bin_balance")
+
+
+PUT_AWAY_BIN_SUGGESTION_SQL = """
+WITH s AS (SELECT bin, sku, count(sku) AS balance FROM bin_tags
+           WHERE source = 'shelf' AND bin IS NOT NULL AND bin <> '' AND sku IS NOT NULL GROUP BY bin, sku),
+m AS (SELECT sku, bin AS suggested_bin, balance AS bin_balance FROM
+      (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY balance DESC, bin) AS rn FROM s) WHERE rn = 1)
+SELECT q.barcode, q.sku, m.suggested_bin, CAST(m.bin_balance AS BIGINT) AS bin_balance
+FROM tag_queue q LEFT JOIN m ON m.sku = q.sku WHERE q.tag_status = 'Reposição não Iniciada'
+"""

@@ -56,6 +56,8 @@ CASES = {
     "customer_open_value": (jobs.customer_open_value, orders.CUSTOMER_OPEN_VALUE_SQL),
     "rep_open_orders": (jobs.rep_open_orders, orders.REP_OPEN_ORDERS_SQL),
     "suggestion_status_counts": (jobs.suggestion_status_counts, orders.SUGGESTION_STATUS_COUNTS_SQL),
+    "put_away_bin_suggestion": (jobs.put_away_bin_suggestion, stock.PUT_AWAY_BIN_SUGGESTION_SQL),
+    "pick_load_by_aisle": (jobs.pick_load_by_aisle, allocation.PICK_LOAD_BY_AISLE_SQL),
 }
 
 
