@@ -61,15 +61,23 @@ class TableStore:
 
     # -- reading ---------------------------------------------------------
     def _load(self) -> Manifest:
+        """Read the manifest of the latest committed version.
+
+        Log files are listed through the ``binaryFile`` source with only the
+        path selected, so no file content is read; only the latest version's
+        manifest is then loaded, however many versions exist.
+        """
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log/*")
-            last = log.agg(F.max("version")).first()[0]
+            listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+                       .load(f"{self.root}/log/*").select("path"))
+            last = listing.agg(F.max(F.regexp_extract("path", r"/log/([0-9]+)/", 1).cast("long"))).first()[0]
         except AnalysisException:
             return Manifest(version=-1)
         if last is None:
             return Manifest(version=-1)
         m = Manifest(version=int(last))
-        for r in log.where(F.col("version") == last).collect():
+        rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log/{int(last):012d}").collect()
+        for r in rows:
             if r["table_name"].startswith("_batch:"):
                 m.batches[r["table_name"][len("_batch:"):]] = int(r["batch_id"])
             else:
