@@ -108,13 +108,15 @@ def largest_key(df: DataFrame, key: str) -> int:
 
 def keyed_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[str, str] | None = None,
                fills: dict[str, str] | None = None, position: str | None = None,
-               limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+               limit: int = WINDOW_KEY_LIMIT, largest: int | None = None) -> DataFrame:
     """Positions, running sums and forward fills per key, in ``order``.
 
     Uses windows when the largest key has at most ``limit`` rows, and the
-    segmented scan otherwise; both give the same result.
+    segmented scan otherwise; both give the same result.  ``largest`` is the
+    row count of the largest key when the caller already knows it (or an
+    upper bound of it).
     """
     sums, fills = sums or {}, fills or {}
-    if largest_key(df, key) <= limit:
+    if (largest if largest is not None else largest_key(df, key)) <= limit:
         return window_scan(df, key, order, sums, fills, position)
     return segmented_scan(df, key, order, sums, fills, position)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from binwise.functions.columns import BIN_TO_COMPUTE
 from binwise.operators.relational import update_by_key
-from binwise.operators.scan import WINDOW_KEY_LIMIT, keyed_scan
+from binwise.operators.scan import WINDOW_KEY_LIMIT, keyed_scan, largest_key
 from binwise.plans.stock import bins_per_sku, rank_bins, shelf_rows, stock_by_bin
 
 DEMAND_ORDER = ("created_on", "order_id", "need")
@@ -215,7 +215,12 @@ def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDO
     wb = Window.partitionBy("sku").orderBy(F.col("balance").desc(), F.col("bin").asc())
     bins = (supply.withColumn("b_end", F.sum("balance").over(_running(wb)))
             .withColumn("b_start", F.col("b_end") - F.col("balance")))
-    lines = keyed_scan(demand, "sku", _demand_order(), sums={"l_end": "need"}, position="pos", limit=limit)
+    # One size check serves both scans: a SKU has at most its lines plus its
+    # bins as events, and bins per SKU are few.
+    largest = largest_key(demand, "sku")
+    most_bins = supply.groupBy("sku").count().agg(F.max("count")).first()[0] or 0
+    lines = keyed_scan(demand, "sku", _demand_order(), sums={"l_end": "need"}, position="pos", limit=limit,
+                       largest=largest)
     line_ev = lines.select(
         "sku", (F.col("l_end") - F.col("need")).alias("point"), F.lit(0).alias("kind"),
         F.struct("pos", "order_id", "l_end").alias("line_start"),
@@ -225,7 +230,8 @@ def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDO
         F.lit(None).cast("struct<pos:int,order_id:string,l_end:bigint>").alias("line_start"),
         F.struct("bin", "b_end").alias("slot_start"))
     events = keyed_scan(line_ev.unionByName(bin_ev), "sku", [F.col("point").asc(), F.col("kind").asc()],
-                        fills={"line": "line_start", "slot": "slot_start"}, limit=limit)
+                        fills={"line": "line_start", "slot": "slot_start"}, limit=limit,
+                        largest=largest + most_bins)
     seg_end = F.least(F.col("line.l_end"), F.col("slot.b_end"))
     return (events
             .where(F.col("line").isNotNull() & F.col("slot").isNotNull())
