@@ -50,25 +50,50 @@ def jdbc_table_scan(spark: SparkSession, url: str, table: str,
     return df
 
 
-def jdbc_string_types(schema: StructType, length: int = 255) -> str:
+def jdbc_string_types(schema: StructType, length: int = 4000) -> str:
     """``createTableColumnTypes`` text declaring string columns as VARCHAR."""
     return ", ".join(f"{f.name} VARCHAR({length})" for f in schema if isinstance(f.dataType, StringType))
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append",
-               properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
+               properties: dict[str, str] | None = None, batch_size: int = 10_000,
+               string_length: int | None = 4000) -> None:
     """Append to (or overwrite) a database table, creating it when missing.
 
     Every partition writes over its own connection in batches of
-    ``batch_size`` rows.
+    ``batch_size`` rows.  String columns are created as VARCHAR of
+    ``string_length``; ``None`` leaves the database's default string type.
     """
     opts = dict(properties or {}, url=url, dbtable=table, batchsize=str(batch_size))
-    types = jdbc_string_types(df.schema)
+    types = jdbc_string_types(df.schema, string_length) if string_length else ""
     if types and "createTableColumnTypes" not in opts:
         opts["createTableColumnTypes"] = types
     df.write.format("jdbc").options(**opts).mode(mode).save()
 
 
+def read_erp_tables(spark: SparkSession, url: str, sources: dict[str, str],
+                    properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Load ERP tables over JDBC, typed with the declared schemas.
+
+    ``sources`` maps a table name of :mod:`binwise.schemas` to either a table
+    name in the database or a SELECT that returns the declared column names
+    (a query such as ``SELECT codBarrasTag AS barcode, ...`` maps a source's
+    own names).  Each column is cast to its declared type, so the jobs see
+    the same DataFrames as from Parquet.
+    """
+    from binwise.schemas import TABLES
+    out = {}
+    for name, source in sources.items():
+        if source.lstrip().lower().startswith("select"):
+            df = jdbc_query_scan(spark, url, source, properties)
+        else:
+            df = jdbc_table_scan(spark, url, source, properties=properties)
+        by_lower = {c.lower(): c for c in df.columns}
+        out[name] = df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
+                                for f in TABLES[name]])
+    return out
+
+
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
                 properties: dict[str, str] | None = None) -> tuple[int | None, int | None]:
     """Min and max of a numeric column, to size a partitioned scan."""

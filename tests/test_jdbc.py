@@ -34,3 +34,23 @@ def test_round_trip_and_partitioned_scan(spark, sf001, url):
     want = sugg.where("COMPANY = 1").count() + sugg.limit(5).where("COMPANY = 1").count()
     assert part.count() == want
     assert part.where("ORDER_ID = '%s'" % sugg.first()["ORDER_ID"]).count() >= 1
+
+
+def test_refresh_cycle_from_jdbc_equals_parquet(spark, sf0001, url, tmp_path):
+    import datetime as dt
+
+    from binwise.plans.cycle import ERP_TABLES, refresh_cycle
+    from binwise.sources.jdbc import read_erp_tables
+
+    props = {"driver": DRIVER}
+    # Derby takes NULL strings only into its default (CLOB) string columns, and
+    # cannot compare CLOBs, so filters stay in Spark for this read.
+    for name in ERP_TABLES:
+        jdbc_write(jobs._t(spark, sf0001, name), url, name.upper(), properties=props, string_length=None)
+    erp = read_erp_tables(spark, url, {n: n.upper() for n in ERP_TABLES},
+                          dict(props, pushDownPredicate="false"))
+    run = dt.datetime(2027, 1, 4, 18, 0)
+    from_db = refresh_cycle(jobs.open_store(spark, sf0001, str(tmp_path / "a")), erp, run)
+    from_files = refresh_cycle(jobs.open_store(spark, sf0001, str(tmp_path / "b")),
+                               jobs.erp_tables(spark, sf0001), run)
+    assert sorted(map(tuple, from_db.collect())) == sorted(map(tuple, from_files.collect()))
