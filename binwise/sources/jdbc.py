@@ -77,7 +77,7 @@ def read_erp_tables(spark: SparkSession, url: str, sources: dict[str, str],
 
     ``sources`` maps a table name of :mod:`binwise.schemas` to either a table
     name in the database or a SELECT that returns the declared column names
-    (a query such as ``SELECT codBarrasTag AS barcode, ...`` maps a source's
+    (a query such as ``SELECT tag_code AS barcode, ...`` maps a source's
     own names).  Each column is cast to its declared type, so the jobs see
     the same DataFrames as from Parquet.
     """
