@@ -109,3 +109,32 @@ def test_pick_queue_stream_enters_each_order_once(spark, sf001, tmp_path):
     per_order = Counter(r["order_id"] for r in store.read("pick_queue").subtract(
         read_table(spark, sf001, "pick_queue")).select("order_id", "loaded_at").distinct().collect())
     assert max(per_order.values()) == 1
+
+
+def test_order_lines_stream_keeps_lines_of_new_orders(spark, sf001, tmp_path):
+    from binwise.plans import orders as od
+    src = tmp_path / "lines"
+    _split(f"{sf001}/erp_suggestion_lines.parquet", src, 3)
+    store = jobs.open_store(spark, sf001, str(tmp_path / "store"))
+    sugg = read_table(spark, sf001, "erp_suggestions")
+    q = sj.stream_order_lines(sj.read_stream(spark, str(src), "erp_suggestion_lines", max_files=1), sugg,
+                              store, str(tmp_path / "ckpt"), stamp=lambda: RUN)
+    q.awaitTermination()
+    start = read_table(spark, sf001, "order_lines")
+    want = od.order_line_increment(od.open_line_snapshot(read_table(spark, sf001, "erp_suggestion_lines"),
+                                                         sugg, RUN), start)
+    got = Counter(tuple(r) for r in store.read("order_lines").collect())
+    assert got == Counter(tuple(r) for r in start.unionByName(want).collect())
+
+
+def test_scheduled_refresh_runs_cycles(spark, sf0001):
+    summary = sj.scheduled_refresh_job(spark, sf0001, cycles=2)
+    rows = summary.collect()
+    assert len(rows) == 8
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r)
+    # The second cycle sees the same ERP snapshot: no new orders or lines.
+    pick = sorted(by_table["pick_queue"], key=lambda r: r["rows_before"])
+    assert pick[0]["rows_added"] >= 0 and min(r["rows_added"] for r in pick) == 0
+    assert min(r["rows_added"] for r in by_table["order_lines"]) == 0
