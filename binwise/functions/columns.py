@@ -6,6 +6,8 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,10 +74,30 @@ def guarded_subtract(need: Column | str, taken: Column | str) -> Column:
     return F.when(need > 0, need - _col(taken)).otherwise(F.lit(0).cast("bigint"))
 
 
+def wall_clock(value) -> Column:
+    """A timestamp_ntz literal of a wall-clock time (datetime, date or text).
+
+    Built from text, so no session time zone shifts it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, (_dt.datetime, _dt.date)):
+        value = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def calendar_day(value) -> Column:
+    """A date literal of a day (date, datetime or text)."""
+    if isinstance(value, Column):
+        return value.cast("date")
+    if isinstance(value, _dt.datetime):
+        value = value.date()
+    return F.lit(value.isoformat() if isinstance(value, _dt.date) else str(value)).cast("date")
+
+
 def load_stamp(run_ts) -> Column:
     """The load stamp text of a run time (a datetime or a timestamp column)."""
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp_ntz")
-    return F.date_format(ts, STAMP_FORMAT)
+    return F.date_format(wall_clock(run_ts), STAMP_FORMAT)
 
 
 def parse_stamp(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwise.functions.columns import (
-    BIN_TO_COMPUTE, company_key, label_code, load_stamp, outstanding_need,
+    BIN_TO_COMPUTE, calendar_day, company_key, label_code, load_stamp, outstanding_need,
 )
 from binwise.operators.ordering import global_row_number
 from binwise.operators.relational import anti_join, keep_latest, semi_join
@@ -329,7 +329,7 @@ FROM erp_suggestions GROUP BY company, status
 
 def overdue_invoices(sugg: DataFrame, as_of) -> DataFrame:
     """Active orders whose planned invoicing date is before ``as_of``."""
-    day = F.lit(as_of).cast("date")
+    day = calendar_day(as_of)
     return (active_suggestions(sugg)
             .where(F.col("invoice_on").isNotNull() & (F.col("invoice_on") < day))
             .select("order_id", "invoice_on").distinct()

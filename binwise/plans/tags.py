@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from binwise.functions.columns import (
     extract_epc, load_stamp, parse_stamp, pieces_or_zero, queue_status,
-    starts_with_any, whole_number, STATUS_NOT_STARTED,
+    starts_with_any, wall_clock, whole_number, STATUS_NOT_STARTED,
 )
 from binwise.operators.relational import anti_join, anti_join_on_payload, keep_latest
 from binwise.plans.stock import count_rows, shelf_rows
@@ -248,8 +248,9 @@ FROM tag_queue GROUP BY barcode HAVING count(*) >= 2
 def queue_backlog_age(tag_queue: DataFrame, as_of) -> DataFrame:
     """Queue rows not started yet, bucketed by how long ago they were loaded."""
     loaded = parse_stamp("loaded_at")
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    days = (F.unix_micros(as_of_col.cast("timestamp")) - F.unix_micros(loaded.cast("timestamp"))) / 86_400e6
+    as_of_col = wall_clock(as_of)
+    # Difference of wall-clock values, independent of the session time zone.
+    days = F.timestamp_diff("MICROSECOND", loaded, as_of_col) / 86_400e6
     bucket = (F.when(loaded.isNull(), "unknown")
               .when(days < 1, "0-1d").when(days < 3, "1-3d").when(days < 7, "3-7d")
               .otherwise("7d+"))
@@ -265,8 +266,7 @@ def put_away_lead_time(tag_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
               .groupBy("barcode").agg(F.min("queued_at").alias("queued_at")))
     shelved = (shelf_rows(bin_tags).groupBy("barcode")
                .agg(F.min("scanned_at").alias("shelved_at")))
-    micros = (F.unix_micros(F.col("shelved_at").cast("timestamp"))
-              - F.unix_micros(F.col("queued_at").cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", F.col("queued_at"), F.col("shelved_at"))
     return (queued.join(shelved, "barcode", "inner")
             .withColumn("lead_hours", micros / 3_600e6))
 

@@ -157,3 +157,19 @@ def test_nth_largest_by_ranges_matches_top_n(spark, sf001):
     tied = spark.createDataFrame([("b",)] * 50 + [("a",)] * 3 + [("c",)] * 2, "v string")
     assert [nth_largest_by_ranges(tied, "v", n, partitions=3) for n in (1, 2, 3, 52, 53, 60)] == \
         ["c", "c", "b", "b", "a", "a"]
+
+
+def test_stamps_and_ages_ignore_the_session_time_zone(spark, sf001):
+    from binwise import jobs
+    as_of = dt.datetime(2026, 11, 2, 12, 0)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = set()
+    try:
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.add((spark.range(1).select(C.load_stamp(RUN)).first()[0],
+                      tuple(sorted(map(tuple, jobs.queue_backlog_age(spark, sf001, as_of=as_of).collect()))),
+                      tuple(sorted(map(tuple, jobs.put_away_lead_time(spark, sf001).collect())))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(seen) == 1
