@@ -56,12 +56,12 @@ def test_hand_traced_example_by_quantity(spark):
     ])
 
 
-def brute_force(base: str):
-    """The rule applied line by line and round by round in plain Python."""
-    con = duck(base)
-    demand = con.sql("SELECT l.order_id, l.sku, q.created_on, l.need FROM order_lines l "
-                     "JOIN pick_queue q USING (order_id) WHERE l.need > 0").fetchall()
-    stock = con.sql("SELECT bin, sku, count(sku) FROM bin_tags WHERE source = 'shelf' GROUP BY ALL").fetchall()
+def rule_in_python(demand, stock):
+    """The rule applied line by line and round by round in plain Python.
+
+    ``demand``: (order_id, sku, created_on, need) with need > 0;
+    ``stock``: (bin, sku, balance) per shelf group.
+    """
     bins = collections.defaultdict(list)
     for b, s, k in stock:
         bins[s].append((b, k))
@@ -93,6 +93,14 @@ def brute_force(base: str):
     return out
 
 
+def brute_force(base: str):
+    con = duck(base)
+    demand = con.sql("SELECT l.order_id, l.sku, q.created_on, l.need FROM order_lines l "
+                     "JOIN pick_queue q USING (order_id) WHERE l.need > 0").fetchall()
+    stock = con.sql("SELECT bin, sku, count(sku) FROM bin_tags WHERE source = 'shelf' GROUP BY ALL").fetchall()
+    return rule_in_python(demand, stock)
+
+
 @pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
 def test_matches_brute_force(spark, request, which):
     base = request.getfixturevalue(which)
