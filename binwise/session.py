@@ -73,3 +73,24 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                 file_split_bytes: int = 512 << 20) -> dict[str, str]:
+    """Settings sized for a run that reads ``input_bytes`` of Parquet.
+
+    The initial shuffle partition count gives each partition about
+    ``partition_bytes`` of input, so no task has to hold much more than that
+    in memory before spilling; AQE then coalesces small partitions to the
+    same advisory size and splits skewed ones.  Scans read files in splits of
+    ``file_split_bytes``.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(file_split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
