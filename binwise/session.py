@@ -75,17 +75,19 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def cluster_conf(input_bytes: int, partition_bytes: int = 256 << 20,
-                 file_split_bytes: int = 512 << 20) -> dict[str, str]:
+def cluster_conf(input_bytes: int, input_per_partition: int = 2 << 30,
+                 partition_bytes: int = 256 << 20, file_split_bytes: int = 512 << 20,
+                 max_partitions: int = 50_000) -> dict[str, str]:
     """Settings sized for a run that reads ``input_bytes`` of Parquet.
 
-    The initial shuffle partition count gives each partition about
-    ``partition_bytes`` of input, so no task has to hold much more than that
-    in memory before spilling; AQE then coalesces small partitions to the
-    same advisory size and splits skewed ones.  Scans read files in splits of
+    Jobs prune columns and filter before they shuffle, so the shuffle is
+    sized at one partition per ``input_per_partition`` of input (between 200
+    and ``max_partitions``); AQE then coalesces partitions to about
+    ``partition_bytes`` and splits skewed ones, so a task holds little more
+    than that before spilling.  Scans read files in splits of
     ``file_split_bytes``.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = min(max_partitions, max(200, -(-input_bytes // input_per_partition)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
