@@ -35,6 +35,7 @@ def _job_table() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result."""
     table = _job_table()
     parser = argparse.ArgumentParser(prog="binwise", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

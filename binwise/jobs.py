@@ -34,6 +34,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def erp_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Every ERP table and the shelf scans, read from the folder."""
     return {name: _t(spark, base_dir, name) for name in cy.ERP_TABLES}
 
 
@@ -51,50 +52,62 @@ def _now() -> _dt.datetime:
 # -- stock -----------------------------------------------------------------
 
 def stock_by_bin(spark, base_dir):
+    """Shelf pieces per (bin, sku)."""
     return st.stock_by_bin(_t(spark, base_dir, "bin_tags"))
 
 
 def ranked_bins(spark, base_dir):
+    """Each SKU's bins ranked fullest first."""
     return st.ranked_bins(_t(spark, base_dir, "bin_tags"))
 
 
 def max_bin_depth(spark, base_dir):
+    """The most bins any single SKU occupies."""
     return st.max_bin_depth(_t(spark, base_dir, "bin_tags"))
 
 
 def sku_bin_map(spark, base_dir):
+    """One row per SKU with its ranked bins and balances."""
     return st.sku_bin_map(_t(spark, base_dir, "bin_tags"))
 
 
 def stock_by_sku(spark, base_dir):
+    """Shelf pieces and real bins per SKU."""
     return st.stock_by_sku(_t(spark, base_dir, "bin_tags"))
 
 
 def bin_occupancy_by_aisle(spark, base_dir):
+    """Bins, pieces and SKUs per aisle."""
     return st.bin_occupancy_by_aisle(_t(spark, base_dir, "bin_tags"))
 
 
 def shelved_without_user(spark, base_dir):
+    """Shelf scans with no user."""
     return st.shelved_without_user(_t(spark, base_dir, "bin_tags"))
 
 
 def shelving_by_user_daily(spark, base_dir):
+    """Put-away work per user and day."""
     return st.shelving_by_user_daily(_t(spark, base_dir, "bin_tags"))
 
 
 def tags_in_two_bins(spark, base_dir):
+    """Pieces recorded on the shelf in two or more bins."""
     return st.tags_in_two_bins(_t(spark, base_dir, "bin_tags"))
 
 
 def inventory_vs_shelf(spark, base_dir):
+    """Per counted bin: pieces on record, counted, missing and extra."""
     return st.inventory_vs_shelf(_t(spark, base_dir, "bin_tags"))
 
 
 def put_away_bin_suggestion(spark, base_dir):
+    """The bin each waiting piece should be shelved in."""
     return st.put_away_bin_suggestion(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"))
 
 
 def approx_bin_balance_quantiles(spark, base_dir):
+    """Median, 90th and 99th percentile of per-bin balances."""
     return st.approx_bin_balance_quantiles(_t(spark, base_dir, "bin_tags"))
 
 
@@ -105,17 +118,20 @@ def _demand(spark, base_dir):
 
 
 def bin_allocation(spark, base_dir):
+    """One bin per open line of a queued order, by the historical rule."""
     return al.bin_allocation(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "pick_queue"),
                              _t(spark, base_dir, "bin_tags"))
 
 
 def bin_allocation_by_quantity(spark, base_dir):
+    """Open lines split over bins by quantity, never overdrawing."""
     return al.bin_allocation_by_quantity(_t(spark, base_dir, "order_lines"),
                                          _t(spark, base_dir, "pick_queue"),
                                          _t(spark, base_dir, "bin_tags"))
 
 
 def demand_positions(spark, base_dir):
+    """Open demand numbered per SKU in picking order, with running need."""
     return al.demand_positions(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "pick_queue"))
 
 
@@ -130,60 +146,73 @@ def apply_bin_assignments(spark, base_dir, store_root: str | None = None):
 
 
 def bin_overdraw(spark, base_dir):
+    """Bins the historical rule assigns more pieces than they hold."""
     bins = _t(spark, base_dir, "bin_tags")
     alloc = al.allocate_bins(_demand(spark, base_dir), st.stock_by_bin(bins))
     return al.bin_overdraw(alloc, st.stock_by_bin(bins))
 
 
 def order_fill_rate(spark, base_dir):
+    """Share of each queued order's open need that shelf stock covers."""
     demand = _demand(spark, base_dir)
     byq = al.allocate_by_quantity(demand, st.stock_by_bin(_t(spark, base_dir, "bin_tags")))
     return al.order_fill_rate(demand, byq)
 
 
 def order_pick_list(spark, base_dir):
+    """Per queued order and bin: pieces to take and SKUs."""
     return al.order_pick_list(bin_allocation_by_quantity(spark, base_dir))
 
 
 def unstocked_demand(spark, base_dir):
+    """Open demand for SKUs with no piece on any shelf."""
     return al.unstocked_demand(_demand(spark, base_dir), _t(spark, base_dir, "bin_tags"))
 
 
 def sku_supply_gap(spark, base_dir):
+    """Open need against shelf pieces per SKU."""
     return al.sku_supply_gap(_demand(spark, base_dir), _t(spark, base_dir, "bin_tags"))
 
 
 def pick_load_by_aisle(spark, base_dir):
+    """Picking work per aisle from the quantity allocation."""
     return al.pick_load_by_aisle(bin_allocation_by_quantity(spark, base_dir))
 
 
 def approx_top_demand_skus(spark, base_dir):
+    """The twenty SKUs with the most open need."""
     return al.top_demand_skus(_demand(spark, base_dir), 20)
 
 
 # -- tags ------------------------------------------------------------------
 
 def eligible_tags(spark, base_dir):
+    """Tags of finished, active pieces of the warehouse's company."""
     return tg.eligible_tags(_t(spark, base_dir, "erp_tags"))
 
 
 def put_away_reads(spark, base_dir):
+    """Reads at the finishing transactions for the covered seasons' lots."""
     return tg.put_away_reads(_t(spark, base_dir, "erp_tag_reads"))
 
 
 def tag_epc_extract(spark, base_dir):
+    """RFID codes of the qualifying reads."""
     return tg.tag_epc_extract(_t(spark, base_dir, "erp_tag_reads"), _t(spark, base_dir, "erp_epc"))
 
 
 def epc_suffix(spark, base_dir):
+    """Every RFID code without its company prefix."""
     return tg.epc_suffix(_t(spark, base_dir, "erp_epc"))
 
 
 def tag_enrichment(spark, base_dir):
+    """Every company tag with item name, colour and size."""
     return tg.tag_enrichment(_t(spark, base_dir, "erp_tags"), _t(spark, base_dir, "erp_skus"))
 
 
 def latest_phase_totals(spark, base_dir, n: int | None = tg.PHASE_ROW_CAP):
+    """Pieces posted at the put-away phase for the latest production orders."""
     return tg.latest_phase_totals(_t(spark, base_dir, "erp_phase_moves"), n)
 
 
@@ -199,6 +228,7 @@ def tag_queue_refresh(spark, base_dir, run_ts=None, store_root: str | None = Non
 
 
 def tag_queue_request(spark, base_dir, run_ts=None, store_root: str | None = None):
+    """Refresh the put-away queue once; answer with the count and the stamp."""
     store = open_store(spark, base_dir, store_root)
     export = f"{store.root}/exports/tag_queue-v{store.version + 1}"
     return cy.tag_queue_request(store, erp_tables(spark, base_dir), run_ts or _now(), export)
@@ -215,73 +245,90 @@ def inventory_purge(spark, base_dir, store_root: str | None = None):
 
 
 def tags_without_epc(spark, base_dir):
+    """Company tags that carry no RFID code."""
     return tg.tags_without_epc(_t(spark, base_dir, "erp_tags"), _t(spark, base_dir, "erp_epc"))
 
 
 def multi_epc_tags(spark, base_dir):
+    """Tags linked to two or more RFID codes."""
     return tg.multi_epc_tags(_t(spark, base_dir, "erp_epc"))
 
 
 def orphan_epcs(spark, base_dir):
+    """RFID codes linked to no known tag."""
     return tg.orphan_epcs(_t(spark, base_dir, "erp_epc"), _t(spark, base_dir, "erp_tags"))
 
 
 def duplicate_queue_tags(spark, base_dir):
+    """Tags stored more than once in the put-away queue."""
     return tg.duplicate_queue_tags(_t(spark, base_dir, "tag_queue"))
 
 
 def queue_backlog_age(spark, base_dir, as_of=None):
+    """Queue rows not started yet, by age bucket at ``as_of`` (default now)."""
     return tg.queue_backlog_age(_t(spark, base_dir, "tag_queue"), as_of or _dt.datetime.now())
 
 
 def put_away_lead_time(spark, base_dir):
+    """Hours from a tag's first queue stamp to its first shelf scan."""
     return tg.put_away_lead_time(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"))
 
 
 def reads_per_lot_daily(spark, base_dir):
+    """Reads and distinct tags per lot and day."""
     return tg.reads_per_lot_daily(_t(spark, base_dir, "erp_tag_reads"))
 
 
 def last_read_per_tag(spark, base_dir):
+    """Each tag's latest read and read count."""
     return tg.last_read_per_tag(_t(spark, base_dir, "erp_tag_reads"))
 
 
 def read_not_shelved(spark, base_dir):
+    """Pieces read at finishing that no shelf scan has seen."""
     return tg.read_not_shelved(_t(spark, base_dir, "erp_tag_reads"), _t(spark, base_dir, "bin_tags"))
 
 
 def op_put_away_progress(spark, base_dir):
+    """Per production order: tags, shelved tags and pieces posted."""
     return tg.op_put_away_progress(_t(spark, base_dir, "erp_tags"), _t(spark, base_dir, "bin_tags"),
                                    _t(spark, base_dir, "erp_phase_moves"))
 
 
 def bin_sku_mismatch(spark, base_dir):
+    """Shelf scans whose SKU differs from the ERP tag's."""
     return tg.bin_sku_mismatch(_t(spark, base_dir, "bin_tags"), _t(spark, base_dir, "erp_tags"))
 
 
 def approx_distinct_tags_per_lot(spark, base_dir):
+    """Estimated distinct tags read per lot."""
     return tg.approx_distinct_tags_per_lot(_t(spark, base_dir, "erp_tag_reads"))
 
 
 # -- orders ----------------------------------------------------------------
 
 def active_suggestions(spark, base_dir):
+    """Suggestions of the company that are open or being picked."""
     return od.active_suggestions(_t(spark, base_dir, "erp_suggestions"))
 
 
 def lines_with_need(spark, base_dir):
+    """Stored order lines that still need pieces."""
     return od.lines_with_need(_t(spark, base_dir, "order_lines"))
 
 
 def addressed_lines(spark, base_dir):
+    """Stored order lines that already hold a bin code."""
     return od.addressed_lines(_t(spark, base_dir, "order_lines"))
 
 
 def distinct_order_labels(spark, base_dir):
+    """Invoice-type and payment-terms labels with their codes and join keys."""
     return od.label_table(_t(spark, base_dir, "erp_orders"))
 
 
 def latest_order_headers(spark, base_dir, n: int | None = od.HEADER_CAP):
+    """The latest company order headers with their customer."""
     return od.latest_order_headers(_t(spark, base_dir, "erp_orders"), n).select(
         "order_id", "customer_id", "customer_name", "rep_id")
 
@@ -307,6 +354,7 @@ def order_line_increment(spark, base_dir, run_ts=None, store_root: str | None =
 
 
 def unqueued_active_orders(spark, base_dir):
+    """Active company orders that are not in the picking queue."""
     return od.unqueued_active_orders(_t(spark, base_dir, "erp_suggestions"), _t(spark, base_dir, "pick_queue"))
 
 
@@ -334,47 +382,58 @@ def pick_queue_refresh(spark, base_dir, run_ts=None, header_cap: int | None = od
 
 
 def customer_order_counts(spark, base_dir):
+    """Queued rows and order ids per customer."""
     return od.customer_order_counts(_t(spark, base_dir, "pick_queue"))
 
 
 def customer_pick_waves(spark, base_dir):
+    """One picking wave per customer with its open pieces."""
     return od.customer_pick_waves(_t(spark, base_dir, "pick_queue"), _t(spark, base_dir, "order_lines"))
 
 
 def open_order_priority_rank(spark, base_dir):
+    """Open orders ranked for picking: prioritised first, then oldest."""
     return od.open_order_priority_rank(_t(spark, base_dir, "erp_suggestions"))
 
 
 def lines_by_age(spark, base_dir):
+    """Open suggestion lines with the dense age rank of their order."""
     return od.lines_by_age(_t(spark, base_dir, "erp_suggestion_lines"), _t(spark, base_dir, "erp_suggestions"))
 
 
 def stale_line_quantities(spark, base_dir):
+    """Stored lines whose quantities no longer match the ERP."""
     return od.stale_line_quantities(_t(spark, base_dir, "order_lines"),
                                     _t(spark, base_dir, "erp_suggestion_lines"))
 
 
 def orphan_order_lines(spark, base_dir):
+    """Stored lines whose order left the picking queue."""
     return od.orphan_order_lines(_t(spark, base_dir, "order_lines"), _t(spark, base_dir, "pick_queue"))
 
 
 def queued_orders_without_lines(spark, base_dir):
+    """Queued orders with no stored line."""
     return od.queued_orders_without_lines(_t(spark, base_dir, "pick_queue"), _t(spark, base_dir, "order_lines"))
 
 
 def customer_open_value(spark, base_dir):
+    """Value and count of open orders per customer."""
     return od.customer_open_value(_t(spark, base_dir, "erp_suggestions"), _t(spark, base_dir, "erp_orders"))
 
 
 def rep_open_orders(spark, base_dir):
+    """Value and count of open orders per sales representative."""
     return od.rep_open_orders(_t(spark, base_dir, "erp_suggestions"), _t(spark, base_dir, "erp_orders"))
 
 
 def suggestion_status_counts(spark, base_dir):
+    """Suggestions per company and status."""
     return od.suggestion_status_counts(_t(spark, base_dir, "erp_suggestions"))
 
 
 def overdue_invoices(spark, base_dir, as_of=None):
+    """Active orders whose planned invoicing date is before ``as_of`` (default today)."""
     return od.overdue_invoices(_t(spark, base_dir, "erp_suggestions"), as_of or _dt.date.today())
 
 

@@ -28,6 +28,7 @@ def filter_equals(df: DataFrame, **values) -> DataFrame:
 
 
 def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
+    """Rows whose column value is one of ``values``."""
     return df.where(F.col(col).isin(list(values)))
 
 

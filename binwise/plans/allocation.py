@@ -56,6 +56,7 @@ def with_positions(demand: DataFrame, limit: int = WINDOW_KEY_LIMIT) -> DataFram
 
 def demand_positions(order_lines: DataFrame, pick_queue: DataFrame,
                      limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+    """Open demand with its position and running need per SKU."""
     return with_positions(demand_lines(order_lines, pick_queue), limit).select(
         "order_id", "sku", "created_on", "need", "line_position", "running_need")
 
@@ -188,6 +189,7 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
 
 
 def bin_allocation(order_lines: DataFrame, pick_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
+    """The historical rule over stored lines, queue and shelf scans."""
     alloc = allocate_bins(demand_lines(order_lines, pick_queue), stock_by_bin(bin_tags))
     return alloc.drop("pos")
 
@@ -244,6 +246,7 @@ def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDO
 
 def bin_allocation_by_quantity(order_lines: DataFrame, pick_queue: DataFrame,
                                bin_tags: DataFrame) -> DataFrame:
+    """The quantity rule over stored lines, queue and shelf scans."""
     alloc = allocate_by_quantity(demand_lines(order_lines, pick_queue), stock_by_bin(bin_tags))
     return alloc.drop("pos")
 

@@ -46,6 +46,7 @@ def current_run_ts() -> _dt.datetime:
 
 
 def stamp_text(spark: SparkSession, run_ts) -> str:
+    """The load stamp text of ``run_ts``, as the jobs write it."""
     return spark.range(1).select(load_stamp(run_ts)).first()[0]
 
 

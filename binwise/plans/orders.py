@@ -32,10 +32,12 @@ ORDER_LINE_COLUMNS = ["order_id", "sku", "qty_suggested", "qty_checked", "need",
 
 
 def own(df: DataFrame, company: int = OWN_COMPANY) -> DataFrame:
+    """Rows of the warehouse's company."""
     return df.where(F.col("company") == company)
 
 
 def open_suggestions(sugg: DataFrame) -> DataFrame:
+    """Company suggestions that are open (status 2)."""
     return own(sugg).where(F.col("status") == OPEN)
 
 
@@ -50,6 +52,7 @@ SELECT * FROM erp_suggestions WHERE company = 1 AND status IN (2, 3, 5)
 
 
 def lines_with_need(order_lines: DataFrame) -> DataFrame:
+    """Stored lines with need > 0 (NULL need excluded)."""
     return order_lines.where(F.col("need") > 0)
 
 
@@ -111,6 +114,7 @@ def order_line_increment(snapshot: DataFrame, order_lines: DataFrame) -> DataFra
 
 
 def unqueued_active_orders(sugg: DataFrame, pick_queue: DataFrame) -> DataFrame:
+    """Order ids of active company suggestions not in the picking queue."""
     return anti_join(active_suggestions(sugg), pick_queue, "order_id").select("order_id")
 
 
@@ -181,6 +185,7 @@ def pick_queue_refresh(sugg: DataFrame, orders: DataFrame, pick_queue: DataFrame
 
 
 def customer_order_counts(pick_queue: DataFrame) -> DataFrame:
+    """Queued rows and '/'-joined order ids per non-null customer."""
     return customer_groups(pick_queue).withColumnRenamed("order_count", "order_rows")
 
 
@@ -266,6 +271,7 @@ WHERE o.qty_suggested IS DISTINCT FROM e.qty_suggested OR o.qty_checked IS DISTI
 
 
 def orphan_order_lines(order_lines: DataFrame, pick_queue: DataFrame) -> DataFrame:
+    """Stored lines whose order_id is in no picking queue row."""
     return anti_join(order_lines, pick_queue, "order_id").select("order_id", "sku", "need", "bin")
 
 
@@ -276,6 +282,7 @@ WHERE NOT EXISTS (SELECT 1 FROM pick_queue q WHERE q.order_id = l.order_id)
 
 
 def queued_orders_without_lines(pick_queue: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Distinct queued orders whose order_id has no stored line."""
     return (anti_join(pick_queue, order_lines, "order_id")
             .select("order_id", "created_on", "customer_id").distinct())
 
@@ -296,10 +303,12 @@ def _open_value_by(sugg: DataFrame, orders: DataFrame, key: str) -> DataFrame:
 
 
 def customer_open_value(sugg: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct open orders and their value per customer."""
     return _open_value_by(sugg, orders, "customer_id")
 
 
 def rep_open_orders(sugg: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct open orders and their value per sales representative."""
     return _open_value_by(sugg, orders, "rep_id")
 
 
@@ -317,6 +326,7 @@ REP_OPEN_ORDERS_SQL = _open_value_sql("rep_id")
 
 
 def suggestion_status_counts(sugg: DataFrame) -> DataFrame:
+    """Distinct orders and rows per (company, status)."""
     return sugg.groupBy("company", "status").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("row_count"))
 

@@ -18,10 +18,12 @@ COUNT = "count"
 
 
 def shelf_rows(bin_tags: DataFrame) -> DataFrame:
+    """Scans of put-away stock (source 'shelf')."""
     return bin_tags.where(F.col("source") == SHELF)
 
 
 def count_rows(bin_tags: DataFrame) -> DataFrame:
+    """Scans of stock counts (source 'count')."""
     return bin_tags.where(F.col("source") == COUNT)
 
 
@@ -55,6 +57,7 @@ def rank_bins(stock: DataFrame) -> DataFrame:
 
 
 def ranked_bins(bin_tags: DataFrame) -> DataFrame:
+    """Shelf stock per (bin, sku) with each SKU's bin ranks."""
     return rank_bins(stock_by_bin(bin_tags))
 
 
@@ -91,6 +94,7 @@ def bin_lists(ranked: DataFrame) -> DataFrame:
 
 
 def sku_bin_map(bin_tags: DataFrame) -> DataFrame:
+    """Ranked bins of every SKU as one list per SKU."""
     return bin_lists(ranked_bins(bin_tags))
 
 

@@ -113,6 +113,7 @@ FROM erp_tags t LEFT JOIN erp_skus s ON s.sku = t.sku WHERE t.company = 1
 
 def put_away_phase_rows(moves: DataFrame, company: int = OWN_COMPANY,
                         phase: int = PUT_AWAY_PHASE) -> DataFrame:
+    """Phase postings of the company at the put-away phase."""
     return moves.where((F.col("company") == company) & (F.col("phase") == phase))
 
 
@@ -196,6 +197,7 @@ WHERE NOT EXISTS (SELECT 1 FROM bin_tags b WHERE b.source = 'count' AND b.barcod
 
 
 def tags_without_epc(erp_tags: DataFrame, epc: DataFrame, company: int = OWN_COMPANY) -> DataFrame:
+    """Company tags whose barcode has no RFID code."""
     tags = erp_tags.where(F.col("company") == company).select("barcode", "sku", "prod_order")
     return anti_join(tags, epc.where(F.col("barcode").isNotNull()), "barcode")
 
@@ -233,6 +235,7 @@ WHERE barcode IS NULL OR NOT EXISTS (SELECT 1 FROM erp_tags t WHERE t.barcode =
 
 
 def duplicate_queue_tags(tag_queue: DataFrame) -> DataFrame:
+    """Barcodes queued two or more times, with the copies lacking a status."""
     return (tag_queue.groupBy("barcode")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_if(F.col("tag_status").isNull()).alias("null_status_copies"))
@@ -272,6 +275,7 @@ def put_away_lead_time(tag_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
 
 
 def reads_per_lot_daily(reads: DataFrame, company: int = OWN_COMPANY) -> DataFrame:
+    """Company reads and distinct tags per (lot, calendar day)."""
     return (reads.where(F.col("company") == company)
             .groupBy("lot", F.to_date("read_at").alias("read_day"))
             .agg(F.count(F.lit(1)).alias("reads"), F.count_distinct("barcode").alias("tags")))

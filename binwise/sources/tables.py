@@ -8,6 +8,7 @@ from binwise.schemas import TABLES
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table in a folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -21,8 +22,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables of a folder, by name."""
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An empty DataFrame with a table's declared schema."""
     return spark.createDataFrame([], TABLES[name])

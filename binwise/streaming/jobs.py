@@ -238,6 +238,7 @@ def stream_epc_reads_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_inventory_purge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the scans through the inventory purge; return the final queue."""
     store = _store(spark, base_dir)
     q = stream_inventory_purge(read_stream(spark, table_path(base_dir, "bin_tags"), "bin_tags"), store,
                                new_run_folder(spark, "ckpt-stream-inventory-purge"))
