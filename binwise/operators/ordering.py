@@ -26,9 +26,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
+    # Without an explicit count AQE may coalesce neighbouring ranges, which
+    # keeps every partition a contiguous range in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    numbered = (ranged.sortWithinPartitions(*order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id()))
     # Materialise once so the numbering is computed a single time and both

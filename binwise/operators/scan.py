@@ -61,9 +61,11 @@ def segmented_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n, F.col(key), *order)
-                .sortWithinPartitions(F.col(key), *order)
+    # Without an explicit count AQE may coalesce neighbouring ranges, which
+    # keeps every partition a contiguous range in order.
+    ranged = (df.repartitionByRange(partitions, F.col(key), *order) if partitions
+              else df.repartitionByRange(F.col(key), *order))
+    numbered = (ranged.sortWithinPartitions(F.col(key), *order)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())
                 .checkpoint(eager=True))

@@ -166,7 +166,6 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
     ``mapInPandas`` pass applies all rounds.  Only the scalar M reaches the
     driver; the plan has one shuffle and one sort whatever M is.
     """
-    spark = demand.sparkSession
     ranked = rank_bins(stock)
     max_rank = bins_per_sku(stock).agg(F.max("bin_count")).first()[0] or 0
     heads = (ranked.where(F.col("sku").isNotNull())
@@ -181,10 +180,10 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
                           F.col("need").cast("bigint"),
                           F.lit(None).cast("array<string>").alias("bin_names"),
                           F.lit(None).cast("array<bigint>").alias("balances"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (heads.unionByName(lines)
-            .repartition(n, "sku")
-            .sortWithinPartitions("sku", "kind", *DEMAND_ORDER))
+    # Without an explicit count, AQE may coalesce the shuffle's small partitions.
+    both = heads.unionByName(lines)
+    both = both.repartition(partitions, "sku") if partitions else both.repartition("sku")
+    rows = both.sortWithinPartitions("sku", "kind", *DEMAND_ORDER)
     return rows.mapInPandas(_allocation_scan(int(max_rank)), ALLOCATION_SCHEMA)
 
 
