@@ -25,6 +25,7 @@ from binwise.functions.columns import BIN_TO_COMPUTE
 from binwise.operators.relational import update_by_key
 from binwise.operators.scan import WINDOW_KEY_LIMIT, keyed_scan, largest_key
 from binwise.plans.stock import bins_per_sku, rank_bins, shelf_rows, stock_by_bin
+from binwise.session import checkpoint_root
 
 DEMAND_ORDER = ("created_on", "order_id", "need")
 
@@ -76,11 +77,31 @@ FROM d WINDOW w AS (PARTITION BY sku ORDER BY created_on, order_id, need)
 # ---------------------------------------------------------------------------
 
 ALLOCATION_SCHEMA = "order_id string, sku string, bin string, bin_need bigint, pos int"
+# The scan's output: allocations (settled NULL) and, in prefix mode, one
+# status row per SKU cut at the prefix (order_id NULL, settled set).
+_SCAN_SCHEMA = ALLOCATION_SCHEMA + ", settled boolean"
 # Stock bin codes that do not name a place an allocated line can be picked from.
 _NOT_A_BIN = (None, "", BIN_TO_COMPUTE)
 
 
-def _allocation_scan(max_rank: int):
+def _settled(bal, carry, lines: int) -> bool:
+    """Whether every later line of the SKU (need >= 1) stays unassigned.
+
+    A new line is compared in round 1 with its position (``lines + 1``) and
+    in round i > 1 with the running sum of round i-1 plus its own need.  When
+    ``lines >= k_1`` and every running sum ``carry[i-1] >= k_i``, each
+    comparison fails, the line keeps a = 0 and adds its need (>= 1) to every
+    running sum, so the condition holds again for the line after it.
+    """
+    m = len(bal)
+    if m == 0:
+        return True
+    if lines < bal[0]:
+        return False
+    return all(carry[i - 1] >= bal[i] for i in range(1, m))
+
+
+def _allocation_scan(max_rank: int, prefix: int | None = None):
     """Per-partition scan of the historical rule over rows sorted by (sku, kind, demand order).
 
     Each SKU arrives as one header row (kind 0: its ranked bin codes and
@@ -90,10 +111,18 @@ def _allocation_scan(max_rank: int):
     state per SKU is O(bins), and a SKU spread over many Arrow batches is
     never held in memory at once.  Within a batch the rounds are vectorised
     over the SKU's lines.
+
+    With ``prefix`` the rows are the first ``prefix`` lines of each SKU; a
+    SKU that fills its prefix also gets a status row saying whether its
+    state is settled (see :func:`_settled`), i.e. whether its later lines
+    can be allocated without the scan.
     """
     import numpy as np
     import pandas as pd
 
+    def status(sku, bal, carry, lines):
+        return {"sku": sku, "settled": _settled(bal, carry, lines), "pos": lines}
+
     def scan(batches):
         cur, names, bal, carry, pos_carry = None, [], np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         for pdf in batches:
@@ -105,10 +134,12 @@ def _allocation_scan(max_rank: int):
             orders = pdf["order_id"].to_numpy(dtype=object)
             heads_names, heads_bal = pdf["bin_names"].to_numpy(), pdf["balances"].to_numpy()
             starts = np.concatenate(([0], np.flatnonzero(skus[1:] != skus[:-1]) + 1, [len(pdf)]))
-            out_o, out_s, out_b, out_a, out_p = [], [], [], [], []
+            out_o, out_s, out_b, out_a, out_p, done = [], [], [], [], [], []
             for lo, hi in zip(starts[:-1], starts[1:]):
                 sku = skus[lo]
                 if sku != cur:
+                    if prefix and pos_carry == prefix:
+                        done.append(status(cur, bal, carry, pos_carry))
                     cur, names, bal, pos_carry = sku, [], np.zeros(0, np.int64), 0
                     carry = np.zeros(0, np.int64)
                 if kinds[lo] == 0:
@@ -142,11 +173,58 @@ def _allocation_scan(max_rank: int):
             if out_o:
                 yield pd.DataFrame({"order_id": np.concatenate(out_o), "sku": np.concatenate(out_s),
                                     "bin": np.concatenate(out_b), "bin_need": np.concatenate(out_a),
-                                    "pos": np.concatenate(out_p).astype(np.int32)})
+                                    "pos": np.concatenate(out_p).astype(np.int32),
+                                    "settled": pd.array([None] * sum(map(len, out_o)), dtype="boolean")})
+            if done:
+                yield _status_frame(done)
+        if prefix and pos_carry == prefix:
+            yield _status_frame([status(cur, bal, carry, pos_carry)])
+
+    def _status_frame(rows):
+        k = len(rows)
+        return pd.DataFrame({"order_id": np.full(k, None, dtype=object),
+                             "sku": np.array([r["sku"] for r in rows], dtype=object),
+                             "bin": np.full(k, None, dtype=object),
+                             "bin_need": pd.array([None] * k, dtype="Int64"),
+                             "pos": np.array([r["pos"] for r in rows], dtype=np.int32),
+                             "settled": pd.array([r["settled"] for r in rows], dtype="boolean")})
     return scan
 
 
-def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None = None) -> DataFrame:
+def _bin_heads(ranked: DataFrame) -> DataFrame:
+    """One kind-0 row per SKU with its bin codes and balances in rank order."""
+    return (ranked.where(F.col("sku").isNotNull())
+            .groupBy("sku")
+            .agg(F.array_sort(F.collect_list(F.struct("bin_rank", "bin", "balance"))).alias("e"))
+            .select("sku", F.lit(0).alias("kind"),
+                    F.lit(None).cast("date").alias("created_on"),
+                    F.lit(None).cast("string").alias("order_id"),
+                    F.lit(None).cast("bigint").alias("need"),
+                    F.col("e.bin").alias("bin_names"), F.col("e.balance").alias("balances")))
+
+
+def _run_scan(heads: DataFrame, demand: DataFrame, max_rank: int, partitions: int | None,
+              prefix: int | None = None) -> DataFrame:
+    """Bin lists and demand lines partitioned by SKU, sorted, and scanned once."""
+    lines = demand.select("sku", F.lit(1).alias("kind"), "created_on", "order_id",
+                          F.col("need").cast("bigint"),
+                          F.lit(None).cast("array<string>").alias("bin_names"),
+                          F.lit(None).cast("array<bigint>").alias("balances"))
+    # The shuffle key is a hash of the SKU rather than the SKU itself: when
+    # both inputs already arrive partitioned by SKU, their union may report
+    # that partitioning and a repartition by the bare column would then be
+    # planned away, leaving a SKU's bin list and lines in different
+    # partitions.  Without an explicit count, AQE may coalesce the shuffle's
+    # small partitions.
+    route = F.xxhash64("sku")
+    both = heads.unionByName(lines)
+    both = both.repartition(partitions, route) if partitions else both.repartition(route)
+    rows = both.sortWithinPartitions("sku", "kind", *DEMAND_ORDER)
+    return rows.mapInPandas(_allocation_scan(max_rank, prefix), _SCAN_SCHEMA)
+
+
+def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None = None,
+                  limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
     """The historical allocation rule (see the module docstring).
 
     ``demand`` has order_id, sku, created_on, need; ``stock`` has bin, sku,
@@ -165,26 +243,66 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
     lines, hash-partitioned by SKU and sorted within partitions, then one
     ``mapInPandas`` pass applies all rounds.  Only the scalar M reaches the
     driver; the plan has one shuffle and one sort whatever M is.
+
+    A SKU with more than ``limit`` lines is not scanned whole by one task:
+    see :func:`_allocate_hot_skus`.
     """
     ranked = rank_bins(stock)
-    max_rank = bins_per_sku(stock).agg(F.max("bin_count")).first()[0] or 0
-    heads = (ranked.where(F.col("sku").isNotNull())
-             .groupBy("sku")
-             .agg(F.array_sort(F.collect_list(F.struct("bin_rank", "bin", "balance"))).alias("e"))
-             .select("sku", F.lit(0).alias("kind"),
-                     F.lit(None).cast("date").alias("created_on"),
-                     F.lit(None).cast("string").alias("order_id"),
-                     F.lit(None).cast("bigint").alias("need"),
-                     F.col("e.bin").alias("bin_names"), F.col("e.balance").alias("balances")))
-    lines = demand.select("sku", F.lit(1).alias("kind"), "created_on", "order_id",
-                          F.col("need").cast("bigint"),
-                          F.lit(None).cast("array<string>").alias("bin_names"),
-                          F.lit(None).cast("array<bigint>").alias("balances"))
-    # Without an explicit count, AQE may coalesce the shuffle's small partitions.
-    both = heads.unionByName(lines)
-    both = both.repartition(partitions, "sku") if partitions else both.repartition("sku")
-    rows = both.sortWithinPartitions("sku", "kind", *DEMAND_ORDER)
-    return rows.mapInPandas(_allocation_scan(int(max_rank)), ALLOCATION_SCHEMA)
+    max_rank = int(bins_per_sku(stock).agg(F.max("bin_count")).first()[0] or 0)
+    heads = _bin_heads(ranked)
+    largest = largest_key(demand, "sku")
+    if largest <= limit:
+        return _run_scan(heads, demand, max_rank, partitions).drop("settled")
+    return _allocate_hot_skus(demand, ranked, heads, max_rank, partitions, limit, largest)
+
+
+def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, max_rank: int,
+                       partitions: int | None, limit: int, largest: int) -> DataFrame:
+    """The rule when some SKU has more than ``limit`` lines.
+
+    1. Every line gets its position in its SKU (a scan that is itself split
+       over tasks for a large SKU).
+    2. The first ``limit`` lines of each SKU are scanned as usual; a SKU cut
+       there reports whether its state is settled.
+    3. The later lines of a settled SKU all stay unassigned: they keep the
+       SKU's last bin with bin_need 0 when the SKU has M bins, and are
+       dropped otherwise.  This is a column expression over the lines, so it
+       runs in parallel however many lines the SKU has.
+    4. A SKU that is not settled at its cut, or whose later lines include a
+       need below 1, is scanned again whole: exact, one task for that SKU.
+
+    The status rows number at most (lines / limit); the scanned prefix is
+    checkpointed so both its uses read one result.
+    """
+    checkpoint_root(demand.sparkSession)
+    placed = keyed_scan(demand, "sku", _demand_order(), position="line_position", limit=limit,
+                        largest=largest)
+    first = (_run_scan(heads, placed.where(F.col("line_position") <= limit), max_rank,
+                       partitions, prefix=limit)
+             .checkpoint(eager=True))
+    later = placed.where(F.col("line_position") > limit)
+    status = first.where(F.col("settled").isNotNull()).select("sku", "settled")
+    short_need = later.where(F.coalesce(F.col("need"), F.lit(0)) < 1).select("sku").distinct()
+    rescan = (status.where(~F.col("settled")).select("sku")
+              .unionByName(short_need).where(F.col("sku").isNotNull()).distinct())
+    last_bins = (ranked.where(F.col("sku").isNotNull())
+                 .groupBy("sku")
+                 .agg(F.max("bin_rank").alias("m"), F.max_by("bin", "bin_rank").alias("last_bin")))
+    keeps_last = (status.where(F.col("settled")).select("sku")
+                  .join(rescan, "sku", "left_anti")
+                  .join(last_bins, "sku")
+                  .where((F.col("m") == max_rank) & F.col("last_bin").isNotNull()
+                         & ~F.col("last_bin").isin("", BIN_TO_COMPUTE))
+                  .select("sku", "last_bin"))
+    tail = later.join(keeps_last, "sku").select(
+        "order_id", "sku", F.col("last_bin").alias("bin"), F.lit(0).cast("bigint").alias("bin_need"),
+        F.col("line_position").alias("pos"))
+    prefix_rows = (first.where(F.col("settled").isNull()).drop("settled")
+                   .join(rescan, "sku", "left_anti"))
+    whole = _run_scan(heads.join(rescan, "sku", "left_semi"), demand.join(rescan, "sku", "left_semi"),
+                      max_rank, partitions).drop("settled")
+    return (prefix_rows.unionByName(tail).unionByName(whole)
+            .select("order_id", "sku", "bin", "bin_need", "pos"))
 
 
 def bin_allocation(order_lines: DataFrame, pick_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:

@@ -172,3 +172,34 @@ def test_segmented_scans_equal_windows(spark, request, which):
         p = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue, limit=limit).collect())
         q = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue).collect())
         assert p == q
+
+
+def test_settled_state():
+    # Bins of balance 2 and 1: after 2 lines, with running sums 2 (round 1)
+    # and 1 (round 2), every later line stays unassigned.
+    assert al._settled([2, 1], [2, 1], 2)
+    assert not al._settled([2, 1], [2, 1], 1)
+    assert not al._settled([2, 3], [2, 1], 5)
+    assert al._settled([], [], 0)
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3, 5, 8])
+def test_long_skus_cut_at_prefix(spark, limit):
+    """A SKU with many lines, cut after ``limit`` lines, gives the rule's rows.
+
+    Made-up rows: SKU H has the most bins (2), so its unassigned lines keep
+    its last bin; G has one bin and drops them; K has a bin of balance 9, so
+    it settles late or not at all within the cut.
+    """
+    day = dt.date(2026, 5, 1)
+    demand_rows = ([(f"h{i:02d}", "H", day + dt.timedelta(days=i), 3) for i in range(12)]
+                   + [(f"g{i:02d}", "G", day + dt.timedelta(days=i), 1 + i % 2) for i in range(9)]
+                   + [(f"k{i:02d}", "K", day, 1) for i in range(10)]
+                   + [("n1", None, day, 2), ("n2", None, day, 2)])
+    stock = [("H-1", "H", 2), ("H-2", "H", 1), ("G-1", "G", 1), ("K-1", "K", 9)]
+    demand = spark.createDataFrame(demand_rows, "order_id string, sku string, created_on date, need bigint")
+    stock_df = spark.createDataFrame(stock, "bin string, sku string, balance bigint")
+    got = collections.Counter(tuple(r)[:4] for r in al.allocate_bins(demand, stock_df, limit=limit).collect())
+    expected = rule_in_python(demand_rows, stock)
+    assert got == expected
+    assert any(b == "H-2" and a == 0 for (_, _, b, a) in expected)

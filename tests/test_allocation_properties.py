@@ -52,3 +52,19 @@ def test_allocation_matches_rule(spark, lines, queued, scans):
     for r in byq:
         per_bin[(r["bin"], r["sku"])] += r["quantity"]
     assert all(q <= groups[key] for key, q in per_bin.items())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(line, min_size=4, max_size=30), queued=st.lists(queue, min_size=1, max_size=6),
+       scans=st.lists(scan, max_size=12), limit=st.integers(1, 4))
+def test_cut_at_prefix_matches_rule(spark, lines, queued, scans, limit):
+    """SKUs longer than ``limit`` lines take the prefix-and-tail path."""
+    day = dt.date(2026, 5, 1)
+    demand_rows = [(o, s, day + dt.timedelta(days=d), n) for o, s, n in lines if n is not None and n > 0
+                   for qo, d in queued if qo == o]
+    demand = spark.createDataFrame(demand_rows, "order_id string, sku string, created_on date, need bigint")
+    groups = collections.Counter((b, s) for b, s in scans)
+    stock = [(b, s, k) for (b, s), k in groups.items()]
+    stock_df = spark.createDataFrame(stock, "bin string, sku string, balance bigint")
+    got = collections.Counter(tuple(r)[:4] for r in al.allocate_bins(demand, stock_df, limit=limit).collect())
+    assert got == rule_in_python(demand_rows, stock)
