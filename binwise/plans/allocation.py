@@ -283,17 +283,20 @@ def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, m
     later = placed.where(F.col("line_position") > limit)
     status = first.where(F.col("settled").isNotNull()).select("sku", "settled")
     short_need = later.where(F.coalesce(F.col("need"), F.lit(0)) < 1).select("sku").distinct()
-    rescan = (status.where(~F.col("settled")).select("sku")
-              .unionByName(short_need).where(F.col("sku").isNotNull()).distinct())
+    # Every SKU here has more than ``limit`` lines, so these tables hold at
+    # most (lines / limit) rows and are broadcast: the long SKUs' lines are
+    # never shuffled by their SKU to meet them.
+    rescan = F.broadcast(status.where(~F.col("settled")).select("sku")
+                         .unionByName(short_need).where(F.col("sku").isNotNull()).distinct())
     last_bins = (ranked.where(F.col("sku").isNotNull())
                  .groupBy("sku")
                  .agg(F.max("bin_rank").alias("m"), F.max_by("bin", "bin_rank").alias("last_bin")))
-    keeps_last = (status.where(F.col("settled")).select("sku")
-                  .join(rescan, "sku", "left_anti")
-                  .join(last_bins, "sku")
-                  .where((F.col("m") == max_rank) & F.col("last_bin").isNotNull()
-                         & ~F.col("last_bin").isin("", BIN_TO_COMPUTE))
-                  .select("sku", "last_bin"))
+    keeps_last = F.broadcast(status.where(F.col("settled")).select("sku")
+                             .join(rescan, "sku", "left_anti")
+                             .join(last_bins, "sku")
+                             .where((F.col("m") == max_rank) & F.col("last_bin").isNotNull()
+                                    & ~F.col("last_bin").isin("", BIN_TO_COMPUTE))
+                             .select("sku", "last_bin"))
     tail = later.join(keeps_last, "sku").select(
         "order_id", "sku", F.col("last_bin").alias("bin"), F.lit(0).cast("bigint").alias("bin_need"),
         F.col("line_position").alias("pos"))
