@@ -203,3 +203,21 @@ def test_long_skus_cut_at_prefix(spark, limit):
     expected = rule_in_python(demand_rows, stock)
     assert got == expected
     assert any(b == "H-2" and a == 0 for (_, _, b, a) in expected)
+
+
+@pytest.mark.parametrize("limit", [2, 3])
+def test_needs_below_one_after_the_cut(spark, limit):
+    """A line with need 0 or below after the cut sends its SKU to a whole rescan.
+
+    Made-up rows: such lines do not raise the running sums.  Here the state
+    after 2 lines is settled, yet the third line (need -1) meets a running
+    sum equal to the second bin's balance and is allocated 2 pieces.
+    """
+    day = dt.date(2026, 5, 1)
+    needs = [3, 0, -1, 2, 3, 2, 3, 3]
+    demand_rows = [(f"h{i:02d}", "H", day + dt.timedelta(days=i), n) for i, n in enumerate(needs)]
+    stock = [("H-1", "H", 2), ("H-2", "H", 2)]
+    demand = spark.createDataFrame(demand_rows, "order_id string, sku string, created_on date, need bigint")
+    stock_df = spark.createDataFrame(stock, "bin string, sku string, balance bigint")
+    got = collections.Counter(tuple(r)[:4] for r in al.allocate_bins(demand, stock_df, limit=limit).collect())
+    assert got == rule_in_python(demand_rows, stock)
