@@ -64,6 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def shared_path(spark: SparkSession, purpose: str) -> str:
+    """A new path below the shared folder, for Spark to write to."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
