@@ -125,34 +125,42 @@ class VantageTree:
         return index, shard, shard == home[index]
 
 
-def merge_close(living: np.ndarray, points: np.ndarray, reach: int) -> np.ndarray:
+def merge_close(living: np.ndarray, points: np.ndarray, reach: int, leaf: int = 1024) -> np.ndarray:
     """For each point the index of the head of its merged set.
 
-    ``living`` marks the shard's own points, which come first; visitors are
-    compared with these only.
+    ``living`` marks the shard's own points; visitors are compared with these only.
+    The shard is split further by the same rule as the tree above it, down to leaves of
+    ``leaf`` points, and each point is compared with the leaves that it can reach.
     """
     head = np.arange(len(points))
-    own = points[living]
-    for start in range(0, len(points), 512):
-        block = points[start:start + 512]
-        rows, cols = np.nonzero(bits_apart(block[:, None], own[None, :]) <= reach)
-        other = rows + start != cols
-        rows, cols = rows[other] + start, cols[other]
-        for row, partners in zip(*_grouped(rows, cols)):
-            heads = np.unique(head[np.append(partners, row)])
-            if len(heads) > 1:
-                head[np.isin(head, heads)] = heads[0]
-    return head
-
 
-def _grouped(rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    if not len(rows):
-        return rows, []
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.split(cols, first[1:])
+    def walk(own: np.ndarray, asking: np.ndarray) -> None:
+        if not len(own) or not len(asking):
+            return
+        if len(own) > leaf:
+            vantage = points[own[len(own) // 2]]
+            away, asked = bits_apart(points[own], vantage), bits_apart(points[asking], vantage).astype(np.int64)
+            radius = int(np.partition(away, (len(away) - 1) // 2)[(len(away) - 1) // 2])
+            near = away <= radius
+            if not near.all():
+                walk(own[near], asking[asked - reach <= radius])
+                walk(own[~near], asking[asked + reach > radius])
+                return
+        for start in range(0, len(asking), 512):
+            some = asking[start:start + 512]
+            close = bits_apart(points[some][:, None], points[own][None, :]) <= reach
+            for row in np.flatnonzero(close.any(axis=1)):
+                heads = head[own[close[row]]]
+                first = head[some[row]]
+                for other in [first] if (heads == first).all() else np.unique(heads):
+                    if other != first:
+                        head[head == other] = first
+
+    walk(np.flatnonzero(living), np.arange(len(points)))
+    return head
 
 
-def close_links(points: DataFrame, reach: int, shard_rows: int = 4096, sample_rows: int = 20_000) -> DataFrame:
+def close_links(points: DataFrame, reach: int, shard_rows: int = 32_768, sample_rows: int = 20_000) -> DataFrame:
     """Links (a, b) of ids that join all fingerprints within ``reach`` bits of each other.
 
     ``points`` has one row (id, fingerprint) for each distinct fingerprint.
