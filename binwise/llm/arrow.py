@@ -18,6 +18,13 @@ SLICE_ROWS = 1000
 TextFunction = Callable[[list], list[list]]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if the table has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name = "_" + name
+    return name
+
+
 def add_text_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
                      make: Callable[[], TextFunction]) -> DataFrame:
     """``df`` plus ``fields``, computed from the texts of ``text_col``.

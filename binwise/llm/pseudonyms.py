@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binwise.llm.arrow import free_name
+
 #: Steps of the Feistel network; an even number.
 STEPS = 8
 #: Days permuted among each other, from 1900-01-01 on, and the two factors used for it.
@@ -162,17 +164,15 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     new column for the number of values replaced.  Null texts stay null with a
     count of 0; empty texts, repeated rows and all other columns stay.
     """
-    text = F.col(text_col)
+    text, values = F.col(text_col), free_name(docs, "_found")
     found = F.when(text.rlike(r"[@\d]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     pairs = F.transform(found, lambda x: F.struct(x.alias("old"), pseudonym(x, key).alias("new")))
-    names = {"_found", text_col.lower(), (count_col or text_col).lower()}
-    others = [c for c in docs.columns if c.lower() not in names]
-    rows = docs.select(*others, text, pairs.alias("_found"))
+    kept = [c for c in docs.columns if c == text_col or c.lower() != (count_col or "").lower()]
+    rows = docs.select(*kept, pairs.alias(values))
     between = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(between, F.transform("_found", lambda p: F.coalesce(p["new"], p["old"])),
+    joined = F.array_join(F.zip_with(between, F.transform(values, lambda p: F.coalesce(p["new"], p["old"])),
                                      lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.size(F.filter(F.coalesce("_found", F.array()), lambda p: p["new"].isNotNull()))
+    changed = F.size(F.filter(F.coalesce(values, F.array()), lambda p: p["new"].isNotNull()))
     new_text = F.when(changed > 0, joined).otherwise(text).alias(text_col)
     counts = [changed.cast("int").alias(count_col)] if count_col else []
-    order = [new_text if c == text_col else F.col(c) for c in docs.columns if c in others or c == text_col]
-    return rows.select(*order, *counts)
+    return rows.select(*[new_text if c == text_col else F.col(c) for c in kept], *counts)
