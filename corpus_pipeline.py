@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binwise.llm import bpe, decontamination, jobs, language_id, pseudonyms, simhash
+from binwise.llm.arrow import free_name
 from binwise.session import shared_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language can't be told: those without a letter."""
     model = language_id.fit_language_model(docs)
-    labelled = language_id.add_language(docs.withColumn("_text", F.col("text")), model, "_text", "_lang", "_score")
-    return labelled.where(F.col("_lang") != language_id.UNDETERMINED).select(*docs.columns)
+    found, score = free_name(docs, "_found"), free_name(docs, "_score")
+    labelled = language_id.add_language(docs, model, lang_col=found, score_col=score)
+    return labelled.where(F.col(found) != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
