@@ -41,5 +41,5 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     return (numbered.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-            .withColumn(name, (F.col("_mono") - F.col("_first") + F.col("_offset") + 1).cast("int"))
+            .withColumn(name, (F.col("_mono") - F.col("_first") + F.col("_offset") + 1).cast("bigint"))
             .drop("_part", "_mono", "_first", "_offset"))

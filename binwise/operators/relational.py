@@ -57,14 +57,15 @@ def semi_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> D
 
 def anti_join_on_payload(left: DataFrame, right: DataFrame,
                          keys: str | Sequence[str], payload: str) -> DataFrame:
-    """Left rows with no right match whose ``payload`` is set.
+    """Left rows without a right match, or with one whose ``payload`` is NULL.
 
-    A right row with a NULL payload does not block the left row: this is the
-    "left join, then keep rows where the payload is NULL" rule written as an
-    anti join, so left rows are never multiplied.
+    This is the "left join, then keep rows where the payload is NULL" rule
+    written as an anti join, so left rows are never multiplied: a key is
+    blocked only if it has matches and all of them have the payload set.
     """
     keys = _keys(keys)
-    blocking = right.where(F.col(payload).isNotNull()).select(*keys)
+    blocking = (right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.count(payload).alias("_set"))
+                .where("_n = _set").select(*keys))
     return left.join(blocking, keys, "left_anti")
 
 

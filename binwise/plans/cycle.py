@@ -20,6 +20,7 @@ four state tables, and the summary, as one version.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -98,10 +99,12 @@ def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, pru
     start of the cycle (the allocation sees the picking queue before the
     prune, as the step order requires), so the three chains are submitted
     from separate threads and run as concurrent Spark jobs.  Nothing is
-    visible until the single commit at the end.
+    visible until the single commit at the end.  The new put-away rows are also
+    written as CSV, by default to a new folder below the store's ``exports``.
     """
     spark = store.spark
     run_ts = run_ts or current_run_ts()
+    export_dir = export_dir or f"{store.root}/exports/tag_queue-v{store.version + 1}-{uuid.uuid4().hex[:8]}"
     before = {t: store.row_count(t) for t in ("tag_queue", "order_lines", "pick_queue")}
     sugg, bins = erp["erp_suggestions"], erp["bin_tags"]
     queued = store.read("pick_queue")

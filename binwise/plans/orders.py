@@ -220,7 +220,8 @@ def open_order_priority_rank(sugg: DataFrame) -> DataFrame:
     keys = open_suggestions(sugg).select("order_id", "priority", "created_on").distinct()
     order = [F.coalesce(F.col("priority") == "S", F.lit(False)).desc(), F.col("created_on").asc(),
              F.col("order_id").asc(), F.col("priority").asc_nulls_last()]
-    return global_row_number(keys, order, "priority_rank")
+    ranked = global_row_number(keys, order, "priority_rank")
+    return ranked.withColumn("priority_rank", F.col("priority_rank").cast("int"))
 
 
 OPEN_ORDER_PRIORITY_RANK_SQL = """
@@ -238,7 +239,7 @@ def lines_by_age(sugg_lines: DataFrame, sugg: DataFrame) -> DataFrame:
     ranks = global_row_number(lines.select("created_on", "order_id").distinct(),
                               [F.col("created_on").asc(), F.col("order_id").asc()], "order_rank")
     return (lines.join(ranks, ["created_on", "order_id"], "inner")
-            .select("order_id", "sku", "created_on", F.col("order_rank").cast("bigint")))
+            .select("order_id", "sku", "created_on", "order_rank"))
 
 
 LINES_BY_AGE_SQL = """

@@ -170,9 +170,10 @@ def tag_queue_refresh(erp_tags: DataFrame, erp_skus: DataFrame, moves: DataFrame
                       tag_queue: DataFrame, run_ts, phase_cap: int | None = PHASE_ROW_CAP) -> DataFrame:
     """New put-away queue rows: eligible tags neither shelved nor queued.
 
-    A tag is blocked by a shelf scan that names a user, or by a queue row
-    with a status; scans without a user and queue rows without a status do
-    not block it (so such a tag is queued again on every refresh).
+    A tag is blocked if it has shelf scans and all of them name a user, or
+    queue rows and all of them have a status.  One scan without a user or one
+    queue row without a status lets it through (so a tag with such a queue
+    row is queued again on every refresh).
 
     A tag can match several production-order totals, queue rows and RFID
     codes.  Its row takes the first combination by (epc_id, total_pieces,
@@ -375,9 +376,10 @@ def approx_distinct_tags_per_lot(reads: DataFrame, company: int = OWN_COMPANY,
 TAG_QUEUE_REFRESH_SQL = """
 WITH c AS (
   SELECT * FROM erp_tags t WHERE company = 1 AND nature = 5 AND status = 3
-    AND NOT EXISTS (SELECT 1 FROM bin_tags b WHERE b.source = 'shelf' AND b.barcode = t.barcode
-                    AND b.user_name IS NOT NULL)
-    AND NOT EXISTS (SELECT 1 FROM tag_queue q WHERE q.barcode = t.barcode AND q.tag_status IS NOT NULL)),
+    AND (NOT EXISTS (SELECT 1 FROM bin_tags b WHERE b.source = 'shelf' AND b.barcode = t.barcode)
+         OR EXISTS (SELECT 1 FROM bin_tags b WHERE b.source = 'shelf' AND b.barcode = t.barcode AND b.user_name IS NULL))
+    AND (NOT EXISTS (SELECT 1 FROM tag_queue q WHERE q.barcode = t.barcode)
+         OR EXISTS (SELECT 1 FROM tag_queue q WHERE q.barcode = t.barcode AND q.tag_status IS NULL))),
 p236 AS (SELECT * FROM erp_phase_moves WHERE company = 1 AND phase = 236),
 ph AS (
   SELECT prod_order,
@@ -397,7 +399,7 @@ combos AS (
          coalesce(ph.pieces, 0) AS total_pieces, q.user_name, ep.epc_id
   FROM c LEFT JOIN erp_skus s ON s.sku = c.sku
          LEFT JOIN ph ON ph.prod_order = c.prod_order
-         LEFT JOIN tag_queue q ON q.barcode = c.barcode
+         LEFT JOIN tag_queue q ON q.barcode = c.barcode AND q.tag_status IS NULL
          LEFT JOIN ep ON ep.barcode = c.barcode),
 firsts AS (
   SELECT *, row_number() OVER (PARTITION BY barcode

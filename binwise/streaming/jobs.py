@@ -247,13 +247,13 @@ def stream_inventory_purge_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_pick_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream suggestions into the picking queue; return its distinct orders."""
+    """Stream suggestions into the picking queue; return its orders with their earliest date."""
     store = _store(spark, base_dir)
     q = stream_pick_queue(read_stream(spark, table_path(base_dir, "erp_suggestions"), "erp_suggestions"),
                           read_table(spark, base_dir, "erp_orders"), store,
                           new_run_folder(spark, "ckpt-stream-pick-queue"))
     q.awaitTermination()
-    return store.read("pick_queue").select("order_id", "created_on").distinct()
+    return store.read("pick_queue").groupBy("order_id").agg(F.min("created_on").alias("created_on"))
 
 
 def stream_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from binwise.functions import columns as C
 from binwise.operators.ordering import global_row_number
+from binwise.operators.relational import anti_join_on_payload
 from binwise.operators.relational import keep_latest, update_by_key
 from binwise.plans import orders as od
 from binwise.plans import tags as tg
@@ -173,3 +174,11 @@ def test_stamps_and_ages_ignore_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert len(seen) == 1
+
+
+def test_one_open_match_lets_a_row_through(spark):
+    left = spark.createDataFrame([("none",), ("open",), ("both",), ("set",)], "k string")
+    right = spark.createDataFrame([("open", None), ("both", None), ("both", "x"), ("set", "x"), ("set", "y")],
+                                  "k string, payload string")
+    kept = anti_join_on_payload(left, right, "k", "payload").collect()
+    assert sorted(r["k"] for r in kept) == ["both", "none", "open"]

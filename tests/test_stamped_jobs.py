@@ -48,7 +48,11 @@ def test_tag_queue_request_counts_and_second_request(spark, sf001, tmp_path):
     want = rows_of_duck(duck(sf001), tags.TAG_QUEUE_REFRESH_SQL.format(loaded_at=STAMP))
     assert first["added_tags"] == sum(want.values()) and first["loaded_at"] == STAMP
     second = jobs.tag_queue_request(spark, sf001, run_ts=RUN, store_root=root).first()
-    assert second["added_tags"] == 0
+    # A tag that is still stored without a status is queued again.
+    again = duck(sf001)
+    again.execute(f"CREATE TABLE first AS {tags.TAG_QUEUE_REFRESH_SQL.format(loaded_at=STAMP)}")
+    assert second["added_tags"] == again.sql(
+        "SELECT count(*) FROM first WHERE barcode IN (SELECT barcode FROM tag_queue WHERE tag_status IS NULL)").fetchall()[0][0]
     exports = list((tmp_path / "store" / "exports").glob("*/*.csv"))
     header = exports[0].read_text(encoding="utf-8").splitlines()[0]
     assert header.startswith("barcode,nature,style_code")

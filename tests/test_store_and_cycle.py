@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from binwise import jobs
 from binwise.plans.cycle import refresh_cycle
 from binwise.sources.store import TableStore
@@ -33,12 +36,18 @@ def test_cycles_publish_consistent_state(spark, sf001, tmp_path):
         r = first[name]
         assert r["rows_after"] == r["rows_before"] + r["rows_added"] - r["rows_removed"]
         assert store.read(name).count() == r["rows_after"]
+    exports = list((tmp_path / "s" / "exports").glob("*/*.csv"))
+    rows = [line for e in exports for line in csv.DictReader(e.open(encoding="utf-8"))]
+    assert len(rows) == first["tag_queue"]["rows_added"] and rows[0]["barcode"]
+    queue = store.read("tag_queue")
+    open_again = (queue.where("tag_status IS NULL").select("barcode").distinct()
+                  .join(queue.where(F.col("loaded_at") == first["tag_queue"]["loaded_at"]), "barcode", "left_semi").count())
     second = {r["table_name"]: r for r in refresh_cycle(store, erp, RUN).collect()}
-    # Same snapshot again: nothing new to queue or store; counted tags come back and go again.
+    # Same snapshot again: nothing new to queue or store; counted tags come back and go again,
+    # and tags still stored without a status are queued again.
     assert second["pick_queue"]["rows_added"] == 0 and second["pick_queue"]["rows_removed"] == 0
     assert second["order_lines"]["rows_added"] == 0
-    assert second["tag_queue"]["rows_added"] == second["tag_queue"]["rows_removed"]
-    assert second["tag_queue"]["rows_after"] == first["tag_queue"]["rows_after"]
+    assert second["tag_queue"]["rows_added"] == second["tag_queue"]["rows_removed"] + open_again
     assert store.read("refresh_summary").count() == 8
 
 

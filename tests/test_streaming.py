@@ -138,3 +138,8 @@ def test_scheduled_refresh_runs_cycles(spark, sf0001):
     pick = sorted(by_table["pick_queue"], key=lambda r: r["rows_before"])
     assert pick[0]["rows_added"] >= 0 and min(r["rows_added"] for r in pick) == 0
     assert min(r["rows_added"] for r in by_table["order_lines"]) == 0
+
+
+def test_pick_queue_stream_returns_each_order_once(spark, odd_dir):
+    got = sj.stream_pick_queue_job(spark, odd_dir)
+    assert got.count() == got.select("order_id").distinct().count()
