@@ -1,7 +1,12 @@
 """Command line: run one job over a table folder and write or show its result.
 
-    spark-submit -m binwise bin_allocation /data/warehouse/2027-01-04 --output /data/out/alloc
     python -m binwise refresh_summary /data/warehouse/2027-01-04 --run-ts "2027-01-04 18:00"
+    python -m binwise scheduled_refresh /data/warehouse/live --store /data/state --checkpoint /data/ticks --cycles 0
+
+On a cluster the executors need the package too:
+
+    zip -r binwise.zip binwise
+    spark-submit --py-files binwise.zip binwise/__main__.py bin_allocation /data/warehouse/2027-01-04 --output /data/out/alloc
 
 Without ``--output`` the first rows are printed.  The master and other
 settings come from spark-submit or the usual Spark configuration.
@@ -45,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts", help="run stamp, 'YYYY-MM-DD HH:MM' (jobs that stamp rows)")
     parser.add_argument("--as-of", help="reference time, 'YYYY-MM-DD[ HH:MM]' (age reports)")
     parser.add_argument("--store", help="state store folder to keep using across runs")
+    parser.add_argument("--checkpoint", help="checkpoint folder from which a stream goes on (streaming jobs)")
+    parser.add_argument("--interval", help="keep running at this interval, e.g. '270 seconds' (streaming jobs)")
+    parser.add_argument("--cycles", type=int, help="refreshes before scheduled_refresh returns; 0 for no end")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
@@ -57,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["as_of"] = dt.datetime.fromisoformat(args.as_of)
     if args.store and "store_root" in params:
         kwargs["store_root"] = args.store
+    kwargs |= {k: v for k, v in (("checkpoint", args.checkpoint), ("interval", args.interval)) if v and k in params}
+    if args.cycles is not None and "cycles" in params:
+        kwargs["cycles"] = args.cycles or None
 
     spark = build_session(app_name=f"binwise-{args.job}")
     result = fn(spark, args.tables, **kwargs)

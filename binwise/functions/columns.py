@@ -47,11 +47,6 @@ def company_key(c: Column | str, company: int | str = 1) -> Column:
     return F.concat(F.lit(f"{company}{COMPANY_SEPARATOR}"), _col(c))
 
 
-def blank_to_default(c: Column | str, default) -> Column:
-    """Replace '' and NULL with ``default``."""
-    return F.coalesce(F.nullif(_col(c), F.lit("")), F.lit(default))
-
-
 def whole_number(c: Column | str) -> Column:
     """A text of decimal digits as a bigint; NULL for '', NULL or any other text."""
     c = _col(c)
@@ -102,9 +97,11 @@ def load_stamp(run_ts) -> Column:
 
 def parse_stamp(c: Column | str) -> Column:
     """A load stamp read back as timestamp_ntz; NULL when it does not parse."""
-    c = _col(c)
-    ok = c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$")
-    return F.when(ok, F.try_to_timestamp(c, F.lit(STAMP_FORMAT))).cast("timestamp_ntz")
+    iso = F.regexp_extract(_col(c), r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", 0)
+    # Read as text, so a clock change in the session time zone moves nothing.
+    text = F.concat(F.substring(iso, 7, 4), F.lit("-"), F.substring(iso, 4, 2), F.lit("-"),
+                    F.substring(iso, 1, 2), F.lit(" "), F.substring(iso, 12, 5), F.lit(":00"))
+    return text.try_cast("timestamp_ntz")
 
 
 def queue_status(user: Column | str) -> Column:

@@ -216,22 +216,24 @@ def latest_phase_totals(spark, base_dir, n: int | None = tg.PHASE_ROW_CAP):
     return tg.latest_phase_totals(_t(spark, base_dir, "erp_phase_moves"), n)
 
 
-def tag_queue_refresh(spark, base_dir, run_ts=None, store_root: str | None = None):
+def tag_queue_refresh(spark, base_dir, run_ts=None, store_root: str | None = None,
+                      phase_cap: int | None = tg.PHASE_ROW_CAP):
     """New put-away rows: appended to the queue, exported as CSV, returned as written."""
     store = open_store(spark, base_dir, store_root)
     export = f"{store.root}/exports/tag_queue-v{store.version + 1}"
-    step = cy.refresh_tag_queue(store, erp_tables(spark, base_dir), run_ts or _now(), export)
+    step = cy.refresh_tag_queue(store, erp_tables(spark, base_dir), run_ts or _now(), export, phase_cap)
     store.commit({"tag_queue": ("append", [step.folder], step.added)}, writer="tag_queue_refresh")
     log.info("put-away queue: %d tags added, exported to %s, version %d", step.added, step.export,
              store.version)
     return spark.read.schema(store.read("tag_queue").schema).parquet(step.folder)
 
 
-def tag_queue_request(spark, base_dir, run_ts=None, store_root: str | None = None):
+def tag_queue_request(spark, base_dir, run_ts=None, store_root: str | None = None,
+                      phase_cap: int | None = tg.PHASE_ROW_CAP):
     """Refresh the put-away queue once; answer with the count and the stamp."""
     store = open_store(spark, base_dir, store_root)
     export = f"{store.root}/exports/tag_queue-v{store.version + 1}"
-    return cy.tag_queue_request(store, erp_tables(spark, base_dir), run_ts or _now(), export)
+    return cy.tag_queue_request(store, erp_tables(spark, base_dir), run_ts or _now(), export, phase_cap)
 
 
 def inventory_purge(spark, base_dir, store_root: str | None = None):
@@ -334,12 +336,12 @@ def latest_order_headers(spark, base_dir, n: int | None = od.HEADER_CAP):
 
 
 def open_line_snapshot(spark, base_dir, run_ts=None, store_root: str | None = None):
-    """Snapshot the open lines; replaces the stored snapshot unless it is empty."""
+    """Snapshot and return the open lines; replaces the stored snapshot unless there are none."""
     store = open_store(spark, base_dir, store_root)
     snap = od.open_line_snapshot(_t(spark, base_dir, "erp_suggestion_lines"),
                                  _t(spark, base_dir, "erp_suggestions"), run_ts or _now())
-    replace_sink(store, "line_snapshot", snap, keep_when_empty=True, writer="open_line_snapshot")
-    return store.read("line_snapshot")
+    _, _, n = replace_sink(store, "line_snapshot", snap, keep_when_empty=True, writer="open_line_snapshot")
+    return store.read("line_snapshot") if n else store.read("line_snapshot").limit(0)
 
 
 def order_line_increment(spark, base_dir, run_ts=None, store_root: str | None = None):
@@ -439,15 +441,19 @@ def overdue_invoices(spark, base_dir, as_of=None):
 
 # -- cycle -----------------------------------------------------------------
 
-def refresh_summary(spark, base_dir, run_ts=None, store_root: str | None = None):
+def refresh_summary(spark, base_dir, run_ts=None, store_root: str | None = None,
+                    phase_cap: int | None = tg.PHASE_ROW_CAP, header_cap: int | None = od.HEADER_CAP):
     """Run one full refresh cycle and return its per-table summary."""
     store = open_store(spark, base_dir, store_root)
-    return cy.refresh_cycle(store, erp_tables(spark, base_dir), run_ts or _now())
+    return cy.refresh_cycle(store, erp_tables(spark, base_dir), run_ts or _now(), phase_cap=phase_cap,
+                     header_cap=header_cap)
 
 
-def refresh_cycle(spark, base_dir, run_ts=None, store_root: str | None = None):
+def refresh_cycle(spark, base_dir, run_ts=None, store_root: str | None = None,
+                  phase_cap: int | None = tg.PHASE_ROW_CAP, header_cap: int | None = od.HEADER_CAP):
     """Run one full refresh cycle; returns the published version of each state table."""
     store = open_store(spark, base_dir, store_root)
-    cy.refresh_cycle(store, erp_tables(spark, base_dir), run_ts or _now())
+    cy.refresh_cycle(store, erp_tables(spark, base_dir), run_ts or _now(), phase_cap=phase_cap,
+                     header_cap=header_cap)
     rows = [(t, store.version, store.row_count(t), len(store.folders(t))) for t in STATE_TABLES]
     return spark.createDataFrame(rows, "table_name string, version bigint, row_count bigint, folders int")

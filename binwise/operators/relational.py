@@ -7,42 +7,18 @@ semantics: a NULL key matches nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from binwise.functions.columns import starts_with_any
+from binwise.session import checkpoint_root
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Rows where every named column equals its value (ANDed)."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    """Rows whose column value is one of ``values``."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_prefixes(df: DataFrame, col: str, prefixes: Iterable[str]) -> DataFrame:
-    """Rows whose text starts with one of the prefixes, exact case; NULL fails."""
-    return df.where(starts_with_any(col, list(prefixes)))
-
-
-def project_rename(df: DataFrame, mapping: dict[str, str | Column]) -> DataFrame:
-    """Select and name columns: ``{new_name: source column name or expression}``."""
-    return df.select([(F.col(v) if isinstance(v, str) else v).alias(k)
-                      for k, v in mapping.items()])
-
-
 def anti_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Left rows whose key occurs in no right row (NOT EXISTS)."""
     keys = _keys(keys)
@@ -69,20 +45,6 @@ def anti_join_on_payload(left: DataFrame, right: DataFrame,
     return left.join(blocking, keys, "left_anti")
 
 
-def insert_if_absent(state: DataFrame, incoming: DataFrame,
-                     keys: str | Sequence[str]) -> DataFrame:
-    """Stored rows plus the incoming rows whose key is not stored yet."""
-    return state.unionByName(anti_join(incoming, state, keys), allowMissingColumns=True)
-
-
-def first_per_key(df: DataFrame, keys: str | Sequence[str],
-                  order_by: Sequence[Column]) -> DataFrame:
-    """Keep the first row of each key by an explicit order (ties broken by it)."""
-    keys = _keys(keys)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def update_by_key(target: DataFrame, changes: DataFrame, keys: str | Sequence[str],
                   set_cols: Sequence[str], order_col: str) -> DataFrame:
     """Set ``set_cols`` on target rows whose key has a change; insert nothing.
@@ -103,62 +65,32 @@ def update_by_key(target: DataFrame, changes: DataFrame, keys: str | Sequence[st
     return joined.select(*out)
 
 
-def delete_by_keys(target: DataFrame, keys_df: DataFrame,
-                   keys: str | Sequence[str]) -> DataFrame:
-    """Target rows whose key is not in ``keys_df``."""
-    return anti_join(target, keys_df, keys)
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each non-null value of a column."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count()
-
-
-# Most rows one task may merge for a top-n (partitions x n).
-TOP_N_MERGE_LIMIT = 20_000_000
-
-
-def nth_largest(df: DataFrame, col: str, n: int, merge_limit: int = TOP_N_MERGE_LIMIT):
-    """The value of the n-th row in descending order of ``col`` (None if empty).
-
-    With few partitions the top-n keeps a bounded heap per partition and
-    merges them in one task (TakeOrderedAndProject).  When partitions x n
-    exceeds ``merge_limit``, :func:`nth_largest_by_ranges` finds the value
-    without any single task holding the top n.  With fewer than n rows the
-    smallest value is returned, so a ``>=`` filter on it keeps every row.
-    """
-    vals = df.select(col).where(F.col(col).isNotNull())
-    if vals.rdd.getNumPartitions() * n <= merge_limit:
-        return vals.orderBy(F.col(col).desc()).limit(n).agg(F.min(col).alias("v")).first()["v"]
-    return nth_largest_by_ranges(vals, col, n)
-
-
-def nth_largest_by_ranges(vals: DataFrame, col: str, n: int, partitions: int | None = None):
-    """Distributed selection of the n-th largest value, counting repeats.
+def nth_largest(df: DataFrame, col: str, n: int, partitions: int | None = None):
+    """The value of the n-th row in descending order of ``col``, counting repeats.
 
     Distinct values with their counts are range-partitioned in descending
     order; one row per partition (rows, highest and lowest value) reaches
     the driver, which finds the range holding the n-th row.  Only the values
-    of that one range are then ordered, with a running count.
+    of that one range are then ordered, with a running count.  With fewer than
+    n rows the smallest value is returned, so a ``>=`` filter on it keeps every
+    row; without any value the result is None.
     """
-    spark = vals.sparkSession
+    spark = df.sparkSession
+    checkpoint_root(spark)
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = vals.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     ranges = (counts.repartitionByRange(p, F.col(col).desc())
-              .withColumn("_part", F.spark_partition_id())
-              .groupBy("_part")
+              .groupBy(F.spark_partition_id())
               .agg(F.sum("_n").alias("rows"), F.max(col).alias("hi"), F.min(col).alias("lo"))
               .collect())
     ranges = sorted(ranges, key=lambda r: r["hi"], reverse=True)
     seen = 0
     for r in ranges:
         if seen + r["rows"] >= n:
-            need = n - seen
-            within = counts.where(F.col(col).between(r["lo"], r["hi"]))
             w = Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            hit = (within.withColumn("_run", F.sum("_n").over(w))
-                   .where(F.col("_run") >= need).agg(F.max(col)).first()[0])
-            return hit
+            return (counts.where(F.col(col).between(r["lo"], r["hi"]))
+                    .withColumn("_run", F.sum("_n").over(w))
+                    .where(F.col("_run") >= n - seen).agg(F.max(col)).first()[0])
         seen += r["rows"]
     return ranges[-1]["lo"] if ranges else None
 

@@ -1,10 +1,9 @@
 """Ordered scans within a key that stay parallel when one key is huge.
 
-Running sums, positions and forward fills are window functions partitioned
-by a key.  A window puts each key in one task, which is right while keys are
-small; when one key holds a large share of the rows it becomes one long task.
-
-:func:`segmented_scan` gives the same columns without that limit:
+Running sums, positions and forward fills could be window functions
+partitioned by a key, but a window puts each key in one task, and one key can
+hold a large share of the rows.  :func:`segmented_scan` gives the same columns
+without that limit:
 
 1. rows are range-partitioned by (key, order), so a large key is spread over
    consecutive partitions, and numbered inside each partition;
@@ -14,9 +13,6 @@ small; when one key holds a large share of the rows it becomes one long task.
    partition can continue a key, so the offsets table has at most one row per
    partition: its size is bounded by the partition count, and it is
    broadcast.
-
-:func:`keyed_scan` picks the plain window when the largest key is within a
-limit and the segmented scan beyond it.
 """
 
 from __future__ import annotations
@@ -28,28 +24,11 @@ from pyspark.sql import functions as F
 
 from binwise.session import checkpoint_root
 
-# Largest number of rows of one key that a single task scans in a window.
-WINDOW_KEY_LIMIT = 2_000_000
-
 
 def _running(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def window_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[str, str],
-                fills: dict[str, str], position: str | None = None) -> DataFrame:
-    """The scan as window functions partitioned by ``key`` (one key per task)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    cols = {}
-    if position:
-        cols[position] = F.row_number().over(w).cast("int")
-    for out, src in sums.items():
-        cols[out] = F.sum(src).over(_running(w))
-    for out, src in fills.items():
-        cols[out] = F.last(src, ignorenulls=True).over(_running(w))
-    return df.withColumns(cols)
-
-
 def segmented_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[str, str],
                    fills: dict[str, str], position: str | None = None,
                    partitions: int | None = None) -> DataFrame:
@@ -89,36 +68,16 @@ def segmented_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[
     offs = [F.sum("_t_pos").over(before).alias("_o_pos")]
     offs += [F.sum(f"_t_{out}").over(before).alias(f"_o_{out}") for out in sums]
     offs += [F.last(f"_t_{out}", ignorenulls=True).over(before).alias(f"_o_{out}") for out in fills]
-    offsets = runs.select("_part", key, *offs).where(F.col("_o_pos").isNotNull())
+    offsets = runs.select(F.col("_part").alias("_o_part"), F.col(key).alias("_o_key"), *offs).where("_o_pos is not null")
 
-    out = scanned.join(F.broadcast(offsets), ["_part", key], "left")
+    out = scanned.join(F.broadcast(offsets), (F.col("_part") == F.col("_o_part"))
+                       & F.col(key).eqNullSafe(F.col("_o_key")), "left")
     final = {}
     if position:
-        final[position] = (F.col("_l_pos") + F.coalesce("_o_pos", F.lit(0))).cast("int")
+        final[position] = (F.col("_l_pos") + F.coalesce("_o_pos", F.lit(0))).cast("bigint")
     for name in sums:
         final[name] = F.col(f"_l_{name}") + F.coalesce(f"_o_{name}", F.lit(0))
     for name in fills:
         final[name] = F.coalesce(f"_l_{name}", f"_o_{name}")
     helper = [c for c in out.columns if c.startswith(("_l_", "_o_"))] + ["_part", "_seq"]
     return out.withColumns(final).drop(*helper)
-
-
-def largest_key(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent key (a map-side combined count; one scalar returned)."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
-def keyed_scan(df: DataFrame, key: str, order: Sequence[Column], sums: dict[str, str] | None = None,
-               fills: dict[str, str] | None = None, position: str | None = None,
-               limit: int = WINDOW_KEY_LIMIT, largest: int | None = None) -> DataFrame:
-    """Positions, running sums and forward fills per key, in ``order``.
-
-    Uses windows when the largest key has at most ``limit`` rows, and the
-    segmented scan otherwise; both give the same result.  ``largest`` is the
-    row count of the largest key when the caller already knows it (or an
-    upper bound of it).
-    """
-    sums, fills = sums or {}, fills or {}
-    if (largest if largest is not None else largest_key(df, key)) <= limit:
-        return window_scan(df, key, order, sums, fills, position)
-    return segmented_scan(df, key, order, sums, fills, position)

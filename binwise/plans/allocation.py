@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from binwise.functions.columns import BIN_TO_COMPUTE
 from binwise.operators.relational import update_by_key
-from binwise.operators.scan import WINDOW_KEY_LIMIT, keyed_scan, largest_key
+from binwise.operators.scan import segmented_scan
 from binwise.plans.stock import bins_per_sku, rank_bins, shelf_rows, stock_by_bin
 from binwise.session import checkpoint_root
 
 DEMAND_ORDER = ("created_on", "order_id", "need")
+# Lines of one SKU that a single task scans before the rest is decided in parallel.
+SCANNED_LINES = 2_000_000
 
 
 def demand_lines(order_lines: DataFrame, pick_queue: DataFrame) -> DataFrame:
@@ -45,21 +47,26 @@ def _demand_order() -> list[Column]:
     return [F.col(c).asc() for c in DEMAND_ORDER]
 
 
-def with_positions(demand: DataFrame, limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def with_positions(demand: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add each line's 1-based position within its SKU and the running need.
 
-    A SKU with more than ``limit`` open lines is spread over several tasks
-    (see :func:`binwise.operators.scan.keyed_scan`).
+    A SKU with many lines is spread over several tasks.
     """
-    return keyed_scan(demand, "sku", _demand_order(), sums={"running_need": "need"},
-                      position="line_position", limit=limit)
+    return segmented_scan(_written(demand), "sku", _demand_order(), sums={"running_need": "need"}, fills={},
+                          position="line_position", partitions=partitions)
 
 
-def demand_positions(order_lines: DataFrame, pick_queue: DataFrame,
-                     limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+def demand_positions(order_lines: DataFrame, pick_queue: DataFrame, partitions: int | None = None) -> DataFrame:
     """Open demand with its position and running need per SKU."""
-    return with_positions(demand_lines(order_lines, pick_queue), limit).select(
-        "order_id", "sku", "created_on", "need", "line_position", "running_need")
+    return with_positions(demand_lines(order_lines, pick_queue), partitions).select(
+        "order_id", "sku", "created_on", "need", F.col("line_position").cast("int").alias("line_position"),
+        "running_need")
 
 
 DEMAND_POSITIONS_SQL = """
@@ -76,7 +83,7 @@ FROM d WINDOW w AS (PARTITION BY sku ORDER BY created_on, order_id, need)
 # Round-by-round rule
 # ---------------------------------------------------------------------------
 
-ALLOCATION_SCHEMA = "order_id string, sku string, bin string, bin_need bigint, pos int"
+ALLOCATION_SCHEMA = "order_id string, sku string, bin string, bin_need bigint, pos bigint"
 # The scan's output: allocations (settled NULL) and, in prefix mode, one
 # status row per SKU cut at the prefix (order_id NULL, settled set).
 _SCAN_SCHEMA = ALLOCATION_SCHEMA + ", settled boolean"
@@ -173,7 +180,7 @@ def _allocation_scan(max_rank: int, prefix: int | None = None):
             if out_o:
                 yield pd.DataFrame({"order_id": np.concatenate(out_o), "sku": np.concatenate(out_s),
                                     "bin": np.concatenate(out_b), "bin_need": np.concatenate(out_a),
-                                    "pos": np.concatenate(out_p).astype(np.int32),
+                                    "pos": np.concatenate(out_p),
                                     "settled": pd.array([None] * sum(map(len, out_o)), dtype="boolean")})
             if done:
                 yield _status_frame(done)
@@ -186,7 +193,7 @@ def _allocation_scan(max_rank: int, prefix: int | None = None):
                              "sku": np.array([r["sku"] for r in rows], dtype=object),
                              "bin": np.full(k, None, dtype=object),
                              "bin_need": pd.array([None] * k, dtype="Int64"),
-                             "pos": np.array([r["pos"] for r in rows], dtype=np.int32),
+                             "pos": np.array([r["pos"] for r in rows], dtype=np.int64),
                              "settled": pd.array([r["settled"] for r in rows], dtype="boolean")})
     return scan
 
@@ -224,7 +231,7 @@ def _run_scan(heads: DataFrame, demand: DataFrame, max_rank: int, partitions: in
 
 
 def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None = None,
-                  limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+                  limit: int = SCANNED_LINES) -> DataFrame:
     """The historical allocation rule (see the module docstring).
 
     ``demand`` has order_id, sku, created_on, need; ``stock`` has bin, sku,
@@ -247,17 +254,18 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
     A SKU with more than ``limit`` lines is not scanned whole by one task:
     see :func:`_allocate_hot_skus`.
     """
+    demand, stock = _written(demand), _written(stock)
     ranked = rank_bins(stock)
     max_rank = int(bins_per_sku(stock).agg(F.max("bin_count")).first()[0] or 0)
     heads = _bin_heads(ranked)
-    largest = largest_key(demand, "sku")
+    largest = demand.groupBy("sku").count().agg(F.max("count")).first()[0] or 0
     if largest <= limit:
         return _run_scan(heads, demand, max_rank, partitions).drop("settled")
-    return _allocate_hot_skus(demand, ranked, heads, max_rank, partitions, limit, largest)
+    return _allocate_hot_skus(demand, ranked, heads, max_rank, partitions, limit)
 
 
 def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, max_rank: int,
-                       partitions: int | None, limit: int, largest: int) -> DataFrame:
+                       partitions: int | None, limit: int) -> DataFrame:
     """The rule when some SKU has more than ``limit`` lines.
 
     1. Every line gets its position in its SKU (a scan that is itself split
@@ -274,9 +282,7 @@ def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, m
     The status rows number at most (lines / limit); the scanned prefix is
     checkpointed so both its uses read one result.
     """
-    checkpoint_root(demand.sparkSession)
-    placed = keyed_scan(demand, "sku", _demand_order(), position="line_position", limit=limit,
-                        largest=largest)
+    placed = segmented_scan(demand, "sku", _demand_order(), sums={}, fills={}, position="line_position")
     first = (_run_scan(heads, placed.where(F.col("line_position") <= limit), max_rank,
                        partitions, prefix=limit)
              .checkpoint(eager=True))
@@ -318,7 +324,7 @@ def bin_allocation(order_lines: DataFrame, pick_queue: DataFrame, bin_tags: Data
 # Quantity-based rule
 # ---------------------------------------------------------------------------
 
-def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDOW_KEY_LIMIT) -> DataFrame:
+def allocate_by_quantity(demand: DataFrame, stock: DataFrame, partitions: int | None = None) -> DataFrame:
     """Split lines over bins: line and bin intervals per SKU, one row per overlap.
 
     Lines in demand order cover consecutive intervals of length ``need``; bins
@@ -329,31 +335,25 @@ def allocate_by_quantity(demand: DataFrame, stock: DataFrame, limit: int = WINDO
     segment opened at a start runs to the nearer of the two ends, because the
     next start of either side is exactly where its current interval ends.  A
     segment of length 0 (two starts at one point) is dropped.  The work is
-    linear in lines + bins, and the scans stay parallel for a SKU with more
-    than ``limit`` lines.
+    linear in lines + bins, and the scans stay parallel however many lines a SKU has.
     """
     supply = stock.where(F.col("bin").isNotNull() & (F.col("bin") != "")
                          & F.col("sku").isNotNull() & (F.col("balance") > 0))
     wb = Window.partitionBy("sku").orderBy(F.col("balance").desc(), F.col("bin").asc())
-    bins = (supply.withColumn("b_end", F.sum("balance").over(_running(wb)))
-            .withColumn("b_start", F.col("b_end") - F.col("balance")))
-    # One size check serves both scans: a SKU has at most its lines plus its
-    # bins as events, and bins per SKU are few.
-    largest = largest_key(demand, "sku")
-    most_bins = supply.groupBy("sku").count().agg(F.max("count")).first()[0] or 0
-    lines = keyed_scan(demand, "sku", _demand_order(), sums={"l_end": "need"}, position="pos", limit=limit,
-                       largest=largest)
+    bins = _written(supply.withColumn("b_end", F.sum("balance").over(_running(wb)))
+                    .withColumn("b_start", F.col("b_end") - F.col("balance")))
+    lines = segmented_scan(_written(demand), "sku", _demand_order(), sums={"l_end": "need"}, fills={},
+                           position="pos", partitions=partitions)
     line_ev = lines.select(
         "sku", (F.col("l_end") - F.col("need")).alias("point"), F.lit(0).alias("kind"),
         F.struct("pos", "order_id", "l_end").alias("line_start"),
         F.lit(None).cast("struct<bin:string,b_end:bigint>").alias("slot_start"))
     bin_ev = bins.select(
         "sku", F.col("b_start").alias("point"), F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<pos:int,order_id:string,l_end:bigint>").alias("line_start"),
+        F.lit(None).cast("struct<pos:bigint,order_id:string,l_end:bigint>").alias("line_start"),
         F.struct("bin", "b_end").alias("slot_start"))
-    events = keyed_scan(line_ev.unionByName(bin_ev), "sku", [F.col("point").asc(), F.col("kind").asc()],
-                        fills={"line": "line_start", "slot": "slot_start"}, limit=limit,
-                        largest=largest + most_bins)
+    events = segmented_scan(line_ev.unionByName(bin_ev), "sku", [F.col("point").asc(), F.col("kind").asc()],
+                            sums={}, fills={"line": "line_start", "slot": "slot_start"}, partitions=partitions)
     seg_end = F.least(F.col("line.l_end"), F.col("slot.b_end"))
     return (events
             .where(F.col("line").isNotNull() & F.col("slot").isNotNull())

@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from binwise.functions.columns import load_stamp
 from binwise.plans.allocation import allocate_bins, apply_bin_assignments, demand_lines
 from binwise.plans.orders import (
-    open_line_snapshot, order_line_increment, pick_queue_refresh, prune_finished_orders,
+    HEADER_CAP, open_line_snapshot, order_line_increment, pick_queue_refresh, prune_finished_orders,
 )
 from binwise.plans.stock import stock_by_bin
-from binwise.plans.tags import inventory_purge, tag_queue_refresh
+from binwise.plans.tags import PHASE_ROW_CAP, inventory_purge, tag_queue_refresh
 from binwise.schemas import REFRESH_SUMMARY, STATE_TABLES, TABLES
 from binwise.sources.sinks import csv_export
 from binwise.sources.store import TableStore
@@ -65,7 +65,7 @@ class TagQueueStep:
 
 
 def refresh_tag_queue(store: TableStore, erp: dict[str, DataFrame], run_ts,
-                      export_dir: str | None = None, phase_cap: int | None = 200_000) -> TagQueueStep:
+                      export_dir: str | None = None, phase_cap: int | None = PHASE_ROW_CAP) -> TagQueueStep:
     """Compute the new put-away rows, write them, and export them as CSV (not committed)."""
     new = tag_queue_refresh(erp["erp_tags"], erp["erp_skus"], erp["erp_phase_moves"],
                             erp["erp_tag_reads"], erp["erp_epc"], erp["bin_tags"],
@@ -79,10 +79,10 @@ def refresh_tag_queue(store: TableStore, erp: dict[str, DataFrame], run_ts,
 
 
 def tag_queue_request(store: TableStore, erp: dict[str, DataFrame], run_ts=None,
-                      export_dir: str | None = None) -> DataFrame:
+                      export_dir: str | None = None, phase_cap: int | None = PHASE_ROW_CAP) -> DataFrame:
     """Refresh the put-away queue once; answer with the tags added and the stamp."""
     run_ts = run_ts or current_run_ts()
-    step = refresh_tag_queue(store, erp, run_ts, export_dir)
+    step = refresh_tag_queue(store, erp, run_ts, export_dir, phase_cap)
     store.commit({"tag_queue": ("append", [step.folder], step.added)}, writer="request")
     spark = store.spark
     return spark.createDataFrame([(step.added, stamp_text(spark, run_ts))],
@@ -90,8 +90,8 @@ def tag_queue_request(store: TableStore, erp: dict[str, DataFrame], run_ts=None,
 
 
 def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, prune: bool = True,
-                  export_dir: str | None = None, writer: str = "cycle",
-                  batch_id: int | None = None) -> DataFrame:
+                  export_dir: str | None = None, writer: str = "cycle", batch_id: int | None = None,
+                  phase_cap: int | None = PHASE_ROW_CAP, header_cap: int | None = HEADER_CAP) -> DataFrame:
     """Run one full cycle and publish it; returns the cycle's summary rows.
 
     The put-away queue (steps 1-2), the order lines (3-6) and the picking
@@ -110,7 +110,7 @@ def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, pru
     queued = store.read("pick_queue")
 
     def tag_chain():
-        step = refresh_tag_queue(store, erp, run_ts, export_dir)
+        step = refresh_tag_queue(store, erp, run_ts, export_dir, phase_cap)
         queue = store.read("tag_queue").unionByName(_read_folders(store, "tag_queue", [step.folder]))
         kept = store.write_folder("tag_queue", inventory_purge(queue, bins))
         return step, kept, store.folder_rows(kept)
@@ -132,7 +132,7 @@ def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, pru
         else:
             folders, n_kept = store.folders("pick_queue"), before["pick_queue"]
         new = store.write_folder("pick_queue", pick_queue_refresh(
-            sugg, erp["erp_orders"], _read_folders(store, "pick_queue", folders), run_ts))
+            sugg, erp["erp_orders"], _read_folders(store, "pick_queue", folders), run_ts, header_cap))
         return folders, n_kept, new, store.folder_rows(new)
 
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -151,7 +151,7 @@ def refresh_cycle(store: TableStore, erp: dict[str, DataFrame], run_ts=None, pru
     ]
     summary = spark.createDataFrame(
         [(t, b, a, r, b + a - r, stamp) for t, b, a, r in rows], REFRESH_SUMMARY)
-    summary_folder = store.write_folder("refresh_summary", summary)
+    summary_folder = store.write_folder("refresh_summary", summary, f"v{store.version + 1}-")
 
     changes = {
         "tag_queue": ("replace", [kept_tags], n_tags),

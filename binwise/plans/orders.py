@@ -18,6 +18,7 @@ from binwise.functions.columns import (
 )
 from binwise.operators.ordering import global_row_number
 from binwise.operators.relational import anti_join, keep_latest, semi_join
+from binwise.session import checkpoint_root
 
 OWN_COMPANY = 1
 OPEN = 2
@@ -169,6 +170,8 @@ def pick_queue_rows(sugg: DataFrame, lookups: dict[str, DataFrame], pick_queue:
             .join(lookups["invoice_labels"], "invoice_type", "left")
             .join(lookups["terms_labels"], "terms_code", "left")
             .withColumn("loaded_at", load_stamp(run_ts)))
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()  # the counts below and the rows themselves read one result
     return rows.join(customer_groups(rows), "customer_id", "left").select(*PICK_QUEUE_COLUMNS)
 
 

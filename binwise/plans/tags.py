@@ -290,11 +290,13 @@ FROM erp_tag_reads WHERE company = 1 GROUP BY 1, 2
 
 def last_read_per_tag(reads: DataFrame, company: int = OWN_COMPANY) -> DataFrame:
     """Each tag's latest read (highest txn among equal times) and its read count."""
-    latest = F.max_by(F.col("txn"), F.struct("read_at", "txn"))
-    return (reads.where(F.col("company") == company)
-            .groupBy("barcode")
-            .agg(F.count(F.lit(1)).alias("reads"), F.max("read_at").alias("last_read_at"),
-                 latest.alias("last_txn")))
+    moments = (reads.where(F.col("company") == company).groupBy("barcode", "read_at")
+               .agg(F.count(F.lit(1)).alias("reads"), F.max("txn").alias("txn")))
+    last = F.max("read_at")
+    return moments.groupBy("barcode").agg(
+        F.sum("reads").alias("reads"), last.alias("last_read_at"),
+        # A tag without any time of reading has one row here.
+        F.when(last.isNull(), F.max("txn")).otherwise(F.max_by("txn", "read_at")).alias("last_txn"))
 
 
 LAST_READ_PER_TAG_SQL = """

@@ -3,7 +3,7 @@
 The store-based sinks publish through :class:`binwise.sources.store.TableStore`
 so a reader never sees half of a change.  The keyed ``update`` and
 ``delete`` operations are joins producing the new table
-(:func:`binwise.operators.relational.update_by_key`, ``delete_by_keys``);
+(:func:`binwise.operators.relational.update_by_key`, ``anti_join``);
 these helpers then publish it.
 """
 

@@ -14,8 +14,8 @@ Layout under ``root``::
     data/<table>/<token>/part-*.parquet   immutable data folders
     log/<version>/part-*.json             one manifest per version
 
-The manifest of a version is written with mode ``errorifexists``, so two
-writers can never both commit the same version.  A streaming writer records
+A store has one writer at a time.  Opening a store whose latest version was
+committed twice, by two writers at once, fails.  A streaming writer records
 its micro-batch id with the version, which makes a replayed batch a no-op.
 """
 
@@ -71,12 +71,16 @@ class TableStore:
             listing = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
                        .load(f"{self.root}/log/*").select("path"))
             last = listing.agg(F.max(F.regexp_extract("path", r"/log/([0-9]+)/", 1).cast("long"))).first()[0]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return Manifest(version=-1)
         if last is None:
             return Manifest(version=-1)
         m = Manifest(version=int(last))
         rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log/{int(last):012d}").collect()
+        if len({r["table_name"] for r in rows}) < len(rows):
+            raise RuntimeError(f"version {last} of {self.root} was committed by two writers")
         for r in rows:
             if r["table_name"].startswith("_batch:"):
                 m.batches[r["table_name"][len("_batch:"):]] = int(r["batch_id"])
@@ -119,9 +123,9 @@ class TableStore:
         return n
 
     # -- writing ---------------------------------------------------------
-    def write_folder(self, table: str, df: DataFrame) -> str:
+    def write_folder(self, table: str, df: DataFrame, prefix: str = "") -> str:
         """Write rows to a new, not yet referenced data folder and return it."""
-        path = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
+        path = f"{self.root}/data/{table}/{prefix}{uuid.uuid4().hex}"
         schema = TABLES.get(table)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema]) if schema is not None else df
         out.write.mode("errorifexists").parquet(path)

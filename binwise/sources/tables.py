@@ -19,13 +19,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Catalyst, so callers select only what they need.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
-    """Several tables of a folder, by name."""
-    return {name: read_table(spark, base_dir, name) for name in names}
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An empty DataFrame with a table's declared schema."""
-    return spark.createDataFrame([], TABLES[name])

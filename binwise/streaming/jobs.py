@@ -13,7 +13,6 @@ is dropped.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 from collections.abc import Callable
 
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from binwise.plans import orders as od
 from binwise.plans import tags as tg
 from binwise.plans.cycle import ERP_TABLES, current_run_ts, refresh_cycle
+from binwise.plans.stock import count_rows
 from binwise.schemas import TABLES
 from binwise.session import new_run_folder
 from binwise.sources.sinks import append_sink
@@ -46,6 +46,14 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
     return reader.parquet(path)
 
 
+def writer_id(job: str, checkpoint: str) -> str:
+    """The name under which a stream records its batches.
+
+    Batch ids begin at 0 with every new checkpoint, so they are told apart by it.
+    """
+    return f"{job}:{checkpoint}"
+
+
 def _once_per_batch(store: TableStore, writer: str,
                     body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a foreachBatch body so each batch id changes the store at most once.
@@ -85,16 +93,16 @@ def _run(stream_df: DataFrame, body, checkpoint: str, available_now: bool = True
 # -- put-away queue --------------------------------------------------------
 
 def stream_tag_queue(tags_stream: DataFrame, static: dict[str, DataFrame], store: TableStore,
-                     checkpoint: str, stamp: Callable[[], object] = current_run_ts,
+                     checkpoint: str, stamp: Callable[[], object] = current_run_ts, phase_cap: int | None = tg.PHASE_ROW_CAP,
                      available_now: bool = True, processing_time: str = "270 seconds"):
     """Append each micro-batch's eligible, unqueued tags to the put-away queue.
 
     A batch is refreshed against the queue as it then stands, so a tag added
     by an earlier batch is not added again.
     """
-    writer = "stream_tag_queue"
+    writer = writer_id("stream_tag_queue", checkpoint)
     lookups = _materialise(store, "tag_lookups", tg.tag_lookups(
-        static["erp_skus"], static["erp_phase_moves"], static["erp_tag_reads"], static["erp_epc"]))
+        static["erp_skus"], static["erp_phase_moves"], static["erp_tag_reads"], static["erp_epc"], phase_cap))
 
     def body(batch: DataFrame, batch_id: int) -> None:
         new = tg.tag_queue_rows(batch, lookups, static["bin_tags"], store.read("tag_queue"), stamp())
@@ -106,10 +114,16 @@ def stream_tag_queue(tags_stream: DataFrame, static: dict[str, DataFrame], store
 
 def stream_inventory_purge(scans_stream: DataFrame, store: TableStore, checkpoint: str,
                            available_now: bool = True, processing_time: str = "270 seconds"):
-    """Remove queued tags as stock-count scans arrive; each batch publishes a version."""
-    writer = "stream_inventory_purge"
+    """Remove queued tags as stock-count scans arrive.
+
+    The queue is written anew only by batches that hold a stock count.
+    """
+    writer = writer_id("stream_inventory_purge", checkpoint)
 
     def body(batch: DataFrame, batch_id: int) -> None:
+        if count_rows(batch).isEmpty():
+            store.commit({}, writer=writer, batch_id=batch_id)
+            return
         kept = tg.inventory_purge(store.read("tag_queue"), batch)
         folder = store.write_folder("tag_queue", kept)
         store.commit({"tag_queue": ("replace", [folder], store.folder_rows(folder))},
@@ -140,7 +154,7 @@ def stream_pick_queue(sugg_stream: DataFrame, orders: DataFrame, store: TableSto
                       stamp: Callable[[], object] = current_run_ts, header_cap: int | None = od.HEADER_CAP,
                       available_now: bool = True, processing_time: str = "270 seconds"):
     """Append each batch's newly open orders to the picking queue as it then stands."""
-    writer = "stream_pick_queue"
+    writer = writer_id("stream_pick_queue", checkpoint)
     lookups = _materialise(store, "order_lookups", od.order_lookups(orders, header_cap))
 
     def body(batch: DataFrame, batch_id: int) -> None:
@@ -165,14 +179,14 @@ def stream_order_lines(lines_stream: DataFrame, sugg: DataFrame, store: TableSto
     recorded once as a table of the store that references the same folders,
     so restarts judge against the same set.
     """
-    writer = "stream_order_lines"
-    if STREAM_START_LINES not in store.tables():
-        store.commit({STREAM_START_LINES: ("replace", store.folders("order_lines"), None)},
-                     writer=writer)
+    writer = writer_id("stream_order_lines", checkpoint)
+    at_start = f"{STREAM_START_LINES}:{checkpoint}"
+    if at_start not in store.tables():
+        store.commit({at_start: ("replace", store.folders("order_lines"), None)}, writer=writer)
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        start = store.spark.read.schema(TABLES["order_lines"]).parquet(*store.folders(STREAM_START_LINES)) \
-            if store.folders(STREAM_START_LINES) else store.read("order_lines").limit(0)
+        start = store.spark.read.schema(TABLES["order_lines"]).parquet(*store.folders(at_start)) \
+            if store.folders(at_start) else store.read("order_lines").limit(0)
         snap = od.open_line_snapshot(batch, sugg, stamp())
         append_sink(store, "order_lines", od.order_line_increment(snap, start),
                     writer=writer, batch_id=batch_id)
@@ -185,102 +199,125 @@ def stream_order_lines(lines_stream: DataFrame, sugg: DataFrame, store: TableSto
 
 def scheduled_refresh(spark: SparkSession, load_erp: Callable[[], dict[str, DataFrame]],
                       store: TableStore, checkpoint: str, interval: str = "270 seconds",
-                      max_cycles: int | None = None):
+                      max_cycles: int | None = None, published: list[int] | None = None, **caps):
     """Run a full refresh cycle on every tick of a micro-batch timer.
 
     The ticks come from the ``rate-micro-batch`` source, one row per batch;
     the trigger interval sets the period.  Each tick re-reads the ERP and
     commits one cycle tagged with the batch id, so after a restart from the
-    checkpoint a tick that was already published is not run again.  With
-    ``max_cycles``, ticks after that many cycles do nothing.
+    checkpoint a tick that was already published is not run again.  Each
+    version that this run publishes is added to ``published``; with
+    ``max_cycles``, ticks after that many do nothing.
     """
-    writer = "scheduled_refresh"
+    writer = writer_id("scheduled_refresh", checkpoint)
+    published = published if published is not None else []
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        if max_cycles is not None and batch_id >= max_cycles:
-            return
-        refresh_cycle(store, load_erp(), current_run_ts(), writer=writer, batch_id=batch_id)
+        if max_cycles is None or len(published) < max_cycles:
+            refresh_cycle(store, load_erp(), current_run_ts(), writer=writer, batch_id=batch_id, **caps)
+            published.append(store.version)
 
     return _run(ticks, _once_per_batch(store, writer, body), checkpoint,
                 available_now=False, processing_time=interval)
 
 
 # -- jobs over a table folder ---------------------------------------------
+#
+# Each takes the folder of a store and of a checkpoint to go on from an earlier
+# run; by default both are new.  Without an interval a job handles the files that
+# are there and returns; with one it keeps running until it is stopped.
 
-def _store(spark: SparkSession, base_dir: str) -> TableStore:
+def _store(spark: SparkSession, base_dir: str, root: str | None) -> TableStore:
     from binwise.jobs import open_store
-    return open_store(spark, base_dir)
+    return open_store(spark, base_dir, root)
 
 
 def _static(spark: SparkSession, base_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def stream_tag_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def _pace(interval: str | None) -> dict:
+    return {"available_now": interval is None, "processing_time": interval}
+
+
+def stream_tag_queue_job(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                         checkpoint: str | None = None, interval: str | None = None,
+                         phase_cap: int | None = tg.PHASE_ROW_CAP) -> DataFrame:
     """Stream the tag table through the put-away refresh; return the final queue."""
-    store = _store(spark, base_dir)
+    store = _store(spark, base_dir, store_root)
     static = _static(spark, base_dir, "erp_skus", "erp_phase_moves", "erp_tag_reads", "erp_epc", "bin_tags")
     q = stream_tag_queue(read_stream(spark, table_path(base_dir, "erp_tags"), "erp_tags"), static, store,
-                         new_run_folder(spark, "ckpt-stream-tag-queue"))
+                         checkpoint or new_run_folder(spark, "ckpt-stream-tag-queue"), phase_cap=phase_cap,
+                         **_pace(interval))
     q.awaitTermination()
     return store.read("tag_queue")
 
 
-def stream_epc_reads_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_epc_reads_job(spark: SparkSession, base_dir: str, sink: str | None = None,
+                         checkpoint: str | None = None, interval: str | None = None) -> DataFrame:
     """Stream the tag reads through the RFID extract; return the sink table."""
-    sink = new_run_folder(spark, "stream-epc-reads")
+    sink = sink or new_run_folder(spark, "stream-epc-reads")
     q = stream_epc_reads(read_stream(spark, table_path(base_dir, "erp_tag_reads"), "erp_tag_reads"),
                          read_table(spark, base_dir, "erp_epc"), sink,
-                         new_run_folder(spark, "ckpt-stream-epc-reads"))
+                         checkpoint or new_run_folder(spark, "ckpt-stream-epc-reads"), **_pace(interval))
     q.awaitTermination()
     return spark.read.parquet(sink)
 
 
-def stream_inventory_purge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_inventory_purge_job(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                               checkpoint: str | None = None, interval: str | None = None) -> DataFrame:
     """Stream the scans through the inventory purge; return the final queue."""
-    store = _store(spark, base_dir)
+    store = _store(spark, base_dir, store_root)
     q = stream_inventory_purge(read_stream(spark, table_path(base_dir, "bin_tags"), "bin_tags"), store,
-                               new_run_folder(spark, "ckpt-stream-inventory-purge"))
+                               checkpoint or new_run_folder(spark, "ckpt-stream-inventory-purge"), **_pace(interval))
     q.awaitTermination()
     return store.read("tag_queue")
 
 
-def stream_pick_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_pick_queue_job(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                          checkpoint: str | None = None, interval: str | None = None,
+                          header_cap: int | None = od.HEADER_CAP) -> DataFrame:
     """Stream suggestions into the picking queue; return its orders with their earliest date."""
-    store = _store(spark, base_dir)
+    store = _store(spark, base_dir, store_root)
     q = stream_pick_queue(read_stream(spark, table_path(base_dir, "erp_suggestions"), "erp_suggestions"),
                           read_table(spark, base_dir, "erp_orders"), store,
-                          new_run_folder(spark, "ckpt-stream-pick-queue"))
+                          checkpoint or new_run_folder(spark, "ckpt-stream-pick-queue"), header_cap=header_cap,
+                          **_pace(interval))
     q.awaitTermination()
     return store.read("pick_queue").groupBy("order_id").agg(F.min("created_on").alias("created_on"))
 
 
-def stream_order_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_order_lines_job(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                           checkpoint: str | None = None, interval: str | None = None) -> DataFrame:
     """Stream suggestion lines into the stored lines; return the final lines."""
-    store = _store(spark, base_dir)
+    store = _store(spark, base_dir, store_root)
     q = stream_order_lines(
         read_stream(spark, table_path(base_dir, "erp_suggestion_lines"), "erp_suggestion_lines"),
         read_table(spark, base_dir, "erp_suggestions"), store,
-        new_run_folder(spark, "ckpt-stream-order-lines"))
+        checkpoint or new_run_folder(spark, "ckpt-stream-order-lines"), **_pace(interval))
     q.awaitTermination()
     return store.read("order_lines")
 
 
-def scheduled_refresh_job(spark: SparkSession, base_dir: str, cycles: int = 2,
-                          interval: str = "1 second", timeout_s: float = 600.0) -> DataFrame:
-    """Run the scheduled refresh for ``cycles`` ticks; return every cycle's summary."""
-    store = _store(spark, base_dir)
-    q = scheduled_refresh(spark, lambda: {n: read_table(spark, base_dir, n) for n in ERP_TABLES},
-                          store, new_run_folder(spark, "ckpt-scheduled-refresh"), interval, max_cycles=cycles)
-    deadline = time.monotonic() + timeout_s
+def scheduled_refresh_job(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                          checkpoint: str | None = None, interval: str = "270 seconds", cycles: int | None = 1,
+                          phase_cap: int | None = tg.PHASE_ROW_CAP,
+                          header_cap: int | None = od.HEADER_CAP) -> DataFrame:
+    """Refresh the warehouse every ``interval``; return the summary rows of every cycle in the store.
+
+    Returns after ``cycles`` cycles; with None it runs until it is stopped.  The
+    first cycle begins at once.  cycle_version is the version that a cycle published.
+    """
+    store, published = _store(spark, base_dir, store_root), []
+    q = scheduled_refresh(spark, lambda: _static(spark, base_dir, *ERP_TABLES), store,
+                          checkpoint or new_run_folder(spark, "ckpt-scheduled-refresh"), interval, max_cycles=cycles,
+                          published=published, phase_cap=phase_cap, header_cap=header_cap)
     try:
-        while time.monotonic() < deadline:
-            if q.exception() is not None:
-                raise q.exception()
-            if store.last_batch("scheduled_refresh") >= cycles - 1 and not q.status["isTriggerActive"]:
+        while cycles is None or len(published) < cycles:
+            if q.awaitTermination(1):
                 break
-            q.awaitTermination(0.5)
     finally:
         q.stop()
-    return store.read("refresh_summary").withColumn("cycle_version", F.lit(store.version))
+    version = F.regexp_extract("_metadata.file_path", r"/refresh_summary/v([0-9]+)-", 1)
+    return store.read("refresh_summary").withColumn("cycle_version", version.try_cast("bigint"))

@@ -11,6 +11,8 @@ from binwise import jobs
 from binwise.plans import allocation as al
 from binwise.plans.stock import stock_by_bin
 
+from compare import duck, rows_of_duck
+
 from compare import duck
 
 D = dt.date(2026, 5, 1)
@@ -160,18 +162,18 @@ def test_apply_assignments_changes_only_bins(spark, sf001):
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_segmented_scans_equal_windows(spark, request, which):
-    """Forcing the range-partitioned scans (limit 0) gives the window results."""
+    """The scans give the window results however the lines are spread."""
     base = request.getfixturevalue(which)
     lines, queue, tags = (jobs._t(spark, base, n) for n in ("order_lines", "pick_queue", "bin_tags"))
     demand = al.demand_lines(lines, queue)
     stock = stock_by_bin(tags)
-    for limit in (0, 1):
-        a = collections.Counter(tuple(r) for r in al.allocate_by_quantity(demand, stock, limit=limit).collect())
-        b = collections.Counter(tuple(r) for r in al.allocate_by_quantity(demand, stock).collect())
-        assert a == b
-        p = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue, limit=limit).collect())
-        q = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue).collect())
-        assert p == q
+    by_quantity = rows_of_duck(duck(base), al.BIN_ALLOCATION_BY_QUANTITY_SQL)
+    positions = rows_of_duck(duck(base), al.DEMAND_POSITIONS_SQL)
+    for partitions in (None, 3, 17):
+        a = collections.Counter(tuple(r) for r in al.allocate_by_quantity(demand, stock, partitions).collect())
+        assert collections.Counter(r[:4] for r in a.elements()) == by_quantity
+        p = collections.Counter(tuple(r) for r in al.demand_positions(lines, queue, partitions).collect())
+        assert p == positions
 
 
 def test_settled_state():

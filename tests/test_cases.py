@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from binwise.functions import columns as C
@@ -134,29 +135,33 @@ def test_global_row_number_matches_window(spark):
 
 
 def test_segmented_scan_with_one_hot_key(spark):
-    from binwise.operators.scan import segmented_scan, window_scan
-    # One key holds most rows, so it spans several range partitions.
+    from binwise.operators.scan import segmented_scan
+    # One key, and the rows without a key, span several range partitions.
     df = spark.range(0, 6000).select(
-        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise((F.col("id") % 7).cast("string")).alias("k"),
+        F.when(F.col("id") % 10 < 4, F.lit("hot")).when(F.col("id") % 10 > 5, (F.col("id") % 7).cast("string")).alias("k"),
         F.col("id").alias("o"), (F.col("id") % 5).alias("v"),
         F.when(F.col("id") % 97 == 0, F.col("id")).alias("f"))
     args = ("k", [F.col("o").asc()], {"run": "v"}, {"fill": "f"}, "pos")
-    seg = {tuple(r) for r in segmented_scan(df, *args, partitions=9).collect()}
-    win = {tuple(r) for r in window_scan(df, *args).collect()}
+    seg = {tuple(r) for r in segmented_scan(df, *args, partitions=9)
+           .select("k", "o", "v", "f", "pos", "run", "fill").collect()}
+    w = Window.partitionBy("k").orderBy("o")
+    win = {tuple(r) for r in df.withColumns({"pos": F.row_number().over(w), "run": F.sum("v").over(w),
+                                             "fill": F.last("f", ignorenulls=True).over(w)})
+           .select("k", "o", "v", "f", "pos", "run", "fill").collect()}
     assert seg == win
 
 
-def test_nth_largest_by_ranges_matches_top_n(spark, sf001):
-    from binwise.operators.relational import nth_largest, nth_largest_by_ranges
+def test_nth_largest(spark, sf001):
+    from binwise.operators.relational import nth_largest
     from binwise.sources.tables import read_table
     moves = read_table(spark, sf001, "erp_phase_moves").select("prod_order")
-    total = moves.where(F.col("prod_order").isNotNull()).count()
+    values = sorted((r[0] for r in moves.collect() if r[0] is not None), reverse=True)
+    total = len(values)
     for n in (1, 2, 17, 300, total - 1, total, total + 5):
-        assert nth_largest_by_ranges(moves, "prod_order", n, partitions=5) == \
-            nth_largest(moves, "prod_order", n)
+        assert nth_largest(moves, "prod_order", n, partitions=5) == values[min(n, total) - 1]
     # Many repeats of one value, so the n-th row sits inside a run of ties.
     tied = spark.createDataFrame([("b",)] * 50 + [("a",)] * 3 + [("c",)] * 2, "v string")
-    assert [nth_largest_by_ranges(tied, "v", n, partitions=3) for n in (1, 2, 3, 52, 53, 60)] == \
+    assert [nth_largest(tied, "v", n, partitions=3) for n in (1, 2, 3, 52, 53, 60)] == \
         ["c", "c", "b", "b", "a", "a"]
 
 
@@ -166,8 +171,11 @@ def test_stamps_and_ages_ignore_the_session_time_zone(spark, sf001):
     before = spark.conf.get("spark.sql.session.timeZone")
     seen = set()
     try:
-        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo", "America/New_York"):
             spark.conf.set("spark.sql.session.timeZone", tz)
+            # This time does not exist in New York: its clocks go forward then.
+            stamp = spark.range(1).select(C.parse_stamp(F.lit("08/03/2026 02:30")).cast("string")).first()[0]
+            assert stamp == "2026-03-08 02:30:00"
             seen.add((spark.range(1).select(C.load_stamp(RUN)).first()[0],
                       tuple(sorted(map(tuple, jobs.queue_backlog_age(spark, sf001, as_of=as_of).collect()))),
                       tuple(sorted(map(tuple, jobs.put_away_lead_time(spark, sf001).collect())))))

@@ -56,3 +56,7 @@ def test_allocation_has_one_shuffle_by_sku(spark, sf001):
     text = plan_text(jobs.bin_allocation(spark, sf001))
     assert "MapInPandas" in text and "hashpartitioning(sku" in text
     assert "BatchEvalPython" not in text
+
+
+def test_last_read_aggregates_by_hash(spark, sf001):
+    assert "SortAggregate" not in plan_text(jobs.last_read_per_tag(spark, sf001))

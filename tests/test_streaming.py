@@ -56,7 +56,7 @@ def test_tag_queue_stream_adds_each_tag_once(spark, sf001, tmp_path):
                                 stamp=lambda: RUN)
         q.awaitTermination()
     store.refresh()
-    assert store.last_batch("stream_tag_queue") == 2
+    assert store.last_batch(sj.writer_id("stream_tag_queue", ckpt)) == 2
     batch = tg.tag_queue_refresh(read_table(spark, sf001, "erp_tags"), static["erp_skus"],
                                  static["erp_phase_moves"], static["erp_tag_reads"], static["erp_epc"],
                                  static["bin_tags"], read_table(spark, sf001, "tag_queue"), RUN)
@@ -127,17 +127,31 @@ def test_order_lines_stream_keeps_lines_of_new_orders(spark, sf001, tmp_path):
     assert got == Counter(tuple(r) for r in start.unionByName(want).collect())
 
 
-def test_scheduled_refresh_runs_cycles(spark, sf0001):
-    summary = sj.scheduled_refresh_job(spark, sf0001, cycles=2)
-    rows = summary.collect()
-    assert len(rows) == 8
-    by_table = {}
+def test_scheduled_refresh_goes_on_after_a_stop(spark, sf0001, tmp_path):
+    again = {"store_root": str(tmp_path / "store"), "checkpoint": str(tmp_path / "ticks"), "interval": "1 second"}
+    first = sj.scheduled_refresh_job(spark, sf0001, cycles=2, **again).collect()
+    assert Counter(r["cycle_version"] for r in first) == {0: 4, 1: 4}
+    rows = sj.scheduled_refresh_job(spark, sf0001, cycles=1, **again).collect()
+    assert Counter(r["cycle_version"] for r in rows) == {0: 4, 1: 4, 2: 4}
+    # Later cycles see the same ERP snapshot: no new orders or lines.
     for r in rows:
-        by_table.setdefault(r["table_name"], []).append(r)
-    # The second cycle sees the same ERP snapshot: no new orders or lines.
-    pick = sorted(by_table["pick_queue"], key=lambda r: r["rows_before"])
-    assert pick[0]["rows_added"] >= 0 and min(r["rows_added"] for r in pick) == 0
-    assert min(r["rows_added"] for r in by_table["order_lines"]) == 0
+        if r["cycle_version"] and r["table_name"] in ("pick_queue", "order_lines"):
+            assert r["rows_added"] == 0
+
+
+def test_new_checkpoint_on_an_old_store_loses_nothing(spark, sf001, tmp_path):
+    src = tmp_path / "sugg"
+    files = _split(f"{sf001}/erp_suggestions.parquet", src, 2)
+    orders, store = read_table(spark, sf001, "erp_orders"), jobs.open_store(spark, sf001, str(tmp_path / "store"))
+    for n, name in enumerate(files):
+        folder = tmp_path / f"part{n}"
+        folder.mkdir()
+        pq.write_table(pq.read_table(name), folder / "rows.parquet")
+        sj.stream_pick_queue(sj.read_stream(spark, str(folder), "erp_suggestions"), orders, store,
+                             str(tmp_path / f"ckpt{n}"), stamp=lambda: RUN).awaitTermination()
+    waiting = (read_table(spark, sf001, "erp_suggestions").where("company = 1 AND status = 2")
+               .join(store.read("pick_queue"), "order_id", "left_anti"))
+    assert waiting.isEmpty()
 
 
 def test_pick_queue_stream_returns_each_order_once(spark, odd_dir):

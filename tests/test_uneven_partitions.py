@@ -35,7 +35,7 @@ def uneven(spark):
         spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("limit", [al.WINDOW_KEY_LIMIT, 10])
+@pytest.mark.parametrize("limit", [al.SCANNED_LINES, 10])
 def test_historical_rule(uneven, sf001, limit):
     lines, queue, tags = (jobs._t(uneven, sf001, n) for n in ("order_lines", "pick_queue", "bin_tags"))
     alloc = al.allocate_bins(al.demand_lines(lines, queue), stock_by_bin(tags), limit=limit)
