@@ -60,7 +60,7 @@ def test_summary_counts(spark, sf001, cap):
     con = duck(sf001)
     rows = {r["table_name"]: r for r in
             jobs.refresh_summary(spark, sf001, run_ts=RUN, phase_cap=cap, header_cap=cap).collect()}
-    count = lambda sql: con.sql(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    count = lambda sql: con.sql(f"SELECT count(*) FROM ({sql})").fetchall()[0][0]
     assert rows["tag_queue"]["rows_added"] == count(tags.TAG_QUEUE_REFRESH_SQL.format(loaded_at=STAMP))
     assert rows["line_snapshot"]["rows_added"] == count(orders.OPEN_LINE_SNAPSHOT_SQL.format(loaded_at=STAMP))
     assert rows["order_lines"]["rows_added"] == count(orders.ORDER_LINE_INCREMENT_SQL.format(loaded_at=STAMP))
