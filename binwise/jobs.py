@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwise.plans import allocation as al
 from binwise.plans import cycle as cy
+from binwise.plans import demand as dm
 from binwise.plans import orders as od
+from binwise.plans import picking as pk
+from binwise.plans import pieces as pc
 from binwise.plans import stock as st
 from binwise.plans import tags as tg
 from binwise.schemas import STATE_TABLES
@@ -439,6 +442,62 @@ def overdue_invoices(spark, base_dir, as_of=None):
     return od.overdue_invoices(_t(spark, base_dir, "erp_suggestions"), as_of or _dt.date.today())
 
 
+def order_line_resync(spark, base_dir, run_ts=None, store_root: str | None = None):
+    """Bring the stored order lines in line with the ERP, publish and return them."""
+    store = open_store(spark, base_dir, store_root)
+    before = store.row_count("order_lines")
+    lines = od.order_line_resync(store.read("order_lines"), _t(spark, base_dir, "erp_suggestion_lines"),
+                                 _t(spark, base_dir, "erp_suggestions"), run_ts or _now())
+    _, _, n = replace_sink(store, "order_lines", lines, writer="order_line_resync")
+    log.info("order lines: %d before, %d after, version %d", before, n, store.version)
+    return store.read("order_lines")
+
+
+def sku_affinity(spark, base_dir, min_orders: int = 5):
+    """SKUs often ordered together."""
+    return dm.sku_affinity(_t(spark, base_dir, "erp_suggestion_lines"), min_orders)
+
+
+def sku_demand_forecast(spark, base_dir, as_of="2026-12-06"):
+    """Expected demand of each SKU in the four weeks after ``as_of``."""
+    return dm.sku_demand_forecast(_t(spark, base_dir, "erp_suggestion_lines"), _t(spark, base_dir, "erp_suggestions"), as_of)
+
+
+def put_away_for_orders(spark, base_dir):
+    """Waiting pieces to shelve first, with the order line that lacks each."""
+    return pk.put_away_for_orders(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"), _demand(spark, base_dir))
+
+
+def pick_batches(spark, base_dir, max_pieces: int = 50):
+    """Queued orders in batches that one picker collects in a single walk."""
+    return pk.pick_batches(order_pick_list(spark, base_dir), _t(spark, base_dir, "pick_queue"), max_pieces)
+
+
+# -- pieces ----------------------------------------------------------------
+
+def piece_trace(spark, base_dir):
+    """Every piece from tag to shelf."""
+    return pc.piece_trace(*[_t(spark, base_dir, t) for t in ("erp_tags", "erp_tag_reads", "tag_queue", "bin_tags")])
+
+
+def piece_locations(spark, base_dir, store_root: str | None = None):
+    """Write and return the stock table with one row per piece, in its last bin."""
+    store = open_store(spark, base_dir, store_root)
+    places = pc.piece_locations(_t(spark, base_dir, "bin_tags"), _t(spark, base_dir, "erp_tags"))
+    replace_sink(store, "piece_locations", places, writer="piece_locations")
+    return store.read("piece_locations")
+
+
+def tag_queue_repair(spark, base_dir, store_root: str | None = None):
+    """Reduce the put-away queue to one row per tag, publish and return it."""
+    store = open_store(spark, base_dir, store_root)
+    before = store.row_count("tag_queue")
+    repaired = pc.tag_queue_repair(store.read("tag_queue"), _t(spark, base_dir, "bin_tags"))
+    _, _, n = replace_sink(store, "tag_queue", repaired, writer="tag_queue_repair")
+    log.info("put-away queue: %d repeated rows removed, version %d", before - n, store.version)
+    return store.read("tag_queue")
+
+
 # -- cycle -----------------------------------------------------------------
 
 def refresh_summary(spark, base_dir, run_ts=None, store_root: str | None = None,

@@ -114,6 +114,31 @@ def order_line_increment(snapshot: DataFrame, order_lines: DataFrame) -> DataFra
     return anti_join(snapshot, order_lines, "order_id")
 
 
+def order_line_resync(order_lines: DataFrame, sugg_lines: DataFrame, sugg: DataFrame, run_ts) -> DataFrame:
+    """The stored order lines as the ERP has them now, with the bins already assigned.
+
+    Brings in changed quantities and lines added since, drops the lines of finished
+    orders, and gives a line the bin stored for its order and SKU.
+    """
+    placed = F.when(~F.col("bin").isin("", BIN_TO_COMPUTE), F.col("bin"))
+    bins = (order_lines.groupBy("order_id", "sku").agg(F.min(placed).alias("placed")).where(F.col("placed").isNotNull()))
+    return (semi_join(own(sugg_lines), active_suggestions(sugg), "order_id")
+            .join(bins, ["order_id", "sku"], "left")
+            .select("order_id", "sku", "qty_suggested", "qty_checked",
+                    outstanding_need("qty_suggested", "qty_checked").alias("need"),
+                    load_stamp(run_ts).alias("loaded_at"),
+                    F.coalesce("placed", F.lit(BIN_TO_COMPUTE)).alias("bin")))
+
+
+ORDER_LINE_RESYNC_SQL = """
+WITH b AS (SELECT order_id, sku, min(bin) AS bin FROM order_lines WHERE bin NOT IN ('', 'a calcular') GROUP BY ALL)
+SELECT l.order_id, l.sku, l.qty_suggested, l.qty_checked, l.qty_suggested - l.qty_checked AS need,
+       '{loaded_at}' AS loaded_at, coalesce(b.bin, 'a calcular') AS bin
+FROM erp_suggestion_lines l LEFT JOIN b ON b.order_id = l.order_id AND b.sku = l.sku
+WHERE l.company = 1 AND l.order_id IN (SELECT order_id FROM erp_suggestions WHERE company = 1 AND status IN (2, 3, 5))
+"""
+
+
 def unqueued_active_orders(sugg: DataFrame, pick_queue: DataFrame) -> DataFrame:
     """Order ids of active company suggestions not in the picking queue."""
     return anti_join(active_suggestions(sugg), pick_queue, "order_id").select("order_id")

@@ -71,6 +71,8 @@ LINE_SNAPSHOT = ORDER_LINES
 REFRESH_SUMMARY = _s(("table_name", S), ("rows_before", L), ("rows_added", L),
                      ("rows_removed", L), ("rows_after", L), ("loaded_at", S))
 
+PIECE_LOCATIONS = _s(("barcode", S), ("sku", S), ("bin", S), ("last_seen_at", TS))
+
 BIN_ENTRY = _s(("bin_rank", I), ("bin", S), ("balance", L))
 BIN_LIST = ArrayType(BIN_ENTRY, True)
 
@@ -89,6 +91,7 @@ TABLES: dict[str, StructType] = {
     "order_lines": ORDER_LINES,
     "line_snapshot": LINE_SNAPSHOT,
     "refresh_summary": REFRESH_SUMMARY,
+    "piece_locations": PIECE_LOCATIONS,
 }
 
 # State tables a refresh cycle rewrites; the rest are read-only inputs.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from binwise import jobs
-from binwise.plans import allocation, orders, stock, tags
+from binwise.plans import allocation, demand, orders, picking, pieces, stock, tags
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
@@ -57,6 +57,10 @@ CASES = {
     "rep_open_orders": (jobs.rep_open_orders, orders.REP_OPEN_ORDERS_SQL),
     "suggestion_status_counts": (jobs.suggestion_status_counts, orders.SUGGESTION_STATUS_COUNTS_SQL),
     "put_away_bin_suggestion": (jobs.put_away_bin_suggestion, stock.PUT_AWAY_BIN_SUGGESTION_SQL),
+    "piece_trace": (jobs.piece_trace, pieces.PIECE_TRACE_SQL),
+    "piece_locations": (jobs.piece_locations, pieces.PIECE_LOCATIONS_SQL),
+    "put_away_for_orders": (jobs.put_away_for_orders, picking.PUT_AWAY_FOR_ORDERS_SQL),
+    "sku_affinity": (jobs.sku_affinity, demand.SKU_AFFINITY_SQL),
     "pick_load_by_aisle": (jobs.pick_load_by_aisle, allocation.PICK_LOAD_BY_AISLE_SQL),
 }
 
