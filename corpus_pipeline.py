@@ -19,6 +19,8 @@ from binwise.session import shared_path
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language can't be told: those without a letter."""
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found, score = free_name(docs, "_found"), free_name(docs, "_score")
     labelled = language_id.add_language(docs, model, lang_col=found, score_col=score)
     return labelled.where(F.col(found) != language_id.UNDETERMINED).select(*docs.columns)

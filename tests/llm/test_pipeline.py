@@ -22,3 +22,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert coder.decode(out[1]) == rows[0][1]
     text = coder.decode(out[6])
     assert text.startswith("le chien écrit à ") and "jo.5" not in text
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "a cat", None), (2, "12 34", None), (3, None, None), (4, "é", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 4]
