@@ -73,7 +73,8 @@ def add_fingerprints(docs: DataFrame, shingle: int, text_col: str = "text",
 
 
 def bits_apart(a: np.ndarray, b) -> np.ndarray:
-    return np.bitwise_count(np.bitwise_xor(a, b))
+    """Differing bits of signed 64-bit fingerprints.  numpy counts the bits of the absolute value of a signed number."""
+    return np.bitwise_count(np.bitwise_xor(a, b).view(np.uint64))
 
 
 class VantageTree:
@@ -165,11 +166,14 @@ def close_links(points: DataFrame, reach: int, shard_rows: int = 32_768, sample_
 
     ``points`` has one row (id, fingerprint) for each distinct fingerprint.
     Not every close pair is a link, but its two ends are always connected.  The
-    tree that deals the points out is built from at most ``sample_rows`` of them.
+    tree that deals the points out is built from about ``sample_rows`` of them, drawn by hash.
     """
     spark = points.sparkSession
-    leaves = -(-points.count() // shard_rows)
-    sample = points.orderBy(F.xxhash64("fingerprint", F.lit(7))).limit(sample_rows).select("fingerprint").toPandas()
+    total = points.count()
+    leaves = -(-total // shard_rows)
+    drawn = points if total <= sample_rows else points.where(
+        F.abs(F.xxhash64("fingerprint", F.lit(7)) / 2.0**63) < sample_rows / total)
+    sample = drawn.select("fingerprint").sort("fingerprint").toPandas()
     tree = VantageTree(sample["fingerprint"].to_numpy(np.int64), leaves)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
