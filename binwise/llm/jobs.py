@@ -5,10 +5,13 @@ Every job takes ``(spark, folder)``, where the folder holds one Parquet table pe
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwise.llm import bpe, decontamination, language_id, passages, pseudonyms, quality, secret_scan, simhash
+from binwise.llm import (ball_search, bpe, decontamination, language_id, passages, prefix_bpe, pseudonyms, quality,
+                         secret_scan, simhash, vector_codes)
 from binwise.llm.topk_search import top_k
 from binwise.llm.url_rules import judge_urls
 from binwise.session import checkpoint_root, shared_path
@@ -33,12 +36,17 @@ def _id_remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 5 vectors with the highest inner product for every fiftieth vector."""
+def _whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors without a missing component, as whole numbers."""
     x = F.col("embedding")
     finite = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))
-    vectors = (_table(spark, folder, "embeddings").where(x.isNotNull() & F.forall(x, finite))
-               .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * VECTOR_STEPS)).alias("embedding")))
+    return (_table(spark, folder, "embeddings").where(x.isNotNull() & F.forall(x, finite))
+            .withColumn("embedding", F.transform(x, lambda v: F.floor(v.cast("double") * VECTOR_STEPS))))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every fiftieth vector."""
+    vectors = _whole_vectors(spark, folder).select("vec_id", "embedding")
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), 5)
 
 
@@ -121,3 +129,26 @@ def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None
             .select("doc_id", *map(count, kinds[:3]),
                     F.sha2(line(F.filter("spans", lambda s: s["place"] <= 3)), 256).alias("base_sha256"),
                     line("spans").alias("spans")))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its squared error and the error of all vectors of its label."""
+    coded, books = vector_codes.compress(_whole_vectors(spark, folder).select("vec_id", "label", "embedding"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    coded = coded.select("vec_id", "label", F.aggregate("errors", F.lit(0).cast("long"), lambda a, b: a + b).alias("error"),
+                         F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")))
+
+
+def multilingual_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `token_round_trip`, with the vocabulary for many languages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return prefix_bpe.round_trip(docs, prefix_bpe.read_ranks()).drop("text")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that share the most telling words with each benchmark item."""
+    return ball_search.ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
