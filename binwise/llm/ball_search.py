@@ -139,7 +139,7 @@ def _by_number(lists: pa.ChunkedArray, vocabulary: pa.Array) -> tuple[np.ndarray
 
 
 def ranked_search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", query_col: str = "item_id",
-                  text_col: str = "text", shard_docs: int = 8192, block_queries: int = 4096) -> DataFrame:
+                  text_col: str = "text", shard_docs: int = 4096, block_queries: int = 4096) -> DataFrame:
     """Rows (query id, rank, doc id, score): the ``k`` documents with the highest scores above 0 for each query.
 
     N documents have a term, L is the number of all their terms.  A term in df of them

@@ -165,11 +165,16 @@ def stream_pick_queue(sugg_stream: DataFrame, orders: DataFrame, store: TableSto
                 available_now, processing_time)
 
 
-STREAM_START_LINES = "order_lines_at_start"
+STREAM_START_LINES, WAITING_LINES = "order_lines_at_start", "lines_without_suggestion"
 
 
-def stream_order_lines(lines_stream: DataFrame, sugg: DataFrame, store: TableStore, checkpoint: str,
-                       stamp: Callable[[], object] = current_run_ts,
+def _read_if_any(store: TableStore, table: str, schema) -> DataFrame:
+    folders = store.folders(table) if table in store.tables() else []
+    return store.spark.read.schema(schema).parquet(*folders) if folders else store.spark.createDataFrame([], schema)
+
+
+def stream_order_lines(lines_stream: DataFrame, sugg_stream: DataFrame, load_sugg: Callable[[], DataFrame],
+                       store: TableStore, checkpoint: str, stamp: Callable[[], object] = current_run_ts,
                        available_now: bool = True, processing_time: str = "270 seconds"):
     """Append open lines of orders that were not stored when the stream began.
 
@@ -178,20 +183,33 @@ def stream_order_lines(lines_stream: DataFrame, sugg: DataFrame, store: TableSto
     that arrive in different batches are all kept.  The starting lines are
     recorded once as a table of the store that references the same folders,
     so restarts judge against the same set.
+
+    A line and the suggestion of its order may arrive in either order.  Each
+    batch reads the suggestions anew with ``load_sugg``; lines without any are
+    kept in a table of waiting lines, published together with the stored
+    lines, and every later batch tries them again.  ``sugg_stream`` makes newly
+    arrived suggestions start a batch even if no line comes with them.
     """
     writer = writer_id("stream_order_lines", checkpoint)
-    at_start = f"{STREAM_START_LINES}:{checkpoint}"
+    at_start, waiting = f"{STREAM_START_LINES}:{checkpoint}", f"{WAITING_LINES}:{checkpoint}"
     if at_start not in store.tables():
         store.commit({at_start: ("replace", store.folders("order_lines"), None)}, writer=writer)
+    schema = TABLES["erp_suggestion_lines"]
+    arrivals = lines_stream.select(F.struct(*schema.names).alias("line"))
+    arrivals = arrivals.unionByName(sugg_stream.select(F.lit(None).cast(arrivals.schema["line"].dataType).alias("line")))
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        start = store.spark.read.schema(TABLES["order_lines"]).parquet(*store.folders(at_start)) \
-            if store.folders(at_start) else store.read("order_lines").limit(0)
-        snap = od.open_line_snapshot(batch, sugg, stamp())
-        append_sink(store, "order_lines", od.order_line_increment(snap, start),
-                    writer=writer, batch_id=batch_id)
+        lines = (od.own(batch.where("line is not null").select("line.*"))
+                 .unionByName(_read_if_any(store, waiting, schema)))
+        sugg = load_sugg()
+        new = od.order_line_increment(od.open_line_snapshot(lines, sugg, stamp()),
+                                      _read_if_any(store, at_start, TABLES["order_lines"]))
+        added = store.write_folder("order_lines", new)
+        left = store.write_folder("waiting_lines", lines.join(sugg, ["company", "order_id"], "left_anti").select(*schema.names))
+        store.commit({"order_lines": ("append", [added], store.folder_rows(added)), waiting: ("replace", [left], None)},
+                     writer=writer, batch_id=batch_id)
 
-    return _run(lines_stream, _once_per_batch(store, writer, body), checkpoint,
+    return _run(arrivals, _once_per_batch(store, writer, body), checkpoint,
                 available_now, processing_time)
 
 
@@ -294,7 +312,8 @@ def stream_order_lines_job(spark: SparkSession, base_dir: str, store_root: str |
     store = _store(spark, base_dir, store_root)
     q = stream_order_lines(
         read_stream(spark, table_path(base_dir, "erp_suggestion_lines"), "erp_suggestion_lines"),
-        read_table(spark, base_dir, "erp_suggestions"), store,
+        read_stream(spark, table_path(base_dir, "erp_suggestions"), "erp_suggestions"),
+        lambda: read_table(spark, base_dir, "erp_suggestions"), store,
         checkpoint or new_run_folder(spark, "ckpt-stream-order-lines"), **_pace(interval))
     q.awaitTermination()
     return store.read("order_lines")

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from binwise import jobs
+from binwise.plans import orders as od
 from binwise.plans import tags as tg
 from binwise.sources.tables import read_table
 from binwise.streaming import jobs as sj
@@ -111,20 +112,51 @@ def test_pick_queue_stream_enters_each_order_once(spark, sf001, tmp_path):
     assert max(per_order.values()) == 1
 
 
-def test_order_lines_stream_keeps_lines_of_new_orders(spark, sf001, tmp_path):
-    from binwise.plans import orders as od
-    src = tmp_path / "lines"
-    _split(f"{sf001}/erp_suggestion_lines.parquet", src, 3)
-    store = jobs.open_store(spark, sf001, str(tmp_path / "store"))
-    sugg = read_table(spark, sf001, "erp_suggestions")
-    q = sj.stream_order_lines(sj.read_stream(spark, str(src), "erp_suggestion_lines", max_files=1), sugg,
-                              store, str(tmp_path / "ckpt"), stamp=lambda: RUN)
-    q.awaitTermination()
+def _order_line_stream(spark, folder, store, ckpt, **pace):
+    streams = (sj.read_stream(spark, f"{folder}/{name}", name, max_files=1) for name in ("erp_suggestion_lines", "erp_suggestions"))
+    return sj.stream_order_lines(*streams, lambda: read_table(spark, str(folder), "erp_suggestions"), store, ckpt,
+                                 stamp=lambda: RUN, **pace)
+
+
+def test_order_lines_stream_whichever_arrives_first(spark, sf001, tmp_path):
+    """Lines and suggestions arrive in turns, some in runs of their own, some while the stream runs."""
+    names = ("erp_suggestion_lines.parquet", "erp_suggestions.parquet")
+    parts = [_split(f"{sf001}/{name}", tmp_path / f"all-{name}", 4) for name in names]
+    live = tmp_path / "live"
+    for name in names:
+        (live / name).mkdir(parents=True)
+        (live / name.removesuffix(".parquet")).symlink_to(live / name)
+
+    def arrive(table, part):
+        pq.write_table(pq.read_table(parts[table][part]), live / names[table] / f".{part}")
+        (live / names[table] / f".{part}").rename(live / names[table] / f"{part}.parquet")
+
+    store, ckpt = jobs.open_store(spark, sf001, str(tmp_path / "store")), str(tmp_path / "ckpt")
+    arrive(0, 0)  # lines before any suggestion but the last ones
+    arrive(1, 3)
+    _order_line_stream(spark, live, store, ckpt).awaitTermination()
+    arrive(1, 0)  # suggestions alone
+    _order_line_stream(spark, live, jobs.open_store(spark, sf001, str(tmp_path / "store")), ckpt).awaitTermination()
+    store.refresh()
+    running = _order_line_stream(spark, live, store, ckpt, available_now=False, processing_time="1 second")
+    for table, part in ((0, 2), (1, 2), (0, 1), (0, 3), (1, 1)):
+        arrive(table, part)
+        running.processAllAvailable()
+    running.stop()
+    start = read_table(spark, sf001, "order_lines")
+    want = od.order_line_increment(od.open_line_snapshot(read_table(spark, sf001, "erp_suggestion_lines"),
+                                                         read_table(spark, sf001, "erp_suggestions"), RUN), start)
+    # A repeated suggestion repeats its lines only if both copies are there when the lines are stored.
+    got = {tuple(r) for r in store.read("order_lines").collect()}
+    assert got == {tuple(r) for r in start.unionByName(want).collect()}
+
+
+def test_order_lines_job_equals_the_increment(spark, sf001):
     start = read_table(spark, sf001, "order_lines")
     want = od.order_line_increment(od.open_line_snapshot(read_table(spark, sf001, "erp_suggestion_lines"),
-                                                         sugg, RUN), start)
-    got = Counter(tuple(r) for r in store.read("order_lines").collect())
-    assert got == Counter(tuple(r) for r in start.unionByName(want).collect())
+                                                         read_table(spark, sf001, "erp_suggestions"), RUN), start)
+    count = lambda df: Counter(tuple(r) for r in df.drop("loaded_at").collect())
+    assert count(sj.stream_order_lines_job(spark, sf001)) == count(start.unionByName(want))
 
 
 def test_scheduled_refresh_goes_on_after_a_stop(spark, sf0001, tmp_path):
