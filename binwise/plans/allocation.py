@@ -29,7 +29,7 @@ from binwise.session import checkpoint_root
 
 DEMAND_ORDER = ("created_on", "order_id", "need")
 # Lines of one SKU that a single task scans before the rest is decided in parallel.
-SCANNED_LINES = 2_000_000
+SCANNED_LINES = 500_000
 
 
 def demand_lines(order_lines: DataFrame, pick_queue: DataFrame) -> DataFrame:
@@ -91,6 +91,25 @@ _SCAN_SCHEMA = ALLOCATION_SCHEMA + ", settled boolean"
 _NOT_A_BIN = (None, "", BIN_TO_COMPUTE)
 
 
+def _rounds(need, position, balances, before):
+    """The rule's rounds over consecutive lines of one SKU.
+
+    ``before`` has each round's running sum over the SKU's earlier lines.  Returns
+    each line's last bin (its index) and a, and what the lines add to the running sums.
+    """
+    import numpy as np
+    n, c, a = need.copy(), position, np.zeros(len(need), np.int64)
+    last, added = np.full(len(need), -1), np.zeros(len(balances), np.int64)
+    for i, balance in enumerate(balances):
+        free = a == 0
+        last[free] = i
+        a = np.where(free & (c <= balance), c, a)
+        n = np.where(n > 0, n - a, 0)
+        c = np.cumsum(n) + before[i]
+        added[i] = n.sum()
+    return last, a, added
+
+
 def _settled(bal, carry, lines: int) -> bool:
     """Whether every later line of the SKU (need >= 1) stays unassigned.
 
@@ -160,15 +179,9 @@ def _allocation_scan(max_rank: int, prefix: int | None = None):
                     carry = np.concatenate((carry, np.zeros(m - len(carry), np.int64)))
                 pos = np.arange(pos_carry + 1, pos_carry + count + 1, dtype=np.int64)
                 pos_carry += count
-                n, c, a = needs[lo:hi].copy(), pos.copy(), np.zeros(count, np.int64)
-                binv = np.full(count, None, dtype=object)
-                for i in range(m):
-                    free = a == 0
-                    binv[free] = names[i]
-                    a = np.where(free & (c <= bal[i]), c, a)
-                    n = np.where(n > 0, n - a, 0)
-                    c = np.cumsum(n) + carry[i]
-                    carry[i] = c[-1]
+                last, a, added = _rounds(needs[lo:hi], pos, bal, carry)
+                carry[:m] += added
+                binv = np.array([*names, None], dtype=object)[last]
                 keep = (a != 0) | (m == max_rank)
                 keep &= np.fromiter((b not in _NOT_A_BIN for b in binv), bool, count)
                 if keep.any():
@@ -251,7 +264,7 @@ def allocate_bins(demand: DataFrame, stock: DataFrame, partitions: int | None =
     ``mapInPandas`` pass applies all rounds.  Only the scalar M reaches the
     driver; the plan has one shuffle and one sort whatever M is.
 
-    A SKU with more than ``limit`` lines is not scanned whole by one task:
+    No SKU with more than ``limit`` lines is scanned whole by one task:
     see :func:`_allocate_hot_skus`.
     """
     demand, stock = _written(demand), _written(stock)
@@ -277,7 +290,8 @@ def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, m
        dropped otherwise.  This is a column expression over the lines, so it
        runs in parallel however many lines the SKU has.
     4. A SKU that is not settled at its cut, or whose later lines include a
-       need below 1, is scanned again whole: exact, one task for that SKU.
+       need below 1, is computed round by round over ranges of its lines: see
+       :func:`_allocate_by_rounds`.
 
     The status rows number at most (lines / limit); the scanned prefix is
     checkpointed so both its uses read one result.
@@ -308,12 +322,73 @@ def _allocate_hot_skus(demand: DataFrame, ranked: DataFrame, heads: DataFrame, m
         F.col("line_position").alias("pos"))
     prefix_rows = (first.where(F.col("settled").isNull()).drop("settled")
                    .join(rescan, "sku", "left_anti"))
-    whole = _run_scan(heads.join(rescan, "sku", "left_semi"), demand.join(rescan, "sku", "left_semi"),
-                      max_rank, partitions).drop("settled")
+    whole = _allocate_by_rounds(placed.join(rescan, "sku"), heads.join(rescan, "sku"), max_rank, partitions)
     return (prefix_rows.unionByName(tail).unionByName(whole)
             .select("order_id", "sku", "bin", "bin_need", "pos"))
 
 
+def _allocate_by_rounds(placed: DataFrame, heads: DataFrame, max_rank: int, partitions: int | None) -> DataFrame:
+    """The rule for long SKUs, with the lines of each spread over many tasks.
+
+    A round needs the running sum of the round before over all earlier lines.
+    The lines, with their positions, are written once in ranges of demand
+    order.  Each round is then one parallel pass in which every range reports
+    what it adds to the running sum, and the sums of earlier ranges become
+    the start of later ones.  A pass computes the earlier rounds again from
+    their known starts instead of writing them, so nothing but the sums is
+    kept between passes and a lost task costs one range.
+
+    ``heads`` has the bins of these SKUs, each of which has more lines than a
+    task scans, so they are few and go to every task.
+    """
+    import numpy as np
+    import pandas as pd
+
+    bins = {r["sku"]: (r["bin_names"], np.array(r["balances"], np.int64)) for r in heads.collect()}
+    key = [F.col("sku"), *_demand_order()]
+    ranged = placed.repartitionByRange(partitions, *key) if partitions else placed.repartitionByRange(*key)
+    rows = (ranged.sortWithinPartitions(*key).withColumn("part", F.spark_partition_id())
+            .select("part", "sku", "order_id", F.coalesce("need", F.lit(0)).cast("bigint").alias("need"), "line_position")
+            .checkpoint())
+    before: dict[tuple[int, str], np.ndarray] = {}
+
+    def runs(batches, rounds: int):
+        """(rows, bin names, last bin, a) of each run of a SKU, and the sums of the last round at the end."""
+        sums: dict[tuple[int, str], np.ndarray] = {}
+        for batch in batches:
+            for at, run in batch.groupby(["part", "sku"], sort=False):
+                names, balances = bins.get(at[1], ((), np.zeros(0, np.int64)))
+                balances = balances[:rounds]
+                start = before.get(at, np.zeros(max_rank, np.int64))
+                so_far = sums.setdefault(at, np.zeros(len(balances), np.int64))
+                last, a, added = _rounds(run["need"].to_numpy(), run["line_position"].to_numpy(), balances,
+                                         start[:len(balances)] + so_far)
+                so_far += added
+                yield run, names, last, a
+        yield sums
+
+    def add_up(rounds: int):
+        def total(batches):
+            *_, sums = runs(batches, rounds)
+            found = [(*at, int(s[-1])) for at, s in sums.items() if len(s) == rounds]
+            yield pd.DataFrame(found, columns=["part", "sku", "total"])
+        return total
+
+    def allocate(batches):
+        for run, names, last, a in (x for x in runs(batches, max_rank) if isinstance(x, tuple)):
+            names = np.array([*names, None], dtype=object)[last]
+            keep = ((a != 0) | (last == max_rank - 1)) & np.array([b not in _NOT_A_BIN for b in names], bool)
+            yield pd.DataFrame({"order_id": run["order_id"], "sku": run["sku"], "bin": names, "bin_need": a,
+                                "pos": run["line_position"]})[keep]
+
+    for done in range(max((len(b) for b, _ in bins.values()), default=0)):
+        sums: dict[str, int] = {}
+        for part, sku, total in sorted(map(tuple, rows.mapInPandas(add_up(done + 1), "part int, sku string, total bigint").collect())):
+            before.setdefault((part, sku), np.zeros(max_rank, np.int64))[done] = sums.get(sku, 0)
+            sums[sku] = sums.get(sku, 0) + total
+    return rows.mapInPandas(allocate, ALLOCATION_SCHEMA)
+
+
 def bin_allocation(order_lines: DataFrame, pick_queue: DataFrame, bin_tags: DataFrame) -> DataFrame:
     """The historical rule over stored lines, queue and shelf scans."""
     alloc = allocate_bins(demand_lines(order_lines, pick_queue), stock_by_bin(bin_tags))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import random
 
 import pytest
 
@@ -223,3 +224,18 @@ def test_needs_below_one_after_the_cut(spark, limit):
     stock_df = spark.createDataFrame(stock, "bin string, sku string, balance bigint")
     got = collections.Counter(tuple(r)[:4] for r in al.allocate_bins(demand, stock_df, limit=limit).collect())
     assert got == rule_in_python(demand_rows, stock)
+
+
+@pytest.mark.parametrize("partitions", [None, 7])
+def test_unsettled_skus_are_spread_over_tasks(spark, partitions):
+    """Made-up rows: large bins keep the running sums of A and B low for long, needs of 0 keep C from settling."""
+    draw = random.Random(3)
+    day = dt.date(2026, 5, 1)
+    demand_rows = [(f"{draw.randrange(10**6):06d}", sku, day + dt.timedelta(days=draw.randrange(60)), draw.randrange(low, 5))
+                   for sku, n, low in (("A", 900, 1), ("B", 300, 1), ("C", 400, 0), ("D", 30, 1)) for _ in range(n)]
+    stock = [(f"{sku}-{i}", sku, k) for sku, all_k in (("A", (60, 40, 40, 9, 1)), ("B", (50, 30)), ("C", (5, 4, 3, 2, 1)), ("D", (3,)))
+             for i, k in enumerate(all_k)]
+    demand = spark.createDataFrame(demand_rows, "order_id string, sku string, created_on date, need bigint")
+    stock_df = spark.createDataFrame(stock, "bin string, sku string, balance bigint")
+    got = collections.Counter(tuple(r)[:4] for r in al.allocate_bins(demand, stock_df, partitions, limit=40).collect())
+    assert got == rule_in_python(demand_rows, stock)
