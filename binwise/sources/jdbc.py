@@ -71,10 +71,37 @@ def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append",
     df.write.format("jdbc").options(**opts).mode(mode).save()
 
 
+#: The column whose values spread each large ERP table over several connections.
+SPLIT_COLUMNS = {"erp_tags": "barcode", "erp_tag_reads": "barcode", "erp_epc": "epc_id", "erp_skus": "sku",
+                 "erp_phase_moves": "prod_order", "erp_suggestions": "order_id", "erp_suggestion_lines": "order_id",
+                 "erp_orders": "order_id"}
+
+
+def text_key_predicates(column: str, parts: int, endings: str = "0123456789ABCDEF") -> list[str]:
+    """Conditions that split a table by the last character of a text key.
+
+    Codes are numbered in sequence, so their last characters are evenly spread,
+    whatever their lengths and beginnings.  Every row, one without a key
+    included, meets exactly one condition.  LIKE is the same in every database,
+    while hash functions are not.
+    """
+    parts = min(parts, len(endings) + 1)
+    if parts <= 1:
+        return ["1 = 1"]
+    shares = [endings[i::parts - 1] for i in range(parts - 1)]
+    ends = lambda chars: " OR ".join(f"{column} LIKE '%{c}'" for c in chars)
+    return [f"({ends(share)})" for share in shares] + [f"({column} IS NULL OR NOT ({ends(endings)}))"]
+
+
 def read_erp_tables(spark: SparkSession, url: str, sources: dict[str, str],
-                    properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+                    properties: dict[str, str] | None = None, connections: int = 9,
+                    split_columns: dict[str, str] | None = None, fetch_size: int = 10_000) -> dict[str, DataFrame]:
     """Load ERP tables over JDBC, typed with the declared schemas.
 
+    Each table is read over ``connections`` connections at once, split by the
+    text column that ``split_columns`` names for it (by default its main
+    code); a table without one is read over a single connection.
+
     ``sources`` maps a table name of :mod:`binwise.schemas` to either a table
     name in the database or a SELECT that returns the declared column names
     (a query such as ``SELECT tag_code AS barcode, ...`` maps a source's
@@ -82,13 +109,16 @@ def read_erp_tables(spark: SparkSession, url: str, sources: dict[str, str],
     the same DataFrames as from Parquet.
     """
     from binwise.schemas import TABLES
-    out = {}
+    out, split_columns = {}, SPLIT_COLUMNS if split_columns is None else split_columns
     for name, source in sources.items():
-        if source.lstrip().lower().startswith("select"):
-            df = jdbc_query_scan(spark, url, source, properties)
-        else:
-            df = jdbc_table_scan(spark, url, source, properties=properties)
+        table = f"({source}) source_rows" if source.lstrip().lower().startswith("select") else source
+        options = {"fetchsize": str(fetch_size), **(properties or {})}
+        df = spark.read.jdbc(url, table, properties=options)
         by_lower = {c.lower(): c for c in df.columns}
+        if name in split_columns and connections > 1:
+            # The database may have the name in upper or lower case; its own quotes keep it as it is.
+            quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(by_lower[split_columns[name].lower()])
+            df = spark.read.jdbc(url, table, predicates=text_key_predicates(quoted, connections), properties=options)
         out[name] = df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                                 for f in TABLES[name]])
     return out

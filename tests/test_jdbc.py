@@ -7,7 +7,7 @@ import uuid
 import pytest
 
 from binwise import jobs
-from binwise.sources.jdbc import jdbc_bounds, jdbc_query_scan, jdbc_table_scan, jdbc_write
+from binwise.sources.jdbc import jdbc_bounds, jdbc_query_scan, jdbc_table_scan, jdbc_write, read_erp_tables
 
 DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -40,7 +40,6 @@ def test_refresh_cycle_from_jdbc_equals_parquet(spark, sf0001, url, tmp_path):
     import datetime as dt
 
     from binwise.plans.cycle import ERP_TABLES, refresh_cycle
-    from binwise.sources.jdbc import read_erp_tables
 
     props = {"driver": DRIVER}
     # Derby takes NULL strings only into its default (CLOB) string columns, and
@@ -54,3 +53,18 @@ def test_refresh_cycle_from_jdbc_equals_parquet(spark, sf0001, url, tmp_path):
     from_files = refresh_cycle(jobs.open_store(spark, sf0001, str(tmp_path / "b")),
                                jobs.erp_tables(spark, sf0001), run)
     assert sorted(map(tuple, from_db.collect())) == sorted(map(tuple, from_files.collect()))
+
+
+def test_a_table_is_read_over_several_connections(spark, url):
+    props = {"driver": DRIVER}
+    codes = [f"{i:05d}" for i in range(400)] + ["", " ", "7 ", "12a", "12A", "é", None, None]
+    rows = spark.createDataFrame([(code, i % 3, f"OP{i}") for i, code in enumerate(codes)], "EPC_ID string, N int, BARCODE string")
+    jdbc_write(rows, url, "CODES", properties=props, string_length=None)
+    for source in ("CODES", "SELECT EPC_ID, BARCODE FROM CODES"):
+        for connections, tasks in ((1, 1), (4, 4), (99, 17)):
+            df = read_erp_tables(spark, url, {"erp_epc": source}, props, connections)["erp_epc"]
+            assert df.rdd.getNumPartitions() == tasks
+            assert sorted((r["epc_id"] or "none", r["barcode"]) for r in df.collect()) == sorted(
+                (code or "none", f"OP{i}") for i, code in enumerate(codes))
+    sizes = read_erp_tables(spark, url, {"erp_epc": "CODES"}, props, 6)["erp_epc"].rdd.glom().map(len).collect()
+    assert max(sizes) <= 0.4 * len(codes)
