@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from binwise.plans import allocation as al
 from binwise.plans import cycle as cy
 from binwise.plans import demand as dm
+from binwise.plans import history as hs
 from binwise.plans import orders as od
 from binwise.plans import picking as pk
 from binwise.plans import pieces as pc
 from binwise.plans import stock as st
 from binwise.plans import tags as tg
 from binwise.schemas import STATE_TABLES
-from binwise.session import new_run_folder
+from binwise.session import checkpoint_root, new_run_folder
 from binwise.sources.sinks import replace_sink, append_sink
 from binwise.sources.store import TableStore
 from binwise.sources.tables import read_table, table_path
@@ -463,6 +464,11 @@ def sku_demand_forecast(spark, base_dir, as_of="2026-12-06"):
     return dm.sku_demand_forecast(_t(spark, base_dir, "erp_suggestion_lines"), _t(spark, base_dir, "erp_suggestions"), as_of)
 
 
+def demand_change_points(spark, base_dir):
+    """The weeks in which the demand for a SKU moved to a new level."""
+    return dm.demand_change_points(_t(spark, base_dir, "erp_suggestion_lines"), _t(spark, base_dir, "erp_suggestions"))
+
+
 def put_away_for_orders(spark, base_dir):
     """Waiting pieces to shelve first, with the order line that lacks each."""
     return pk.put_away_for_orders(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"), _demand(spark, base_dir))
@@ -473,6 +479,30 @@ def pick_batches(spark, base_dir, max_pieces: int = 50):
     return pk.pick_batches(order_pick_list(spark, base_dir), _t(spark, base_dir, "pick_queue"), max_pieces)
 
 
+def pick_route(spark, base_dir, max_pieces: int = 50):
+    """The bins of each picking batch in the order in which to walk them."""
+    checkpoint_root(spark)
+    pick_list = order_pick_list(spark, base_dir).checkpoint()
+    return pk.pick_route(pick_list, pk.pick_batches(pick_list, _t(spark, base_dir, "pick_queue"), max_pieces))
+
+
+# -- history ---------------------------------------------------------------
+
+def bin_history(spark, base_dir):
+    """Every stay of a piece in a bin, with the pieces in that bin when it began."""
+    return hs.bin_history(_t(spark, base_dir, "bin_tags"))
+
+
+def put_away_survival(spark, base_dir, as_of: str | None = None):
+    """The share of queued pieces that still wait to be shelved after each number of hours."""
+    return hs.put_away_survival(_t(spark, base_dir, "tag_queue"), _t(spark, base_dir, "bin_tags"), as_of)
+
+
+def shelving_sessions(spark, base_dir, gap_minutes: int = 30):
+    """Put-away work in sessions per user, with pace and idle time."""
+    return hs.shelving_sessions(_t(spark, base_dir, "bin_tags"), gap_minutes)
+
+
 # -- pieces ----------------------------------------------------------------
 
 def piece_trace(spark, base_dir):

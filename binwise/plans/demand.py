@@ -5,6 +5,10 @@ Both read all suggestion lines of the company, whatever became of the order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +77,72 @@ def sku_demand_forecast(sugg_lines: DataFrame, sugg: DataFrame, as_of, days: int
     steps = F.round(F.pow(F.lit(0.5), F.col("age") / half_life) * WEIGHT_STEPS).cast("long")
     expected = F.sum(F.col("qty_suggested") * steps).cast("double") * days / span
     return demand.groupBy("sku").agg(F.greatest(F.coalesce(expected, F.lit(0.0)), F.lit(0.0)).alias("forecast_qty"))
+
+
+#: Weeks that a level of demand lasts at least.
+LEVEL_WEEKS = 4
+
+
+def change_points(series: np.ndarray, shortest: int = LEVEL_WEEKS) -> list[int]:
+    """Where ``series`` moves to a new level, as indexes of the levels' first values.
+
+    The levels, each of ``shortest`` values or more, have the least sum of squared
+    deviations from their means plus 3 v ln(n) for each cut, where v is half the mean
+    squared difference between neighbours.  Of equal sums fewer cuts win, then earlier ones.
+    """
+    n = len(series)
+    if n < 2 * shortest:
+        return []
+    penalty = 3 * np.mean(np.diff(series) ** 2) / 2 * np.log(n)
+    sums, squares = (np.concatenate(([0.0], np.cumsum(x))) for x in (series, series ** 2.0))
+    # For each beginning of a last part of the series: the least sum, its cuts, and the next level's beginning.
+    best, cuts, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.full(n + 1, n)
+    best[n] = 0
+    for start in range(n - shortest, -1, -1):
+        ends = np.arange(start + shortest, n + 1)
+        spread = squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start)
+        total = np.maximum(spread, 0) + best[ends] + np.where(ends < n, penalty, 0)
+        number = cuts[ends] + (ends < n)
+        ties = np.flatnonzero(total <= total.min() + 1e-9 * abs(total.min()))
+        first = ties[np.lexsort((ends[ties], number[ties]))[0]]
+        best[start], cuts[start], following[start] = total[first], number[first], ends[first]
+    found = [int(following[0])]
+    while found[-1] < n:
+        found.append(int(following[found[-1]]))
+    return found[:-1]
+
+
+def demand_change_points(sugg_lines: DataFrame, sugg: DataFrame) -> DataFrame:
+    """The weeks in which the demand for a SKU moved to a new level, with the levels beside them.
+
+    Demand is summed by SKU and week first, so a task holds one number a week for each of
+    its SKUs, however often they are ordered.  Whole weeks between the first and the last
+    day with demand count; weeks without demand are 0.
+    """
+    checkpoint_root(sugg_lines.sparkSession)
+    dated = own(sugg).groupBy("order_id").agg(F.min("created_on").alias("day"))
+    daily = (own(sugg_lines).join(dated, "order_id").where("sku is not null and day is not null")
+             .groupBy("sku", "day").agg(F.sum("qty_suggested").alias("quantity")).checkpoint())
+    span = daily.select(F.date_trunc("week", F.date_add(F.min("day"), 6)).cast("date").alias("first"),
+                        F.date_trunc("week", F.date_add(F.max("day"), 1)).cast("date").alias("end")).first()
+    weeks = (span["end"] - span["first"]).days // 7 if span["first"] else 0
+    week = F.floor(F.datediff("day", F.lit(span["first"])) / 7).cast("int")
+    series = (daily.where((F.col("day") >= F.lit(span["first"])) & (F.col("day") < F.lit(span["end"])))
+              .groupBy("sku", week.alias("week")).agg(F.sum("quantity").alias("quantity"))
+              .groupBy("sku").agg(F.collect_list(F.struct("week", "quantity")).alias("demand"))
+              .select("sku", F.col("demand.week").alias("week"), F.col("demand.quantity").alias("quantity")))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for sku, at, quantity in zip(batch["sku"], batch["week"], batch["quantity"]):
+                demand = np.zeros(weeks)
+                demand[at] = quantity
+                points = change_points(demand)
+                levels = [float(part.mean()) for part in np.split(demand, points)]
+                found += zip([sku] * len(points), points, levels, levels[1:])
+            yield pd.DataFrame(found, columns=["sku", "week", "level_before", "level_after"])
+
+    return (series.mapInPandas(cut, "sku string, week int, level_before double, level_after double")
+            .select("sku", F.date_add(F.lit(span["first"]).cast("date"), F.col("week") * 7).alias("changed_on"),
+                    "level_before", "level_after"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,11 @@ from binwise.plans.allocation import with_positions
 from binwise.plans.stock import stock_by_bin
 from binwise.session import checkpoint_root
 
+#: A bin code with an aisle, a rack and a shelf.
+BIN_CODE = r"^([A-Za-z])-([0-9]{2})-[0-9]{2}$"
+#: Places for which all walks are compared, and for which walks are improved by turning parts of them around.
+COMPARED_PLACES, IMPROVED_PLACES = 9, 200
+
 
 def put_away_for_orders(tag_queue: DataFrame, bin_tags: DataFrame, demand: DataFrame) -> DataFrame:
     """Waiting pieces that queued orders lack, each with the order line it serves.
@@ -118,3 +124,94 @@ def pick_batches(pick_list: DataFrame, pick_queue: DataFrame, max_pieces: int =
     plans = [fill_batches(orders, [F.col(c), F.col("order_id")], max_pieces).checkpoint() for c in ("created_on", "bins")]
     visits = [p.join(taken.select("order_id", "bin"), "order_id").select("batch_id", "bin").distinct().count() for p in plans]
     return plans[visits.index(min(visits))].select("order_id", "batch_id", "pieces")
+
+
+def walking_distances(aisle: np.ndarray, rack: np.ndarray, end: int) -> np.ndarray:
+    """Distances between places of a warehouse whose aisles meet at rack 0 and at ``end``."""
+    both = rack[:, None] + rack[None, :]
+    across = np.abs(aisle[:, None] - aisle[None, :])
+    return np.where(across == 0, np.abs(rack[:, None] - rack[None, :]), across + np.minimum(both, 2 * end - both))
+
+
+def _shortest_walk(distance: np.ndarray) -> list[int]:
+    """The shortest walk through all places, from the shortest ones through each subset of them."""
+    n = len(distance)
+    best, last = np.full((1 << n, n), np.inf), np.zeros((1 << n, n), int)
+    best[1 << np.arange(n), np.arange(n)] = 0
+    for places in range(1, 1 << n):
+        for j in range(n):
+            if places >> j & 1 and places != 1 << j:
+                ways = best[places ^ 1 << j] + distance[:, j]
+                last[places, j] = ways.argmin()
+                best[places, j] = ways[last[places, j]]
+    places = (1 << n) - 1
+    walk = [int(best[places].argmin())]
+    while places != 1 << walk[-1]:
+        places, before = places ^ 1 << walk[-1], int(last[places, walk[-1]])
+        walk.append(before)
+    return walk
+
+
+def _improved_walk(distance: np.ndarray, walk: np.ndarray) -> np.ndarray:
+    """``walk`` with parts of it turned around as long as that makes it shorter."""
+    # A place at no distance from any other stands before the first and behind the last one.
+    padded = np.pad(distance, (0, 1))
+    outside = len(distance)
+    while True:
+        a, b = np.append(outside, walk[:-1]), np.append(walk[1:], outside)
+        # Turning the part from i to j around joins the place before i with j, and i with the place behind j.
+        gain = (padded[a, walk][:, None] + padded[walk, b][None, :]
+                - padded[a[:, None], walk[None, :]] - padded[walk[:, None], b[None, :]])
+        i, j = np.unravel_index(np.triu(gain, 1).argmax(), gain.shape)
+        if i >= j or gain[i, j] <= 0:
+            return walk
+        walk = np.concatenate((walk[:i], walk[i:j + 1][::-1], walk[j + 1:]))
+
+
+def walk_through(bins: list[str], end: int) -> list[str]:
+    """``bins`` in walking order; those without a place in an aisle come last.
+
+    Up to COMPARED_PLACES places give the shortest walk.  More are walked by code, or up
+    one aisle and down the next if that is shorter, and improved from there.
+    """
+    places: dict[tuple[int, int], list[str]] = {}
+    others = []
+    for code in sorted(bins, key=lambda b: (b.upper(), b)):
+        found = re.match(BIN_CODE, code)
+        if found:
+            places.setdefault((ord(found[1].upper()), int(found[2])), []).append(code)
+        else:
+            others.append(code)
+    if not places:
+        return others
+    keys = sorted(places)
+    aisle, rack = np.array(keys).T
+    distance = walking_distances(aisle, rack, end)
+    if len(keys) <= COMPARED_PLACES:
+        walk = _shortest_walk(distance)
+    else:
+        turn = np.unique(aisle, return_inverse=True)[1] % 2
+        plans = [np.arange(len(keys)), np.lexsort((np.where(turn, -rack, rack), aisle))]
+        if len(keys) <= IMPROVED_PLACES:
+            plans = [_improved_walk(distance, p) for p in plans]
+        walk = min(plans, key=lambda p: distance[p[:-1], p[1:]].sum())
+    return [code for i in walk for code in places[keys[i]]] + others
+
+
+def pick_route(pick_list: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of ``pick_list`` with their batch and the stop at which the picker collects them.
+
+    Stops number the bins of a batch in walking order; orders that share a bin share its
+    stop.  Each batch is one task's work, and its places are at most those of the warehouse.
+    """
+    checkpoint_root(pick_list.sparkSession)
+    taken = pick_list.select("order_id", "bin", "pieces").join(batches.select("order_id", "batch_id"), "order_id").checkpoint()
+    racks = F.regexp_extract("bin", BIN_CODE, 2)
+    end = int(taken.agg(F.max(F.when(racks != "", racks.cast("int")))).first()[0] or 0) + 1
+
+    def number(batch: pd.DataFrame) -> pd.DataFrame:
+        walk = walk_through(batch["bin"].tolist(), end)
+        return pd.DataFrame({"batch_id": batch["batch_id"].iloc[0], "bin": walk, "stop": range(1, len(walk) + 1)})
+
+    stops = taken.select("batch_id", "bin").distinct().groupBy("batch_id").applyInPandas(number, "batch_id long, bin string, stop int")
+    return taken.join(stops, ["batch_id", "bin"]).select("order_id", "bin", "pieces", "batch_id", "stop")

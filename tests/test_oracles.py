@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from binwise import jobs
-from binwise.plans import allocation, demand, orders, picking, pieces, stock, tags
+from binwise.plans import allocation, demand, history, orders, picking, pieces, stock, tags
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "bin_history": (jobs.bin_history, history.BIN_HISTORY_SQL),
+    "put_away_survival": (jobs.put_away_survival, history.PUT_AWAY_SURVIVAL_SQL),
+    "shelving_sessions": (jobs.shelving_sessions, history.SHELVING_SESSIONS_SQL),
     "stock_by_bin": (jobs.stock_by_bin, stock.STOCK_BY_BIN_SQL),
     "ranked_bins": (jobs.ranked_bins, stock.RANKED_BINS_SQL),
     "max_bin_depth": (jobs.max_bin_depth, stock.MAX_BIN_DEPTH_SQL),
