@@ -13,6 +13,7 @@ import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binwise.plans import allocation as al
 from binwise.plans import cycle as cy
@@ -22,9 +23,10 @@ from binwise.plans import orders as od
 from binwise.plans import picking as pk
 from binwise.plans import pieces as pc
 from binwise.plans import stock as st
+from binwise.plans import tag_sets as ts
 from binwise.plans import tags as tg
 from binwise.schemas import STATE_TABLES
-from binwise.session import checkpoint_root, new_run_folder
+from binwise.session import checkpoint_root, new_run_folder, shared_path
 from binwise.sources.sinks import replace_sink, append_sink
 from binwise.sources.store import TableStore
 from binwise.sources.tables import read_table, table_path
@@ -503,6 +505,14 @@ def shelving_sessions(spark, base_dir, gap_minutes: int = 30):
     return hs.shelving_sessions(_t(spark, base_dir, "bin_tags"), gap_minutes)
 
 
+def tag_set_sketches(spark, base_dir, summaries: str | None = None):
+    """Estimated tags a month in each set and pair of sets, from daily summaries written to ``summaries``."""
+    path = summaries or shared_path(spark, "tag-summaries")
+    ts.daily_tag_summaries(*[_t(spark, base_dir, t) for t in ("erp_tag_reads", "tag_queue", "bin_tags")]).write.parquet(path)
+    return (ts.tags_in_sets(spark.read.parquet(path), F.trunc("day", "month"))
+            .withColumnRenamed("period", "month"))
+
+
 # -- pieces ----------------------------------------------------------------
 
 def piece_trace(spark, base_dir):
