@@ -176,14 +176,12 @@ def _slopes(model: LanguageModel, codes: np.ndarray, truth: np.ndarray) -> list[
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       lang_col: str = "lang", texts_per_language: int = 1000,
-                       snippet: int = 256, **training) -> LanguageModel:
+                       lang_col: str = "lang", texts_per_language: int = 250, **training) -> LanguageModel:
     """Trains on a sample of labelled texts.
 
-    About ``texts_per_language`` texts of each language are drawn by a hash of
-    their id, and a piece of ``snippet`` characters from a place in the text that
-    the hash decides, so the driver's share stays the same at any size.  Rows with
-    a null text or language are left out.
+    About ``texts_per_language`` whole texts of each language are drawn by a hash of their
+    id, so the driver's share stays the same at any size.  Rows with a null text or
+    language are left out.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text is not null and lang is not null")
@@ -193,9 +191,7 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         return train([], [])
     drawn = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     limit: Column = F.coalesce(*[F.when(F.col("lang") == k, F.lit(v)) for k, v in sorted(share.items())])
-    at = F.pmod(F.xxhash64("id", F.lit(12)), F.greatest(F.lit(1), F.length("text") - snippet)).cast("int") + 1
-    sample = (rows.where(drawn < limit).select("id", "lang", F.substring("text", at, F.lit(snippet)).alias("text"))
-              .toPandas().sort_values(["id", "text"], kind="stable"))
+    sample = rows.where(drawn < limit).toPandas().sort_values(["id", "text"], kind="stable")
     return train(sample["text"].tolist(), sample["lang"].tolist(), **training)
 
 

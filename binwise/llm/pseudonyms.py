@@ -11,11 +11,13 @@ wrong check digit, 31 February) are ordinary text and stay.
 |---|---|---|
 | e-mail address | form | that two share a domain |
 | phone number with ``+`` | form | country code, layout |
-| US phone number | form | layout |
-| social security number | ranges of its three parts | layout |
+| US phone number | form, or ten digits behind a word for phones | layout |
+| social security number | ranges of its three parts; behind a word for it also without hyphens | layout |
 | IPv4 address | four numbers up to 255 | - |
-| date (ISO, or day first with . or /) | calendar, year 1800 to 2199 | layout |
+| date (ISO, day first with . or /, or month first with / if the day can't be first) | calendar, year 1800 to 2199 | layout |
 | card number, 13 to 19 digits | check digit | layout, length |
+
+A value has one pseudonym in all its layouts.  Other numbers may stand beside a card number.
 """
 
 from __future__ import annotations
@@ -32,13 +34,26 @@ DATE_BLOCK, DATE_FACTORS = 73_000, (250, 292)
 
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}.@+-])", r"(?![\p{L}\p{N}@]|[.-]\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+#: Country calling codes: one digit, the two-digit ones, or else three digits.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 PHONE = _BEFORE + r"(?:\+\d{1,3}[ .-]?)(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}" + _AFTER
 US_PHONE = _BEFORE + r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}" + _AFTER
 SSN = _BEFORE + r"\d{3}-\d{2}-\d{4}" + _AFTER
+#: Words that say what a plain number behind them is.
+PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|téléphone|tél|portable|teléfono|móvil|telefon|handy|mobil"
+SSN_WORDS = "ssn|social security|social security number"
+_behind = lambda words: r"(?=\d{3})(?<=(?<!\p{L})(?i:" + words + r")[^\p{L}\p{N}]{1,4}(?:(?i:is|no|number|nr|at)[^\p{L}\p{N}]{1,3})?)"
+PLAIN_PHONE, PLAIN_SSN = r"\d{3} ?\d{3} ?\d{4}", r"\d{3} ?\d{2} ?\d{4}"
 IPV4 = _BEFORE + r"\d{1,3}(?:\.\d{1,3}){3}" + _AFTER
 DATE = _BEFORE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})" + _AFTER
-CARD = _BEFORE + r"\d(?:[ -]?\d){12,18}" + _AFTER
-ANY = "|".join((EMAIL, PHONE, US_PHONE, SSN, IPV4, DATE, CARD))
+#: One number; groups of four, with what follows them; or other groups that stand alone.
+CARD = (_BEFORE + r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3})?|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+        r"|(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]\d))" + _AFTER)
+#: Card numbers among other digits: usual layouts and beginnings.
+CARD_INSIDE = (r"(?<!\d)(?=((?:[3-6]\d|2[2-7])\d{2}([ -])\d{4}\2\d{4}\2\d{4}|(?:[3-6]\d|2[2-7])\d{11,17}"
+               r"|3\d{3}[ -]\d{6}[ -]\d{4,5})(?!\d))")
+ANY = "|".join((EMAIL, PHONE, US_PHONE, SSN, IPV4, DATE, _behind(PHONE_WORDS) + PLAIN_PHONE + _AFTER,
+                _behind(SSN_WORDS) + PLAIN_SSN + _AFTER, CARD))
 
 
 def _hash(key: str, *parts: Column | str) -> Column:
@@ -97,28 +112,35 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(x: Column, key: str) -> Column:
-    digits = _digits(x)
-    payload = _permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
-    check = F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
-    return F.when(luhn_sum(digits) % 10 == 0, _refill(x, F.concat(payload, check.cast("string"))))
+    """``x`` with the card numbers in it replaced; null if no part of it has a right check digit."""
+    def replaced(text: Column, card: Column) -> Column:
+        digits = _digits(card)
+        payload = _permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
+        check = F.pmod(-luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10))
+        return F.replace(text, card, _refill(card, F.concat(payload, check.cast("string"))))
+
+    parts = F.concat(F.regexp_extract_all(x, F.lit(CARD_INSIDE), F.lit(1)), F.array(x))
+    valid = F.filter(parts, lambda c: F.length(_digits(c)).between(13, 19) & (luhn_sum(_digits(c)) % 10 == 0))
+    return F.when(F.size(valid) > 0, F.aggregate(valid, x, replaced))
 
 
 def _phone(x: Column, key: str) -> Column:
-    country = F.regexp_extract(x, r"^\+\d{1,3}(?=[ (.-])", 0)
+    country = F.regexp_extract(x, "^" + COUNTRY, 0)
     rest = x.substr(F.length(country) + 1, F.length(x))
     return F.concat(country, _refill(rest, _permute_digits(_digits(rest), key, "phone")))
 
 
 def _ssn(x: Column, key: str) -> Column:
     """Area 001 to 899 without 666, group from 01, serial from 0001."""
-    area, group, serial = (F.regexp_extract(x, r"(\d+)-(\d+)-(\d+)", i).cast("long") for i in (1, 2, 3))
+    area, group, serial = (F.substring(_digits(x), at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
     valid = (area.between(1, 899)) & (area != 666) & (group > 0) & (serial > 0)
     index = (area - F.when(area > 666, 2).otherwise(1)) * 99 * 9999 + (group - 1) * 9999 + serial - 1
     new = permute(index, F.lit(898), F.lit(99 * 9999), key, "ssn")
     serial, rest = F.pmod(new, F.lit(9999)) + 1, F.floor(new / 9999)
     group, area = F.pmod(rest, F.lit(99)) + 1, F.floor(rest / 99) + 1
     area = area + F.when(area >= 666, 1).otherwise(0)
-    return F.when(valid, F.concat_ws("-", *[F.lpad(v.cast("string"), n, "0") for v, n in ((area, 3), (group, 2), (serial, 4))]))
+    digits = F.concat(*[F.lpad(v.cast("string"), n, "0") for v, n in ((area, 3), (group, 2), (serial, 4))])
+    return F.when(valid, _refill(x, digits))
 
 
 def _ipv4(x: Column, key: str) -> Column:
@@ -130,15 +152,16 @@ def _ipv4(x: Column, key: str) -> Column:
 
 
 def _date(x: Column, key: str) -> Column:
-    """ISO dates and day-first dates; 12/25/2020 is no date in this format."""
-    iso = F.regexp_replace(x, r"^(\d\d)[/.](\d\d)[/.](\d{4})$", "$3-$2-$1")
-    day = iso.try_cast("date")
+    """A date in ISO form or with the day first; with the month first only if it is no date otherwise."""
+    day = F.regexp_replace(x, r"^(\d\d)[/.](\d\d)[/.](\d{4})$", "$3-$2-$1").try_cast("date")
+    month_first = day.isNull() & x.contains("/")
+    day = F.coalesce(day, F.regexp_replace(x, r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$1-$2").try_cast("date"))
     since = F.datediff(day, F.lit("1900-01-01").cast("date"))
     new = F.date_add(F.lit("1900-01-01").cast("date"), (
         since - F.pmod(since, F.lit(DATE_BLOCK))
         + permute(F.pmod(since, F.lit(DATE_BLOCK)), *map(F.lit, DATE_FACTORS), key, "date")).cast("int"))
     form = lambda pattern: F.date_format(new, pattern)
-    text = F.when(x.contains("/"), form("dd/MM/yyyy")).when(x.contains("."), form("dd.MM.yyyy")).otherwise(form("yyyy-MM-dd"))
+    text = F.when(month_first, form("MM/dd/yyyy")).when(x.contains("/"), form("dd/MM/yyyy")).when(x.contains("."), form("dd.MM.yyyy")).otherwise(form("yyyy-MM-dd"))
     return F.when(F.year(day).between(1800, 2199), text)
 
 
@@ -152,8 +175,8 @@ def _email(x: Column, key: str) -> Column:
 def pseudonym(x: Column, key: str) -> Column:
     """The pseudonym of one matched value; null if the value fails its checks."""
     whole = lambda pattern: x.rlike("^(?:" + pattern + ")$")
-    return (F.when(x.contains("@"), _email(x, key)).when(whole(PHONE) | whole(US_PHONE), _phone(x, key))
-            .when(whole(SSN), _ssn(x, key)).when(whole(IPV4), _ipv4(x, key))
+    return (F.when(x.contains("@"), _email(x, key)).when(whole(PHONE) | whole(US_PHONE) | whole(PLAIN_PHONE), _phone(x, key))
+            .when(whole(SSN) | whole(PLAIN_SSN), _ssn(x, key)).when(whole(IPV4), _ipv4(x, key))
             .when(whole(DATE), _date(x, key)).otherwise(_card(x, key)))
 
 

@@ -73,6 +73,34 @@ def test_pseudonyms(spark):
     assert (one["n"], three["text"], three["n"], four["text"], one["_found"]) == (7, None, 0, "", "x")
 
 
+def test_layouts_and_neighbours_of_personal_data(spark):
+    # All personal data here is made up for the test.
+    card = "4111 1111 1111 1111"
+    same = {  # texts whose marked value is the same, each between blanks
+        "card": [card, "4111111111111111", "4111-1111-1111-1111", card + " 12/27", card + " 737", "12 " + card, "123456 " + card,
+                 "1234 " + card, card + " 1980-12-25", "5500 0000 0000 0004 " + card],
+        "phone": ["+491511234567", "+49 1511234567", "+49 151 1234567", "+49-151-123-4567"],
+        "us": ["555-123-4567", "(555) 123-4567", "phone 5551234567", "Tel.: 555 123 4567", "call 555 123 4567", "+1 555 123 4567"],
+        "ssn": ["123-45-6789", "SSN 123 45 6789", "ssn: 123456789", "social security number is 123-45-6789"],
+        "date": ["25/12/1980", "12/25/1980", "1980-12-25", "25.12.1980"]}
+    rows = [(kind, n, f"x {text} y") for kind, texts in same.items() for n, text in enumerate(texts)]
+    found = pseudonyms.pseudonymize(spark.createDataFrame(rows, "kind string, n int, text string"), "key", count_col="count")
+    texts = {(r["kind"], r["n"]): r["text"] for r in found.collect()}
+    only = lambda text: re.sub(r"\D", "", text)
+    plain = only(texts["card", 0])
+    assert all(plain in only(texts["card", n]) and "4111" not in texts["card", n] for n in range(10)) and len(plain) == 16
+    assert "1980" not in texts["card", 8] and "5500" not in texts["card", 9] and texts["card", 3].endswith(" 12/27 y")
+    assert len({only(texts["phone", n]) for n in range(4)}) == 1 and texts["phone", 0].startswith("x +49")
+    assert len({only(texts["us", n])[-10:] for n in range(6)}) == 1 and "5551234567" not in only(texts["us", 2])
+    assert len({only(texts["ssn", n]) for n in range(4)}) == 1 and only(texts["ssn", 0]) != "123456789"
+    day, month, year = re.findall(r"\d+", texts["date", 0])
+    assert [texts["date", n] for n in (1, 2, 3)] == [f"x {month}/{day}/{year} y", f"x {year}-{month}-{day} y", f"x {day}.{month}.{year} y"]
+    clean = ["years 2018 2019 2020 2021 2022 2023 2024 2025", "5551234567 pieces", "lot 123 45 6789", "31/31/1980", "1 2 3 4 5 6 7 8 9",
+             "total 4111 1111 1111 1112", "recall 5551234567"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(clean)], "doc_id long, text string")
+    assert [r["text"] for r in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()] == clean
+
+
 def test_permutation_has_no_collisions(spark):
     image = spark.range(73_000).select(pseudonyms.permute(F.col("id"), F.lit(250), F.lit(292), "k", "t").alias("p"))
     assert image.agg(F.countDistinct("p"), F.min("p"), F.max("p")).first() == (73_000, 0, 72_999)
