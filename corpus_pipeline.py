@@ -8,6 +8,8 @@ go on after a failure and no stage is computed twice.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ from binwise.session import shared_path
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without a letter."""
+    """Drops documents whose language can't be told, those without a letter, and fills in missing languages."""
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found, score = free_name(docs, "_found"), free_name(docs, "_score")
     labelled = language_id.add_language(docs, model, lang_col=found, score_col=score)
-    return labelled.where(F.col(found) != language_id.UNDETERMINED).select(*docs.columns)
+    return (labelled.where(F.col(found) != language_id.UNDETERMINED)
+            .select(*[F.coalesce(c, found).alias(c) if c == "lang" else c for c in docs.columns]))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +40,12 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replaces personal data by pseudonyms."""
-    return pseudonyms.pseudonymize(docs, "corpus")
+    """Replaces personal data by pseudonyms.
+
+    The setting ``binwise.pseudonym.key`` of the session holds the secret key.  Without it each
+    run draws one of its own, so values are linked within the run and can't be traced back.
+    """
+    return pseudonyms.pseudonymize(docs, spark.conf.get("binwise.pseudonym.key", None) or secrets.token_hex(16))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
