@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 #: The word offsets that each mask looks at.
 MASKS = ((0, 1, 3, 4), (0, 1, 2, 4))
 SPAN = 5
-#: Bytes of benchmark seeds, with their passages, that are sent to every executor at once.
-SENT_BYTES = 32 << 20
+#: Benchmark seeds that are sent to every executor at once, at some 50 bytes each.
+SENT_SEEDS = 1_000_000
 
 
 def word_hashes(text: str | Column) -> Column:
@@ -52,10 +52,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, m
     count once.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), word_hashes(item_text_col).alias("passage"))
-             .where(F.col("item").isNotNull() & (F.size("passage") >= min_words)).distinct())
-    seeds = _with_seeds(items, "passage", "item_at").where(F.col("item_at") <= F.size("passage") - SPAN)
-    weight = seeds.agg(F.sum(F.size("passage") * 8 + 64)).first()[0] or 0
-    parts = 1 + weight // SENT_BYTES
+             .where(F.col("item").isNotNull() & (F.size("passage") >= min_words)).distinct()
+             .withColumn("number", F.xxhash64("item", "passage")))
+    # Seeds carry no more than where they are from; the passages join the few hits.
+    seeds = (_with_seeds(items, "passage", "item_at").where(F.col("item_at") <= F.size("passage") - SPAN)
+             .select("seed", "number", "item_at", F.size("passage").alias("length")))
+    parts = 1 + seeds.count() // SENT_SEEDS
 
     texts = (docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
              .select(F.col(id_col).alias("doc"), word_hashes(text_col).alias("h")))
@@ -64,11 +66,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.8, m
         some = seeds.where(F.pmod("seed", F.lit(parts)) == part)
         hits = _with_seeds(texts, "h", "at").join(F.broadcast(some), "seed")
         begin = F.col("at") - F.col("item_at")
-        beside = F.slice("h", F.greatest(begin, F.lit(0)) + 1, F.size("passage") + F.least(begin, F.lit(0)))
-        found.append(hits.select("doc", "item", "passage", begin.alias("begin"), beside.alias("beside")))
+        beside = F.slice("h", F.greatest(begin, F.lit(0)) + 1, F.col("length") + F.least(begin, F.lit(0)))
+        found.append(hits.select("doc", "number", begin.alias("begin"), beside.alias("beside")))
     # All hits that lay a passage in the same place are one comparison.
-    places = (reduce(DataFrame.unionByName, found).groupBy("doc", "item", "begin")
-              .agg(F.first("passage").alias("passage"), F.first("beside").alias("beside")))
+    places = (reduce(DataFrame.unionByName, found).groupBy("doc", "number", "begin")
+              .agg(F.first("beside").alias("beside")).join(items, "number"))
     # A passage that begins before the document is compared from where the document begins.
     skipped = F.greatest(-F.col("begin"), F.lit(0))
     same = F.zip_with(F.slice("passage", skipped + 1, F.size("beside")), "beside", lambda a, b: F.when(a == b, 1))

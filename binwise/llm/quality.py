@@ -190,14 +190,17 @@ def add_features(docs: DataFrame, vectors: np.ndarray, text_col: str = "text", o
 
 def fit_quality_model(labelled: DataFrame, label_col: str = "label", features_col: str = "features",
                       id_col: str = "doc_id", most_rows: int = 20_000, **training) -> QualityModel:
-    """Trains on at most ``most_rows`` labelled rows, chosen by a hash of their id.
+    """Trains on about ``most_rows`` labelled rows, or all if they are fewer, chosen by a hash of their id.
 
     Labels other than 0 and 1 and null labels are left out.  Without any row every
     score is 0.5.
     """
     rows = (labelled.where(F.col(label_col).isin(0, 1) & F.col(features_col).isNotNull())
-            .select(features_col, label_col, F.xxhash64(id_col, F.lit(9)).alias("order"))
-            .orderBy("order").limit(most_rows).toPandas())
+            .select(features_col, label_col, F.xxhash64(id_col, F.lit(9)).alias("order")))
+    share = most_rows / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.abs(F.col("order") / 2.0**63) < share)
+    rows = rows.toPandas().sort_values("order", kind="stable")
     features = np.stack(rows[features_col].to_numpy()) if len(rows) else np.zeros((0, SIZE))
     return train_quality(features, rows[label_col].to_numpy(), **training)
 
