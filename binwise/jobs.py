@@ -456,6 +456,17 @@ def order_line_resync(spark, base_dir, run_ts=None, store_root: str | None = Non
     return store.read("order_lines")
 
 
+def pick_queue_resync(spark, base_dir, run_ts=None, store_root: str | None = None):
+    """Bring the whole picking queue in line with the ERP, publish and return it."""
+    store = open_store(spark, base_dir, store_root)
+    before = store.row_count("pick_queue")
+    queue = od.pick_queue_resync(store.read("pick_queue"), _t(spark, base_dir, "erp_suggestions"), _t(spark, base_dir, "erp_orders"),
+                                 run_ts or _now())
+    _, _, n = replace_sink(store, "pick_queue", queue, writer="pick_queue_resync")
+    log.info("picking queue: %d before, %d after, version %d", before, n, store.version)
+    return store.read("pick_queue")
+
+
 def sku_affinity(spark, base_dir, min_orders: int = 5):
     """SKUs often ordered together."""
     return dm.sku_affinity(_t(spark, base_dir, "erp_suggestion_lines"), min_orders)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binwise.functions.columns import (
-    BIN_TO_COMPUTE, calendar_day, company_key, label_code, load_stamp, outstanding_need,
+    BIN_TO_COMPUTE, STAMP_FORMAT, calendar_day, company_key, label_code, load_stamp, outstanding_need, parse_stamp,
 )
 from binwise.operators.ordering import global_row_number
 from binwise.operators.relational import anti_join, keep_latest, semi_join
@@ -212,6 +212,48 @@ def pick_queue_refresh(sugg: DataFrame, orders: DataFrame, pick_queue: DataFrame
     return pick_queue_rows(sugg, order_lookups(orders, header_cap), pick_queue, run_ts)
 
 
+def pick_queue_resync(pick_queue: DataFrame, sugg: DataFrame, orders: DataFrame, run_ts) -> DataFrame:
+    """The whole picking queue as the ERP has it now: one row for each active order.
+
+    An order takes the values of its latest suggestion, its header and one label of each
+    kind, and keeps the stamp with which it was first stored.  Customer counts and groups
+    cover the whole queue.
+    """
+    fields = ("created_on", "priority", "amount", "status", "invoice_on")
+    age = F.timestamp_diff("MICROSECOND", "changed_at", F.lit("2200-01-01").cast("timestamp_ntz"))
+    smallest = [x for c in fields for x in (F.col(c).isNull(), F.col(c))]
+    latest = (active_suggestions(sugg).groupBy("order_id")
+              .agg(F.min_by(F.struct(*fields), F.struct(age, *smallest)).alias("row")).select("order_id", "row.*"))
+    lookups = order_lookups(orders, None)
+    one = lambda name, key, label: lookups[name].groupBy(key).agg(F.min(label).alias(label))
+    stored = pick_queue.groupBy("order_id").agg(F.min(parse_stamp("loaded_at")).alias("stored_at"))
+    rows = (latest.join(lookups["headers"].dropDuplicates(["order_id"]), "order_id", "left")
+            .join(one("invoice_labels", "invoice_type", "invoice_label"), "invoice_type", "left")
+            .join(one("terms_labels", "terms_code", "terms_label"), "terms_code", "left")
+            .join(stored, "order_id", "left")
+            .withColumn("loaded_at", F.coalesce(F.date_format("stored_at", STAMP_FORMAT), load_stamp(run_ts))))
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()  # the counts below and the rows themselves read one result
+    return rows.join(customer_groups(rows), "customer_id", "left").select(*PICK_QUEUE_COLUMNS)
+
+
+PICK_QUEUE_RESYNC_SQL = """
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, created_on, priority NULLS LAST,
+                  amount NULLS LAST, status, invoice_on NULLS LAST) AS n
+           FROM erp_suggestions WHERE company = 1 AND status IN (2, 3, 5)),
+h AS (SELECT DISTINCT order_id, customer_id, customer_name, rep_name, city, state, rep_id, invoice_type, terms_code
+      FROM erp_orders WHERE company = 1),
+q AS (SELECT order_id, min(try_strptime(loaded_at, '%d/%m/%Y %H:%M')) AS stored_at FROM pick_queue GROUP BY order_id),
+g AS (SELECT customer_id, count(*) AS order_count, string_agg(order_id, '/' ORDER BY order_id) AS order_group
+      FROM s JOIN h USING (order_id) WHERE n = 1 GROUP BY customer_id)
+SELECT s.order_id, created_on, priority, amount, status, invoice_on, h.customer_id, customer_name, rep_name, city, state,
+       rep_id, invoice_type, terms_code, coalesce(strftime(stored_at, '%d/%m/%Y %H:%M'), '{loaded_at}') AS loaded_at,
+       order_count, order_group
+FROM s LEFT JOIN h ON h.order_id = s.order_id LEFT JOIN q ON q.order_id = s.order_id LEFT JOIN g ON g.customer_id = h.customer_id
+WHERE n = 1
+"""
+
+
 def customer_order_counts(pick_queue: DataFrame) -> DataFrame:
     """Queued rows and '/'-joined order ids per non-null customer."""
     return customer_groups(pick_queue).withColumnRenamed("order_count", "order_rows")

@@ -45,6 +45,22 @@ def test_resynced_lines(spark, request, which, tmp_path):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_resynced_picking_queue(spark, request, which, tmp_path):
+    base = request.getfixturevalue(which)
+    queue = jobs.pick_queue_resync(spark, base, RUN, str(tmp_path / "store"))
+    got = rows_of_spark(queue.drop("invoice_label", "terms_label"))
+    want = rows_of_duck(duck(base), orders.PICK_QUEUE_RESYNC_SQL.format(loaded_at="04/01/2027 18:00"))
+    assert got == want, diff(got, want)
+    table = lambda name: spark.read.parquet(f"{base}/{name}.parquet")
+    labels = {(r["label_kind"], r["join_key"]): r["label"] for r in
+              orders.label_table(table("erp_orders")).orderBy(F.desc("label")).collect()}
+    for r in queue.collect():
+        assert r["invoice_label"] == labels.get(("invoice", r["invoice_type"])) and r["terms_label"] == labels.get(("terms", r["terms_code"]))
+    again = orders.pick_queue_resync(queue, table("erp_suggestions"), table("erp_orders"), dt.datetime(2027, 2, 1))
+    assert rows_of_spark(again) == rows_of_spark(queue)
+
+
 def test_resync_is_stable(spark, sf0001):
     table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
     once = orders.order_line_resync(table("order_lines"), table("erp_suggestion_lines"), table("erp_suggestions"), RUN)
