@@ -20,6 +20,7 @@ from binwise.plans import cycle as cy
 from binwise.plans import demand as dm
 from binwise.plans import history as hs
 from binwise.plans import orders as od
+from binwise.plans import paths as pt
 from binwise.plans import picking as pk
 from binwise.plans import pieces as pc
 from binwise.plans import stock as st
@@ -516,6 +517,11 @@ def shelving_sessions(spark, base_dir, gap_minutes: int = 30):
     return hs.shelving_sessions(_t(spark, base_dir, "bin_tags"), gap_minutes)
 
 
+def read_path_patterns(spark, base_dir, min_share: float = 0.01):
+    """Sequences of read transactions that many pieces go through."""
+    return pt.read_path_patterns(_t(spark, base_dir, "erp_tag_reads"), min_share)
+
+
 def tag_set_sketches(spark, base_dir, summaries: str | None = None):
     """Estimated tags a month in each set and pair of sets, from daily summaries written to ``summaries``."""
     path = summaries or shared_path(spark, "tag-summaries")
