@@ -26,6 +26,7 @@ from binwise.plans import pieces as pc
 from binwise.plans import stock as st
 from binwise.plans import tag_sets as ts
 from binwise.plans import tags as tg
+from binwise.plans import zones as zn
 from binwise.schemas import STATE_TABLES
 from binwise.session import checkpoint_root, new_run_folder, shared_path
 from binwise.sources.sinks import replace_sink, append_sink
@@ -473,6 +474,11 @@ def sku_affinity(spark, base_dir, min_orders: int = 5):
     return dm.sku_affinity(_t(spark, base_dir, "erp_suggestion_lines"), min_orders)
 
 
+def sku_zones(spark, base_dir, min_orders: int = 5):
+    """The storage zone of every SKU that is often ordered together with others."""
+    return zn.sku_zones(sku_affinity(spark, base_dir, min_orders))
+
+
 def sku_demand_forecast(spark, base_dir, as_of="2026-12-06"):
     """Expected demand of each SKU in the four weeks after ``as_of``."""
     return dm.sku_demand_forecast(_t(spark, base_dir, "erp_suggestion_lines"), _t(spark, base_dir, "erp_suggestions"), as_of)
