@@ -171,6 +171,33 @@ def test_passage_made_of_phrases_from_other_documents(spark):
     assert found == {500: (30, 84, 501), 501: (12, 66, 500)}
 
 
+@pytest.mark.parametrize("few", [passages.FEW, 3])
+def test_best_match_of_all_occurrences(monkeypatch, few):
+    monkeypatch.setattr(passages, "FEW", few)
+    monkeypatch.setattr(passages, "PAIRS", 1000)
+    draw, n = np.random.default_rng(1), 2000
+    seed, doc, marks = draw.integers(0, 4, n).astype(np.uint64), np.sort(draw.integers(0, 300, n)), draw.integers(0, 4, (n, 8))
+    around = (marks << np.arange(0, 32, 4)).sum(1).astype(np.uint32)
+    agree = ((marks[:, None] == marks) & (marks > 0)).sum(2)
+    agree[(seed[:, None] != seed) | (doc[:, None] == doc)] = -1
+    to, most = passages.match_seeds(seed, doc, around)
+    assert (agree[np.arange(n), to] == most)[to >= 0].all()
+    enough = agree.max(1) >= passages.AGREE
+    assert enough.sum() > n / 2 and (most == agree.max(1))[enough].all()
+
+
+def test_changed_passage_among_many_documents_with_its_phrases(spark):
+    draw = random.Random(13)
+    shared = words(draw, 66)
+    edited = ["zz%d" % i if i % 6 == 5 else w for i, w in enumerate(shared)]
+    # Each run of four words also stands alone in documents before, between and after the two.
+    docs = [(i + at, words(draw, 20) + shared[i:i + 4] + words(draw, 20)) for i in range(63) for at in (0, 100, 300, 500, 600)]
+    docs += [(200, words(draw, 30) + shared + words(draw, 9)), (400, words(draw, 12) + edited)]
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    found = {r["doc_id"]: (r["first_word"], r["last_word"], r["other_id"]) for r in passages.repeated_passages(df).collect()}
+    assert found == {200: (30, 94, 400), 400: (12, 76, 200)}
+
+
 def test_every_copy_of_a_passage_in_one_document(spark):
     draw = random.Random(10)
     shared = words(draw, 60)
